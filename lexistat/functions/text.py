@@ -33,7 +33,7 @@ def lower_words(text: Column | str) -> Column:
 
 def is_one_word(text: Column | str) -> Column:
     """True when ``text`` is exactly one run of letters, so it can equal a word."""
-    return F.coalesce(_col(text).rlike(r"^\p{L}+$"), F.lit(False))
+    return F.coalesce(_col(text).rlike(r"^\p{L}+\z"), F.lit(False))
 
 
 def has_letter(text: Column | str) -> Column:
@@ -60,3 +60,15 @@ def extension(name: Column | str) -> Column:
     """Text after the last ``.`` of a file name; null when the name has no dot."""
     c = _col(name)
     return F.when(F.instr(c, ".") > 0, F.substring_index(c, ".", -1))
+
+
+def significant(x: Column | str, digits: int = 12) -> Column:
+    """``x`` rounded to ``digits`` significant digits, for ordering computed scores.
+
+    Scores that are equal in exact arithmetic, such as ``2 ln 27`` and
+    ``6 ln 3``, can differ in the last bit of a double; rounding makes them tie,
+    so the word order decides between them.
+    """
+    c = _col(x)
+    scale = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(c))) - (digits - 1))
+    return F.when(c == 0, F.lit(0.0)).otherwise(F.round(c / scale) * scale)

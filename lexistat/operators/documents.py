@@ -16,12 +16,12 @@ def document_names(files: DataFrame) -> DataFrame:
     the split is at the last `` - ``.  Without it the title is the whole base
     and the author is null.
     """
-    base = F.regexp_replace("doc_id", r"\.txt$", "")
-    base = F.regexp_replace(base, r" \([0-9]+\)$", "")
+    base = F.regexp_replace("doc_id", r"\.txt\z", "")
+    base = F.regexp_replace(base, r" \([0-9]+\)\z", "")
     named = files.select("lang", "doc_id", base.alias("_base"))
     split = F.col("_base").contains(" - ")
-    title = F.when(split, F.regexp_extract("_base", r"(?s)^(.*) - (.*)$", 1)).otherwise(F.col("_base"))
-    author = F.when(split, F.regexp_extract("_base", r"(?s)^(.*) - (.*)$", 2))
+    title = F.when(split, F.regexp_extract("_base", r"(?s)^(.*) - (.*)\z", 1)).otherwise(F.col("_base"))
+    author = F.when(split, F.regexp_extract("_base", r"(?s)^(.*) - (.*)\z", 2))
     return named.select("lang", "doc_id", title.alias("title"), author.alias("author"))
 
 

@@ -24,14 +24,20 @@ from pyspark.sql import functions as F
 PREFIX_LEN = 2
 
 
-def top_words(counts: DataFrame, k: int = 10, by: Sequence[str] = (), value: str = "n") -> DataFrame:
-    """The ``k`` best rows of each group: ``by, rank, word, value``."""
+def top_words(
+    counts: DataFrame, k: int = 10, by: Sequence[str] = (), value: str = "n", order_by: str | None = None
+) -> DataFrame:
+    """The ``k`` best rows of each group: ``by, rank, word, value``.
+
+    Rows are ordered by ``order_by`` (default ``value``) descending, then word.
+    """
     by = list(by)
+    key = order_by or value
     if not by:
-        best = counts.orderBy(F.desc(value), F.asc("word")).limit(k)
-        numbered = best.withColumn("_rn", F.row_number().over(Window.orderBy(F.desc(value), F.asc("word"))))
+        best = counts.orderBy(F.desc(key), F.asc("word")).limit(k)
+        numbered = best.withColumn("_rn", F.row_number().over(Window.orderBy(F.desc(key), F.asc("word"))))
         return numbered.select((F.col("_rn") - 1).cast("long").alias("rank"), "word", value)
-    order = Window.partitionBy(*by).orderBy(F.desc(value), F.asc("word"))
+    order = Window.partitionBy(*by).orderBy(F.desc(key), F.asc("word"))
     numbered = counts.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k)
     return numbered.select(*by, (F.col("_rn") - 1).cast("long").alias("rank"), "word", value)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexistat.functions.text import significant
 from lexistat.operators import documents, profiles
 from lexistat.operators.counts import remove_stopwords, word_counts
 from lexistat.operators.joins import small_side
@@ -152,7 +153,8 @@ def distinctive_words_by_document(spark: SparkSession, root: str) -> DataFrame:
     n_docs = counts.groupBy("lang").agg(F.countDistinct("doc_id").alias("_N"))
     scored = counts.join(docs, ["lang", "word"]).join(small_side(n_docs, 1_000_000), "lang")
     scored = scored.withColumn("score", F.col("n") * F.log(F.col("_N") / F.col("docs")))
-    return top_words(scored, DISTINCTIVE_K, ["lang", "doc_id"], value="score")
+    scored = scored.withColumn("_order", significant("score"))
+    return top_words(scored, DISTINCTIVE_K, ["lang", "doc_id"], value="score", order_by="_order")
 
 
 # -- profiles ------------------------------------------------------------------
