@@ -2,8 +2,10 @@
 
 Counts are hash aggregates with a partial step in every scan task (map-side
 combining), so a frequent word never sends more than one row per task across
-the shuffle.  Stopword lists are small, human-made tables: they are broadcast
-after a row-count check and removed with a left anti join.
+the shuffle.  Stopword lists are small, human-made Parquet tables: the
+planner broadcasts them on its size estimate (``autoBroadcastJoinThreshold``)
+and removes them with a left anti join; a list beyond that bound is joined
+with a shuffle instead.
 """
 
 from __future__ import annotations
@@ -13,10 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexistat.operators.joins import small_side
-
-# Stopword lists are broadcast when they hold at most this many entries.
-STOPWORD_ROWS = 5_000_000
 
 
 def word_counts(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +40,7 @@ def remove_stopwords(counts: DataFrame, stopwords: DataFrame, pooled: bool = Fal
     goes when its word is listed by any language.
     """
     if pooled:
-        listed = small_side(stopwords.select("word").distinct(), STOPWORD_ROWS)
+        listed = stopwords.select("word").distinct()
         return counts.join(listed, "word", "left_anti")
-    listed = small_side(stopwords.select("lang", "word").distinct(), STOPWORD_ROWS)
+    listed = stopwords.select("lang", "word").distinct()
     return counts.join(listed, ["lang", "word"], "left_anti")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexistat.functions.scripts import NEUTRAL_SCRIPTS, characters, script_of
-from lexistat.operators.joins import small_side
 
 
 def document_names(files: DataFrame) -> DataFrame:
@@ -62,6 +61,6 @@ def mixed_script_words(lang_counts: DataFrame) -> DataFrame:
     chars = lang_counts.select("lang", "word", "n", F.explode(F.array_distinct(characters("word"))).alias("_ch"))
     alphabet = chars.select("_ch").distinct().withColumn("_script", script_of(F.col("_ch")))
     alphabet = alphabet.where(~F.col("_script").isin(list(NEUTRAL_SCRIPTS)))
-    scripted = chars.join(small_side(alphabet, 2_000_000), "_ch")
+    scripted = chars.join(alphabet, "_ch")
     per_word = scripted.groupBy("lang", "word", "n").agg(F.array_sort(F.collect_set("_script")).alias("scripts"))
     return per_word.where(F.size("scripts") >= 2).select("lang", "word", "n", "scripts")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexistat.functions.text import word_runs
-from lexistat.operators.joins import small_side
 
 SECONDS_PER_DAY = 86_400.0
 
@@ -142,7 +141,7 @@ def late_files(files: DataFrame, days: float = 30.0) -> DataFrame:
 def label_folder_conflicts(labels: DataFrame, files: DataFrame, folders: DataFrame) -> DataFrame:
     """Labelled files whose labels disagree with their folder's language code."""
     per_file = labels.groupBy("file_id").agg(F.array_sort(F.collect_set("lang_code")).alias("labels"))
-    codes = small_side(folders.select("folder", F.col("lang_code").alias("folder_code")), 100_000)
+    codes = folders.select("folder", F.col("lang_code").alias("folder_code"))
     located = per_file.join(files.select("file_id", "path", "folder"), "file_id").join(codes, "folder", "left")
     disagrees = F.exists("labels", lambda code: ~code.eqNullSafe(F.col("folder_code")))
     return located.where(disagrees).select(
@@ -152,7 +151,7 @@ def label_folder_conflicts(labels: DataFrame, files: DataFrame, folders: DataFra
 
 def stopword_share(lang_counts: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Per language: words, stop_words (own list), share."""
-    listed = small_side(stopwords.select("lang", "word").distinct().withColumn("_stop", F.lit(True)), 5_000_000)
+    listed = stopwords.select("lang", "word").distinct().withColumn("_stop", F.lit(True))
     marked = lang_counts.join(listed, ["lang", "word"], "left")
     out = marked.groupBy("lang").agg(
         F.sum("n").cast("long").alias("words"),

@@ -15,7 +15,6 @@ Ties are always broken by the word (code point order), never by chance.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,38 +41,37 @@ def top_words(
     return numbered.select(*by, (F.col("_rn") - 1).cast("long").alias("rank"), "word", value)
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds)
-
-
 def rank_words(counts: DataFrame, by: Sequence[str] = (), value: str = "n", prefix_len: int = PREFIX_LEN) -> DataFrame:
     """Every row of ``counts`` with its exact rank in its group: ``by, rank, word, value``.
 
     Groups may be arbitrarily large (a whole language, or the whole corpus
-    when ``by`` is empty): no task holds more than one bucket.  Null keys form
-    their own group.
+    when ``by`` is empty): no task holds more than one bucket.  Null group keys
+    form their own group.  The bucket keys are plain columns (a null key is
+    replaced by a sentinel plus a null flag), so the join that adds the
+    offsets reuses the window's partitioning and only the small offset table
+    moves.
     """
     by = list(by)
-    bucket = [*by, value, "_prefix"]
-    rows = counts.select(*by, "word", value).withColumn("_prefix", F.substring("word", 1, prefix_len))
-    in_bucket = Window.partitionBy(*bucket).orderBy("word")
-    whole_bucket = Window.partitionBy(*bucket)
+    keys: list[str] = []
+    rows = counts.select(*by, "word", value)
+    for i, c in enumerate(by):
+        rows = rows.withColumn(f"_k{i}", F.coalesce(F.col(c).cast("string"), F.lit(""))).withColumn(
+            f"_z{i}", F.col(c).isNull()
+        )
+        keys += [f"_k{i}", f"_z{i}"]
+    rows = rows.withColumn("_prefix", F.substring("word", 1, prefix_len))
+    bucket = [*keys, value, "_prefix"]
     numbered = (
         rows
-        .withColumn("_in", F.row_number().over(in_bucket))
-        .withColumn("_size", F.count(F.lit(1)).over(whole_bucket))
+        .withColumn("_in", F.row_number().over(Window.partitionBy(*bucket).orderBy("word")))
+        .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*bucket)))
     )
-    sizes = numbered.groupBy(*bucket).agg(F.max("_size").alias("_size"))
-    before = Window.partitionBy(*by).orderBy(F.desc(value), F.asc("_prefix")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*bucket, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    offsets = offsets.select(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(bucket)], "_offset")
-    renamed = {c: f"_o{i}" for i, c in enumerate(bucket)}
-    cond = reduce(
-        lambda a, b: a & b,
-        [numbered[c].eqNullSafe(offsets[renamed[c]]) for c in bucket],
+    sizes = numbered.where(F.col("_in") == 1).select(*bucket, "_size")
+    before = Window.partitionBy(*keys).orderBy(F.desc(value), F.asc("_prefix")).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    joined = numbered.join(offsets, cond)
+    offsets = sizes.select(*bucket, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    joined = numbered.join(offsets, bucket)
     return joined.select(*by, (F.col("_offset") + F.col("_in") - 1).cast("long").alias("rank"), "word", value)
 
 

@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from lexistat.functions.text import significant
 from lexistat.operators import documents, profiles
-from lexistat.operators.counts import remove_stopwords, word_counts
-from lexistat.operators.joins import small_side
+from lexistat.operators.counts import remove_stopwords
 from lexistat.operators.ranking import rank_words, rare_words, top_words
 from lexistat.operators.stopwords import (
     stopword_lists,
     stopword_table,
     unmatchable_stopwords,
 )
-from lexistat.operators.tokens import words
 from lexistat.plans.corpus import Corpus
 from lexistat.sources import selection
 from lexistat.sources.shelf import open_shelf
@@ -140,8 +138,7 @@ def top_words_by_author(spark: SparkSession, root: str) -> DataFrame:
     corpus = Corpus.open(spark, root)
     authors = documents.document_names(corpus.files).where(F.col("author").isNotNull())
     files = corpus.files.join(authors.select("lang", "doc_id", "author"), ["lang", "doc_id"])
-    lines = corpus.lines(["lang", "author"], files=files)
-    counts = word_counts(words(lines, keep=["lang", "author"]), ["lang", "author"])
+    counts = corpus.grouped_counts(["lang", "author"], files=files)
     return top_words(remove_stopwords(counts, corpus.stopwords), TOP_K, ["lang", "author"])
 
 
@@ -151,7 +148,7 @@ def distinctive_words_by_document(spark: SparkSession, root: str) -> DataFrame:
     counts = corpus.doc_counts()
     docs = profiles.word_document_frequency(counts).select("lang", "word", "docs")
     n_docs = counts.groupBy("lang").agg(F.countDistinct("doc_id").alias("_N"))
-    scored = counts.join(docs, ["lang", "word"]).join(small_side(n_docs, 1_000_000), "lang")
+    scored = counts.join(docs, ["lang", "word"]).join(n_docs, "lang")
     scored = scored.withColumn("score", F.col("n") * F.log(F.col("_N") / F.col("docs")))
     scored = scored.withColumn("_order", significant("score"))
     return top_words(scored, DISTINCTIVE_K, ["lang", "doc_id"], value="score", order_by="_order")
@@ -258,19 +255,17 @@ def cross_language_stopword_hits(spark: SparkSession, root: str) -> DataFrame:
     """Words that pooled removal drops from a language although its own list keeps them."""
     corpus = Corpus.open(spark, root)
     kept = remove_stopwords(corpus.lang_counts(), corpus.stopwords)
-    lists = small_side(stopword_lists(corpus.shelf.stop_entries), 5_000_000)
+    lists = stopword_lists(corpus.shelf.stop_entries)
     return kept.join(lists, "word").select("lang", "word", "n", "lists")
 
 
 def manifest_noise(spark: SparkSession, root: str) -> DataFrame:
     """Word counts that change when the pooled job also reads non-``.txt`` files."""
     corpus = Corpus.open(spark, root)
-    files = corpus.pooled_files
-    lines = corpus.lines(["is_corpus"], files=files)
-    occurrences = words(lines, keep=["is_corpus"])
-    per_word = occurrences.groupBy("word").agg(
-        F.count(F.lit(1)).alias("pooled_n"),
-        F.sum(F.when(F.col("is_corpus"), 1).otherwise(0)).cast("long").alias("corpus_n"),
+    counts = corpus.grouped_counts(["is_corpus"], files=corpus.pooled_files)
+    per_word = counts.groupBy("word").agg(
+        F.sum("n").cast("long").alias("pooled_n"),
+        F.sum(F.when(F.col("is_corpus"), F.col("n")).otherwise(0)).cast("long").alias("corpus_n"),
     )
     return per_word.where(F.col("pooled_n") > F.col("corpus_n"))
 

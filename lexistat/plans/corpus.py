@@ -1,44 +1,63 @@
 """The corpus as the jobs see it: selected files, their distinct lines, words and counts.
 
-Per-document aggregates are keyed by ``file_id`` (eight bytes) through the
-shuffle, and the file's ``lang`` and ``doc_id`` are attached afterwards.
-Per-language aggregates attach ``lang`` to each line before tokenising, so the
-partial aggregate in each scan task already combines a language's counts.
+Whether the list of selected files can be broadcast is decided once per
+corpus by counting, with a limit, the rows of the file listing (an upper
+bound of any selection from it):
+
+* small listing: lines of unselected files are dropped in the scan tasks,
+  file columns such as ``lang`` are attached to each line by a broadcast
+  join, and each aggregate shuffles only its partial results;
+* large listing: lines are de-duplicated first and counted per
+  ``(file_id, word)``; the file list is then joined to those counts with a
+  shuffle (adaptive execution splits a very large file's partition), and
+  per-language totals are aggregated from there.
+
+Per-document aggregates are keyed by ``file_id`` (eight bytes) and get their
+``lang`` and ``doc_id`` afterwards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexistat.operators.counts import word_counts
-from lexistat.operators.joins import small_side
+from lexistat.operators.joins import fits
 from lexistat.operators.stopwords import stopwords_by_language, stopwords_pooled
 from lexistat.operators.tokens import tokenize, words
-from lexistat.sources.lines import corpus_lines
+from lexistat.sources.lines import distinct_lines, filtered_lines
 from lexistat.sources.selection import corpus_files, pooled_files
 from lexistat.sources.shelf import Shelf, open_shelf
 
-# File lists up to this many rows are broadcast to the tasks that scan lines.
-FILE_ROWS = 2_000_000
+# File listings up to this many rows are broadcast to the tasks that scan lines.
+FILE_ROWS = 500_000
+# Session setting that overrides FILE_ROWS.
+FILE_ROWS_CONF = "spark.lexistat.broadcastFileRows"
 
 
 @dataclass
 class Corpus:
-    """Derived tables of one shelf; each property is a lazy DataFrame."""
+    """Derived tables of one shelf; each method returns a lazy DataFrame."""
 
     shelf: Shelf
     languages: Sequence[str] | None = None
+    max_broadcast_files: int = field(default=FILE_ROWS)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, languages: Sequence[str] | None = None) -> "Corpus":
-        return cls(open_shelf(spark, root), languages)
+        bound = int(spark.conf.get(FILE_ROWS_CONF, str(FILE_ROWS)))
+        return cls(open_shelf(spark, root), languages, bound)
 
     # -- files ---------------------------------------------------------------
+    @cached_property
+    def small_listing(self) -> bool:
+        """True when the file listing is small enough to broadcast (checked once)."""
+        return fits(self.shelf.files.select("file_id"), self.max_broadcast_files)
+
     @cached_property
     def files(self) -> DataFrame:
         """Corpus files: ``file_id, lang, doc_id, path, modified_at``."""
@@ -49,45 +68,67 @@ class Corpus:
 
     @cached_property
     def pooled_files(self) -> DataFrame:
-        """Every file directly inside a run folder, any extension, plus ``is_corpus``."""
+        """Every current file directly inside a run folder, any extension, with ``is_corpus``."""
         files = pooled_files(self.shelf.files, self.shelf.folders)
-        corpus = self.files.select("file_id", F.lit(True).alias("is_corpus"))
-        return files.join(corpus, "file_id", "left").withColumn("is_corpus", F.coalesce("is_corpus", F.lit(False)))
+        if self.languages is not None:
+            files = files.where(F.col("lang").isin(list(self.languages)))
+        is_txt = F.coalesce(F.substring_index("doc_id", ".", -1) == "txt", F.lit(False)) & F.col("doc_id").contains(".")
+        return files.withColumn("is_corpus", is_txt)
+
+    def _meta(self, files: DataFrame | None, columns: Sequence[str]) -> DataFrame:
+        files = self.files if files is None else files
+        meta = files.select("file_id", *columns)
+        return F.broadcast(meta) if self.small_listing else meta
 
     # -- lines and words -----------------------------------------------------
     def lines(self, columns: Sequence[str] = (), files: DataFrame | None = None) -> DataFrame:
-        """Distinct lines ``file_id, line_no, line`` of the corpus files, with file ``columns``."""
-        files = self.files if files is None else files
-        if not columns:
-            return corpus_lines(self.shelf.lines, files, (), FILE_ROWS).select("file_id", "line_no", "line")
-        return corpus_lines(self.shelf.lines, files, columns, FILE_ROWS)
+        """Distinct lines ``file_id, line_no, line`` of the selected files, plus file ``columns``."""
+        meta = self._meta(files, columns)
+        if self.small_listing:
+            kept = filtered_lines(self.shelf.lines, meta)
+            return kept.join(meta, "file_id") if columns else kept
+        kept = distinct_lines(self.shelf.lines)
+        return kept.join(meta, "file_id") if columns else kept.join(meta, "file_id", "left_semi")
 
     def tokens(self) -> DataFrame:
         """``file_id, line_no, pos, word``: one row per word occurrence."""
         return tokenize(self.lines())
 
     def attach(self, df: DataFrame, columns: Sequence[str] = ("lang", "doc_id"), files: DataFrame | None = None) -> DataFrame:
-        """Join file ``columns`` to a table keyed by ``file_id`` (broadcast when the file list is small)."""
-        files = self.files if files is None else files
-        return df.join(small_side(files.select("file_id", *columns), FILE_ROWS), "file_id")
+        """Join file ``columns`` to a table keyed by ``file_id``."""
+        return df.join(self._meta(files, columns), "file_id")
 
     # -- counts --------------------------------------------------------------
-    def file_counts(self) -> DataFrame:
-        """``file_id, word, n``: occurrences of each word in each corpus file."""
-        return word_counts(words(self.lines(), keep=["file_id"]), ["file_id"])
+    def file_counts(self, files: DataFrame | None = None) -> DataFrame:
+        """``file_id, word, n``: occurrences of each word in each selected file."""
+        if self.small_listing:
+            return word_counts(words(self.lines(files=files), keep=["file_id"]), ["file_id"])
+        every = word_counts(words(distinct_lines(self.shelf.lines), keep=["file_id"]), ["file_id"])
+        return every.join(self._meta(files, ()), "file_id", "left_semi")
 
     def doc_counts(self) -> DataFrame:
         """``lang, doc_id, word, n``: occurrences of each word in each corpus document."""
-        counts = self.attach(self.file_counts())
-        return counts.select("lang", "doc_id", "word", "n")
+        return self.attach(self.file_counts()).select("lang", "doc_id", "word", "n")
+
+    def grouped_counts(self, columns: Sequence[str], files: DataFrame | None = None) -> DataFrame:
+        """Occurrences of each word per value of the file ``columns`` (such as ``lang``)."""
+        columns = list(columns)
+        if self.small_listing:
+            lines = self.lines(columns, files=files)
+            return word_counts(words(lines, keep=columns), columns)
+        per_file = self.attach(self.file_counts(files), columns, files=files)
+        return per_file.groupBy(*columns, "word").agg(F.sum("n").cast("long").alias("n"))
 
     def lang_counts(self) -> DataFrame:
         """``lang, word, n``: occurrences of each word in each language."""
-        return word_counts(words(self.lines(["lang"]), keep=["lang"]), ["lang"])
-
-    def corpus_counts(self) -> DataFrame:
-        """``word, n``: occurrences of each word over all corpus files."""
-        return word_counts(words(self.lines()), [])
+        return self.grouped_counts(["lang"])
+
+    def corpus_counts(self, files: DataFrame | None = None) -> DataFrame:
+        """``word, n``: occurrences of each word over all selected files."""
+        if self.small_listing:
+            return word_counts(words(self.lines(files=files)), [])
+        per_file = self.file_counts(files)
+        return per_file.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
 
     # -- stopwords -----------------------------------------------------------
     @cached_property

@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexistat.operators.counts import remove_stopwords, word_counts
+from lexistat.operators.counts import remove_stopwords
 from lexistat.operators.ranking import rank_words, rare_words, top_words
 from lexistat.operators.reports import (
     frequency_lines,
@@ -23,7 +23,6 @@ from lexistat.operators.reports import (
     write_single_report,
 )
 from lexistat.operators.stopwords import stopword_table, unmatchable_stopwords
-from lexistat.operators.tokens import words
 from lexistat.plans.corpus import Corpus
 from lexistat.session import output_dir
 
@@ -88,8 +87,7 @@ def corpus_report(corpus: Corpus, out: str) -> DataFrame:
     Writes ``<out>/rows`` and the single ordered file ``<out>/frequency``;
     returns ``word, n, pos, value``.
     """
-    lines = corpus.lines(files=corpus.pooled_files)
-    counts = word_counts(words(lines), [])
+    counts = corpus.corpus_counts(files=corpus.pooled_files)
     ranked = rank_words(counts).withColumnRenamed("rank", "pos")
     rows = frequency_lines(ranked).select("word", "n", "pos", "value")
     rows.write.mode("overwrite").parquet(f"{out}/rows")

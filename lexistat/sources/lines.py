@@ -1,41 +1,32 @@
 """Corpus lines: line rows of selected files, each ``(file_id, line_no)`` once.
 
-The reader delivers about one row in a hundred twice, so every job first keeps
-one row per ``(file_id, line_no)``.  When the list of selected files is small
-enough to broadcast, lines of other files are dropped in the scan's own tasks
-before the de-duplicating shuffle; otherwise lines are de-duplicated first and
-joined to the files with a shuffle, where adaptive execution splits the
-partition of a very large file.
+The reader delivers about one row in a hundred twice; copies are exact, so a
+hash aggregate on ``(file_id, line_no, line)`` keeps one of each, with a
+partial step in the scan tasks that already drops copies delivered close
+together.
+
+Two plan shapes, chosen by the caller from the size of the file list:
+
+* ``filtered_lines``: the file list is broadcast, lines of other files are
+  dropped in the scan tasks, then copies are removed with one shuffle.
+* ``distinct_lines``: for a file list too large to broadcast, copies are
+  removed first; callers then aggregate before joining the file list, so
+  the join moves counts rather than text and adaptive execution can split
+  the partition of a very large file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexistat.operators.joins import BROADCAST_ROWS, fits
-
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_id, line_no)``; repeated deliveries are exact copies."""
-    return lines.dropDuplicates(["file_id", "line_no"])
-
-
-def corpus_lines(
-    lines: DataFrame,
-    files: DataFrame,
-    columns: Sequence[str] = ("lang", "doc_id"),
-    max_broadcast_files: int = BROADCAST_ROWS,
-) -> DataFrame:
-    """Distinct lines of ``files`` with the file columns ``columns`` attached.
-
-    Output: ``file_id, line_no, line`` plus ``columns``; null lines are kept.
-    """
-    meta = files.select("file_id", *columns)
-    if fits(meta, max_broadcast_files):
-        small = F.broadcast(meta)
-        kept = lines.join(F.broadcast(meta.select("file_id")), "file_id", "left_semi")
-        return distinct_lines(kept).join(small, "file_id")
-    return distinct_lines(lines).join(meta, "file_id")
+    """One row per ``(file_id, line_no)``: ``file_id, line_no, line``."""
+    return lines.select("file_id", "line_no", "line").distinct()
+
+
+def filtered_lines(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """Distinct lines of the files in ``file_ids`` (a proven-small table, broadcast)."""
+    kept = lines.join(F.broadcast(file_ids.select("file_id")), "file_id", "left_semi")
+    return distinct_lines(kept)

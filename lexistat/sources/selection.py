@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexistat.functions.text import extension, path_parts
-from lexistat.operators.joins import small_side
 
 # Reasons a file version is not read, in the order they are tested.
 SUPERSEDED = "superseded"
@@ -40,7 +39,7 @@ def classify_files(files: DataFrame, folders: DataFrame) -> DataFrame:
     Adds ``is_current``, ``top_level`` (path has three parts), ``in_run``,
     ``is_txt``, ``reason`` (first broken rule or null) and ``included``.
     """
-    run = small_side(run_folders(folders).select(F.col("folder").alias("_run_folder")).distinct(), 100_000)
+    run = run_folders(folders).select(F.col("folder").alias("_run_folder")).distinct()
     marked = mark_current(files)
     joined = marked.join(run, marked["folder"] == run["_run_folder"], "left")
     flagged = (
