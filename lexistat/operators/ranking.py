@@ -6,21 +6,32 @@ Ties are always broken by the word (code point order), never by chance.
   bare ``row_number()``, which lets Spark insert a partial ``WindowGroupLimit``
   before the shuffle, so a group never sends more than ``k`` rows per task.
 * ``rank_words`` numbers every row of each group exactly, without putting a
-  whole group into one task.  Rows are numbered inside buckets of
+  large group into one task.  Groups up to a bounded size use one window
+  task each.  Rows of larger groups are numbered inside buckets of
   ``(group, value, word prefix)``; each bucket's offset is a running sum over
   the small table of bucket sizes.  Ordering by prefix is consistent with
   ordering by word, so offset plus position inside the bucket is the rank.
+  The rows are read more than once (group sizes, numbering), so they are
+  checkpointed first and the upstream work runs once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Code points of the word prefix that split a group into buckets.
+from lexistat.operators.joins import fits
+from lexistat.session import materialize
+
+# Code points of the word prefix that split a large group into buckets.
 PREFIX_LEN = 2
+# Groups up to this many rows are numbered by a single window task.
+GROUP_ROWS = 1_000_000
+# Bound on the broadcast list of large groups.
+LARGE_GROUPS = 100_000
 
 
 def top_words(
@@ -41,19 +52,13 @@ def top_words(
     return numbered.select(*by, (F.col("_rn") - 1).cast("long").alias("rank"), "word", value)
 
 
-def rank_words(counts: DataFrame, by: Sequence[str] = (), value: str = "n", prefix_len: int = PREFIX_LEN) -> DataFrame:
-    """Every row of ``counts`` with its exact rank in its group: ``by, rank, word, value``.
+def _plain_rank(rows: DataFrame, by: list[str], value: str) -> DataFrame:
+    order = Window.partitionBy(*by).orderBy(F.desc(value), F.asc("word"))
+    return rows.select(*by, (F.row_number().over(order) - 1).cast("long").alias("rank"), "word", value)
 
-    Groups may be arbitrarily large (a whole language, or the whole corpus
-    when ``by`` is empty): no task holds more than one bucket.  Null group keys
-    form their own group.  The bucket keys are plain columns (a null key is
-    replaced by a sentinel plus a null flag), so the join that adds the
-    offsets reuses the window's partitioning and only the small offset table
-    moves.
-    """
-    by = list(by)
+
+def _bucketed_rank(rows: DataFrame, by: list[str], value: str, prefix_len: int) -> DataFrame:
     keys: list[str] = []
-    rows = counts.select(*by, "word", value)
     for i, c in enumerate(by):
         rows = rows.withColumn(f"_k{i}", F.coalesce(F.col(c).cast("string"), F.lit(""))).withColumn(
             f"_z{i}", F.col(c).isNull()
@@ -75,6 +80,41 @@ def rank_words(counts: DataFrame, by: Sequence[str] = (), value: str = "n", pref
     return joined.select(*by, (F.col("_offset") + F.col("_in") - 1).cast("long").alias("rank"), "word", value)
 
 
+def rank_words(
+    counts: DataFrame,
+    by: Sequence[str] = (),
+    value: str = "n",
+    prefix_len: int = PREFIX_LEN,
+    max_group_rows: int = GROUP_ROWS,
+) -> DataFrame:
+    """Every row of ``counts`` with its exact rank in its group: ``by, rank, word, value``.
+
+    A group of at most ``max_group_rows`` rows is numbered by one window
+    task.  Larger groups (a whole language, or the whole corpus when ``by`` is
+    empty) are numbered in buckets of ``(group, value, word prefix)`` plus
+    each bucket's offset, so no task holds more than one bucket.  There are
+    at most ``rows / max_group_rows`` large groups, so their list is small.
+    Null group keys form their own group.
+    """
+    by = list(by)
+    rows = materialize(counts.select(*by, "word", value))
+    if not by:
+        if fits(rows, max_group_rows):
+            return _plain_rank(rows, by, value)
+        return _bucketed_rank(rows, by, value, prefix_len)
+    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+    large = sizes.where(F.col("_rows") > max_group_rows).select(*by)
+    n_large = large.limit(LARGE_GROUPS + 1).count()
+    if n_large == 0:
+        return _plain_rank(rows, by, value)
+    if n_large <= LARGE_GROUPS:
+        large = F.broadcast(large)
+    cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(large[c]) for c in by])
+    small_rows = rows.join(large, cond, "left_anti")
+    large_rows = rows.join(large, cond, "left_semi")
+    return _plain_rank(small_rows, by, value).unionByName(_bucketed_rank(large_rows, by, value, prefix_len))
+
+
 def rare_words(counts: DataFrame, below: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Every word whose total is below ``below``, ranked after the filter: ``by, rank, word, n``."""
     return rank_words(counts.where(F.col("n") < below), by=by)

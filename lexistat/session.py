@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.lexistat.output.dir"
 
@@ -34,7 +34,22 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext at the checkpoint folder so that ``checkpoint()`` works."""
+    """Point the SparkContext at the checkpoint folder, unless it already has one."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     path = checkpoint_dir(spark)
-    spark.sparkContext.setCheckpointDir(path)
+    sc.setCheckpointDir(path)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a plan reads the same intermediate result twice.  The
+    checkpoint is written to reliable storage, so a lost executor does not
+    force the upstream work to run again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

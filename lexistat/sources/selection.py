@@ -23,7 +23,7 @@ EXTENSION = "extension"
 
 
 def run_folders(folders: DataFrame) -> DataFrame:
-    """Language folders that the runs process: ``folder, lang_code``."""
+    """Language folders that the runs process: ``folder, lang_code`` (folder names are unique)."""
     return folders.where(F.col("in_run")).select("folder", "lang_code")
 
 
@@ -39,7 +39,7 @@ def classify_files(files: DataFrame, folders: DataFrame) -> DataFrame:
     Adds ``is_current``, ``top_level`` (path has three parts), ``in_run``,
     ``is_txt``, ``reason`` (first broken rule or null) and ``included``.
     """
-    run = run_folders(folders).select(F.col("folder").alias("_run_folder")).distinct()
+    run = run_folders(folders).select(F.col("folder").alias("_run_folder"))
     marked = mark_current(files)
     joined = marked.join(run, marked["folder"] == run["_run_folder"], "left")
     flagged = (
