@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexistat.functions.text import significant
-from lexistat.operators import documents, profiles
+from lexistat.operators import clusters, documents, langid, profiles, similarity, sketches
 from lexistat.operators.counts import remove_stopwords
 from lexistat.operators.ranking import rank_words, rare_words, top_words
+from lexistat.operators.tokens import words
 from lexistat.operators.stopwords import (
     stopword_lists,
     stopword_table,
@@ -20,6 +21,7 @@ from lexistat.operators.stopwords import (
 )
 from lexistat.plans.corpus import Corpus
 from lexistat.sources import selection
+from lexistat.session import materialize
 from lexistat.sources.shelf import open_shelf
 
 # Languages of the selected-languages count, matched case-sensitively.
@@ -285,3 +287,85 @@ def language_coverage(spark: SparkSession, root: str) -> DataFrame:
     zero = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("files", "txt_files", "lines", "words")]
     return out.select("lang", *zero)
 
+
+
+# -- approximate answers ---------------------------------------------------------
+def approx_vocabulary_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Exact word occurrences and an HLL estimate of the vocabulary per language."""
+    corpus = Corpus.open(spark, root)
+    return sketches.approx_vocabulary(words(corpus.lines(["lang"]), keep=["lang"]))
+
+
+def approx_top_words_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent non-stopwords per language with sketch-estimated counts."""
+    corpus = Corpus.open(spark, root)
+    occurrences = words(corpus.lines(["lang"]), keep=["lang"])
+    content = occurrences.join(corpus.stopwords.select("lang", "word").distinct(), ["lang", "word"], "left_anti")
+    return sketches.approx_frequent_words(content)
+
+
+def approx_document_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile document length in words per language."""
+    return sketches.approx_quantiles(document_lengths(spark, root).select("lang", "words"))
+
+
+# -- similarity, language and clusters -------------------------------------------
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of corpus files whose word sets are nearly the same."""
+    corpus = Corpus.open(spark, root)
+    sets = corpus.file_counts().select("file_id", "word")
+    return similarity.near_duplicates(sets)
+
+
+def _language_model(corpus: Corpus):
+    every_file = corpus.shelf.files.select("file_id")
+    counts = materialize(corpus.file_counts(files=every_file))
+    profile, params = langid.train(counts, corpus.shelf.labels)
+    return counts, langid.predict(counts, profile, params)
+
+
+def language_identification(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language code of every file version with at least twenty words."""
+    corpus = Corpus.open(spark, root)
+    _, predictions = _language_model(corpus)
+    return predictions.select("file_id", "lang_code")
+
+
+def language_identification_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the language identifier: files, correct, accuracy."""
+    corpus = Corpus.open(spark, root)
+    _, predictions = _language_model(corpus)
+    return langid.heldout_accuracy(predictions, corpus.shelf.labels)
+
+
+def misfiled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Corpus files whose text reads as another language than their folder's.
+
+    Columns: ``file_id, lang, doc_id, folder_code, predicted_code, margin``;
+    ``margin`` is the per-word score lead of the predicted language.
+    """
+    corpus = Corpus.open(spark, root)
+    _, predictions = _language_model(corpus)
+    codes = corpus.shelf.folders.select(F.col("folder").alias("lang"), F.col("lang_code").alias("folder_code"))
+    located = corpus.files.select("file_id", "lang", "doc_id").join(codes, "lang", "left")
+    flagged = located.join(predictions, "file_id").where(~F.col("lang_code").eqNullSafe(F.col("folder_code")))
+    return flagged.select("file_id", "lang", "doc_id", "folder_code", F.col("lang_code").alias("predicted_code"), "margin")
+
+
+def document_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Corpus documents grouped by vocabulary: ``file_id, lang, doc_id, cluster, similarity``.
+
+    Stopwords of each document's language are removed first; documents too
+    short to seed or without a shared word get cluster -1.
+    """
+    corpus = Corpus.open(spark, root)
+    counts = corpus.attach(corpus.file_counts(), ["lang"])
+    content = remove_stopwords(counts, corpus.stopwords).select("file_id", "word", "n")
+    vectors = materialize(clusters.document_vectors(content))
+    assignment = clusters.kmeans(vectors)
+    out = corpus.files.select("file_id", "lang", "doc_id").join(assignment, "file_id", "left")
+    return out.select(
+        "file_id", "lang", "doc_id",
+        F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"),
+        F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+    )
