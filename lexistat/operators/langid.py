@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexistat.operators.joins import fits
+from lexistat.operators.ranking import top_words
 
 ALPHA = 0.5
 PROFILE_WORDS = 20_000
@@ -64,12 +65,8 @@ def train(file_counts: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFra
         F.log(F.col("docs") / F.lit(float(training_files))).alias("log_prior"),
         F.log(F.lit(ALPHA) / (F.col("T") + F.lit(ALPHA * vocabulary))).alias("log_unseen"),
     )
-    best = Window.partitionBy("lang_code").orderBy(F.desc("cnt"), F.asc("word"))
-    profile = (
-        per_word.withColumn("_r", F.row_number().over(best))
-        .where(F.col("_r") <= PROFILE_WORDS)
-        .select("lang_code", "word", F.log((F.col("cnt") + F.lit(ALPHA)) / F.lit(ALPHA)).alias("gain"))
-    )
+    kept = top_words(per_word, PROFILE_WORDS, ["lang_code"], value="cnt")
+    profile = kept.select("lang_code", "word", F.log((F.col("cnt") + F.lit(ALPHA)) / F.lit(ALPHA)).alias("gain"))
     return profile, params
 
 

@@ -147,7 +147,7 @@ def top_words_by_author(spark: SparkSession, root: str) -> DataFrame:
 def distinctive_words_by_document(spark: SparkSession, root: str) -> DataFrame:
     """Five words per document with the highest tf-idf score within its language."""
     corpus = Corpus.open(spark, root)
-    counts = corpus.doc_counts()
+    counts = materialize(corpus.doc_counts())
     docs = profiles.word_document_frequency(counts).select("lang", "word", "docs")
     n_docs = counts.groupBy("lang").agg(F.countDistinct("doc_id").alias("_N"))
     scored = counts.join(docs, ["lang", "word"]).join(n_docs, "lang")
