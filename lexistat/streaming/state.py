@@ -19,7 +19,10 @@ twice:
   ``(lang, word)``).  A file that stays current adds its new lines' counts, a
   file that becomes current adds all its counts, and a file that stops being
   current (superseded) withdraws all its counts.  A view's table is the sum
-  of its deltas, keeping keys whose total is not zero (merge on read).
+  of its deltas, keeping keys whose total is not zero (merge on read);
+* ``snapshots/<view>``: every ``SNAPSHOT_EVERY`` batches the view is written
+  whole, so reading it sums one snapshot and the few deltas after it rather
+  than the whole history.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ from lexistat.sources.selection import classify_files
 
 # Buckets of file_id in the per-file word table.
 FILE_BUCKETS = 64
+# Every this many batches a view's deltas are folded into a snapshot.
+SNAPSHOT_EVERY = 8
 
 
 def eligible_files(files: DataFrame, folders: DataFrame) -> DataFrame:
@@ -110,13 +115,36 @@ class CorpusState:
             table = table.join(keys, ["bucket", "file_id"], "left_semi")
         return table.groupBy("file_id", "word").agg(F.sum("n").cast("long").alias("n"))
 
-    def view(self, name: str) -> DataFrame | None:
-        """Sum of a view's deltas: the view's current table (keys with total zero are dropped)."""
+    def _snapshot_batches(self, name: str) -> list[int]:
+        table = self._read(f"snapshots/{name}")
+        if table is None:
+            return []
+        found = set()
+        for path in table.inputFiles():
+            for part in path.split("/"):
+                if part.startswith("batch="):
+                    found.add(int(part[len("batch="):]))
+        return sorted(found)
+
+    def view(self, name: str, upto: int | None = None) -> DataFrame | None:
+        """A view's table after batch ``upto`` (default: the latest): the latest snapshot plus later deltas.
+
+        Keys whose total is zero are dropped.
+        """
         table = self._read(f"deltas/{name}")
         if table is None:
             return None
         keys = [c for c in table.columns if c not in ("dn", "batch")]
-        summed = table.groupBy(*keys).agg(F.sum("dn").cast("long").alias("n"))
+        if upto is not None:
+            table = table.where(F.col("batch") <= upto)
+        snaps = [b for b in self._snapshot_batches(name) if upto is None or b <= upto]
+        parts = table.select(*keys, "dn")
+        if snaps:
+            snapshot = self.spark.read.parquet(f"{self.path}/snapshots/{name}").where(F.col("batch") == snaps[-1])
+            parts = table.where(F.col("batch") > snaps[-1]).select(*keys, "dn").unionByName(
+                snapshot.select(*keys, F.col("n").alias("dn"))
+            )
+        summed = parts.groupBy(*keys).agg(F.sum("dn").cast("long").alias("n"))
         return summed.where(F.col("n") != 0)
 
     # -- one micro-batch -------------------------------------------------------
@@ -164,3 +192,7 @@ class CorpusState:
                 keys = [*cols, "word"]
             delta = changes.groupBy(*keys).agg(F.sum("dn").cast("long").alias("dn")).where(F.col("dn") != 0)
             self._write(delta.withColumn("batch", F.lit(batch_id)), f"deltas/{name}", "batch")
+            if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+                whole = self.view(name, batch_id)
+                if whole is not None:
+                    self._write(whole.withColumn("batch", F.lit(batch_id)), f"snapshots/{name}", "batch")
