@@ -34,11 +34,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexistat.operators.tokens import words
+from lexistat.session import materialize
 from lexistat.sources.lines import distinct_lines
 from lexistat.sources.selection import classify_files
 
 # Buckets of file_id in the per-file word table.
-FILE_BUCKETS = 64
+FILE_BUCKETS = 16
 # Every this many batches a view's deltas are folded into a snapshot.
 SNAPSHOT_EVERY = 8
 
@@ -74,7 +75,8 @@ class CorpusState:
     folders: DataFrame
 
     def __post_init__(self) -> None:
-        self.eligible = eligible_files(self.files, self.folders)
+        self.eligible = materialize(eligible_files(self.files, self.folders))
+        self._horizons: dict[int, object] = {}
 
     def _write(self, df: DataFrame, name: str, *partitions: str) -> None:
         """Replace only the partitions that ``df`` writes (dynamic partition overwrite)."""
@@ -96,13 +98,16 @@ class CorpusState:
 
     def horizon(self, upto: int) -> F.Column | None:
         """Latest arrival seen up to batch ``upto``, as a literal; None before the first batch."""
-        table = self._read("horizon")
-        if table is None:
-            return None
-        row = table.where(F.col("batch") <= upto).agg(F.max("arrived_at").alias("h")).first()
-        if row is None or row["h"] is None:
+        if upto not in self._horizons:
+            table = self._read("horizon")
+            row = None
+            if table is not None:
+                row = table.where(F.col("batch") <= upto).agg(F.max("arrived_at").alias("h")).first()
+            self._horizons[upto] = None if row is None else row["h"]
+        value = self._horizons[upto]
+        if value is None:
             return None
-        return F.lit(row["h"].isoformat(sep=" ")).cast("timestamp_ntz")
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
     def file_words(self, upto: int, files: DataFrame | None = None) -> DataFrame:
         """``file_id, word, n`` over batches up to ``upto``, optionally for ``files`` only."""
@@ -159,11 +164,12 @@ class CorpusState:
         new_lines = distinct_lines(lines)
         fw = words(new_lines, keep=["file_id"]).groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("n"))
         fw = fw.withColumn("bucket", F.pmod(F.col("file_id"), F.lit(FILE_BUCKETS))).withColumn("batch", F.lit(batch_id))
-        self._write(fw, "file_words", "batch", "bucket")
+        self._write(fw.repartition("bucket"), "file_words", "batch", "bucket")
 
         arrivals = new_lines.select("file_id").distinct().join(self.files.select("file_id", "arrived_at"), "file_id")
         seen = arrivals.agg(F.max("arrived_at").alias("arrived_at")).withColumn("batch", F.lit(batch_id))
         self._write(seen, "horizon", "batch")
+        self._horizons.pop(batch_id, None)
 
         before = self.horizon(batch_id - 1)
         now = self.horizon(batch_id)
