@@ -171,3 +171,107 @@ BY_QUERY = {
     "shared_words": SHARED_WORDS_SQL,
     "vocabulary_by_language": VOCABULARY_BY_LANGUAGE_SQL,
 }
+
+_LINE_FILES = _WORDS + f""",
+pooled_files AS (
+  SELECT file_id, folder AS lang, file_name AS doc_id,
+         contains(file_name, '.') AND regexp_extract(file_name, '\\.([^.]*)$', 1) = 'txt' AS is_corpus
+  FROM classified WHERE reason IS NULL OR reason = 'extension'
+),
+line_stats AS (
+  SELECT file_id, count(*)::BIGINT AS lines,
+         count(*) FILTER (WHERE line IS NULL OR NOT regexp_matches(line, '\\p{{L}}'))::BIGINT AS empty_lines,
+         coalesce(sum(len(regexp_extract_all(line, '\\p{{L}}+'))), 0)::BIGINT AS words
+  FROM lines GROUP BY file_id
+)"""
+
+DOCUMENT_LENGTHS_SQL = _with(_LINE_FILES, """
+SELECT c.lang, c.doc_id, coalesce(s.lines, 0)::BIGINT AS lines, coalesce(s.empty_lines, 0)::BIGINT AS empty_lines,
+       coalesce(s.words, 0)::BIGINT AS words, coalesce(v.distinct_words, 0)::BIGINT AS distinct_words,
+       CASE WHEN coalesce(s.words, 0) > 0 THEN v.distinct_words / s.words END AS ratio
+FROM corpus_files c
+LEFT JOIN line_stats s USING (file_id)
+LEFT JOIN (SELECT lang, doc_id, count(*) AS distinct_words FROM doc_counts GROUP BY ALL) v USING (lang, doc_id)
+""")
+EMPTY_DOCUMENTS_SQL = _with(_LINE_FILES, """
+SELECT c.lang, c.doc_id, coalesce(s.lines, 0)::BIGINT AS lines
+FROM corpus_files c LEFT JOIN line_stats s USING (file_id) WHERE coalesce(s.words, 0) = 0
+""")
+WORD_LENGTH_HISTOGRAM_SQL = _with(_WORDS, """
+SELECT lang, length(word)::BIGINT AS length, sum(n)::BIGINT AS words, count(*)::BIGINT AS distinct_words
+FROM lang_counts GROUP BY ALL
+""")
+UNDECODABLE_LINES_SQL = _with(_LINE_FILES, """
+SELECT c.lang, c.doc_id, count(*) FILTER (WHERE l.line IS NULL)::BIGINT AS null_lines,
+       count(*) FILTER (WHERE contains(l.line, chr(65533)))::BIGINT AS replacement_lines
+FROM lines l JOIN corpus_files c USING (file_id) GROUP BY c.lang, c.doc_id
+HAVING count(*) FILTER (WHERE l.line IS NULL) > 0 OR count(*) FILTER (WHERE contains(l.line, chr(65533))) > 0
+""")
+LINE_FORMAT_PROFILE_SQL = _with(_LINE_FILES, """
+SELECT c.lang, c.doc_id, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE suffix(l.line, chr(13)))::BIGINT AS cr_lines,
+       count(*) FILTER (WHERE prefix(l.line, chr(65279)))::BIGINT AS bom_lines,
+       count(*) FILTER (WHERE contains(l.line, chr(9)))::BIGINT AS tab_lines,
+       coalesce(max(length(l.line)), 0)::BIGINT AS max_chars
+FROM lines l JOIN corpus_files c USING (file_id) GROUP BY c.lang, c.doc_id
+""")
+LANGUAGE_COVERAGE_SQL = _with(_LINE_FILES, """
+SELECT r.folder AS lang,
+       coalesce(p.files, 0)::BIGINT AS files, coalesce(p.txt_files, 0)::BIGINT AS txt_files,
+       coalesce(s.lines, 0)::BIGINT AS lines, coalesce(s.words, 0)::BIGINT AS words
+FROM (SELECT folder FROM lang_folders WHERE in_run) r
+LEFT JOIN (SELECT lang, count(*) AS files, count(*) FILTER (WHERE is_corpus) AS txt_files FROM pooled_files GROUP BY lang) p
+  ON p.lang = r.folder
+LEFT JOIN (SELECT c.lang, sum(lines) AS lines, sum(words) AS words FROM line_stats JOIN corpus_files c USING (file_id) GROUP BY c.lang) s
+  ON s.lang = r.folder
+""")
+MANIFEST_NOISE_SQL = _with(_LINE_FILES + f""",
+pooled_lines AS (
+  SELECT DISTINCT l.file_id, l.line_no, l.line FROM shelf_lines l WHERE l.file_id IN (SELECT file_id FROM pooled_files)
+),
+pooled_counts AS (
+  SELECT {_lower('run')} AS word, count(*)::BIGINT AS n
+  FROM (SELECT unnest(regexp_extract_all(line, '\\p{{L}}+')) AS run FROM pooled_lines) GROUP BY ALL
+)""", """
+SELECT p.word, p.n AS pooled_n, coalesce(c.n, 0)::BIGINT AS corpus_n
+FROM pooled_counts p LEFT JOIN corpus_counts c USING (word) WHERE p.n <> coalesce(c.n, 0)
+""")
+LABEL_FOLDER_CONFLICTS_SQL = """
+WITH per_file AS (SELECT file_id, list_sort(list(DISTINCT lang_code)) AS labels FROM file_labels GROUP BY file_id)
+SELECT p.file_id, f.path, lf.lang_code AS folder_code, p.labels, len(p.labels) = 1 AS unanimous
+FROM per_file p JOIN shelf_files f USING (file_id) LEFT JOIN lang_folders lf ON lf.folder = f.folder
+WHERE len(list_filter(p.labels, lambda x: x IS DISTINCT FROM lf.lang_code)) > 0
+"""
+STOPWORD_SHARE_BY_LANGUAGE_SQL = _with(_WORDS, """
+SELECT c.lang, sum(c.n)::BIGINT AS words, coalesce(sum(c.n) FILTER (WHERE s.word IS NOT NULL), 0)::BIGINT AS stop_words,
+       coalesce(sum(c.n) FILTER (WHERE s.word IS NOT NULL), 0) / sum(c.n) AS share
+FROM lang_counts c LEFT JOIN stopwords s USING (lang, word) GROUP BY c.lang
+""")
+CROSS_LANGUAGE_STOPWORD_HITS_SQL = _with(_WORDS, """
+SELECT c.lang, c.word, c.n, l.lists
+FROM content_lang c JOIN (SELECT word, list_sort(list(DISTINCT lang)) AS lists FROM stopwords GROUP BY word) l USING (word)
+""")
+DUPLICATE_DOCUMENTS_SQL = _with(_LINE_FILES + """,
+contents AS (
+  SELECT file_id, list(struct_pack(line_no := line_no, line := line) ORDER BY line_no) AS content FROM lines GROUP BY file_id
+),
+groups AS (
+  SELECT content, min(file_id) AS group_first, count(*)::BIGINT AS copies FROM contents GROUP BY content HAVING count(*) >= 2
+)""", """
+SELECT t.file_id, c.lang, c.doc_id, g.group_first, g.copies
+FROM contents t JOIN groups g USING (content) JOIN corpus_files c USING (file_id)
+""")
+
+BY_QUERY.update({
+    "document_lengths": DOCUMENT_LENGTHS_SQL,
+    "empty_documents": EMPTY_DOCUMENTS_SQL,
+    "word_length_histogram": WORD_LENGTH_HISTOGRAM_SQL,
+    "undecodable_lines": UNDECODABLE_LINES_SQL,
+    "line_format_profile": LINE_FORMAT_PROFILE_SQL,
+    "language_coverage": LANGUAGE_COVERAGE_SQL,
+    "manifest_noise": MANIFEST_NOISE_SQL,
+    "label_folder_conflicts": LABEL_FOLDER_CONFLICTS_SQL,
+    "stopword_share_by_language": STOPWORD_SHARE_BY_LANGUAGE_SQL,
+    "cross_language_stopword_hits": CROSS_LANGUAGE_STOPWORD_HITS_SQL,
+    "duplicate_documents": DUPLICATE_DOCUMENTS_SQL,
+})

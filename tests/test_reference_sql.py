@@ -37,6 +37,17 @@ QUERIES = {
     "hapax_by_language": catalog.hapax_by_language,
     "shared_words": catalog.shared_words,
     "vocabulary_by_language": catalog.vocabulary_by_language,
+    "document_lengths": catalog.document_lengths,
+    "empty_documents": catalog.empty_documents,
+    "word_length_histogram": catalog.word_length_histogram,
+    "undecodable_lines": catalog.undecodable_lines,
+    "line_format_profile": catalog.line_format_profile,
+    "language_coverage": catalog.language_coverage,
+    "manifest_noise": catalog.manifest_noise,
+    "label_folder_conflicts": catalog.label_folder_conflicts,
+    "stopword_share_by_language": catalog.stopword_share_by_language,
+    "cross_language_stopword_hits": catalog.cross_language_stopword_hits,
+    "duplicate_documents": catalog.duplicate_documents,
 }
 
 
@@ -50,7 +61,7 @@ def duck(root: str, sql: str):
 
 
 def norm(row):
-    return tuple(round(v, 9) if isinstance(v, float) else v for v in row)
+    return tuple(round(v, 9) if isinstance(v, float) else tuple(v) if isinstance(v, list) else v for v in row)
 
 
 def test_every_sql_has_a_query():
