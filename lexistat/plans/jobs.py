@@ -49,7 +49,12 @@ def document_reports(corpus: Corpus, out: str) -> DataFrame:
     (``lang=…/doc_id=…`` report folders).  Documents without words have no rows,
     so no report.
     """
-    ranked = rank_words(corpus.doc_counts(), ["lang", "doc_id"]).withColumnRenamed("rank", "pos")
+    return document_reports_from_counts(corpus.doc_counts(), out)
+
+
+def document_reports_from_counts(doc_counts: DataFrame, out: str) -> DataFrame:
+    """:func:`document_reports` for any ``lang, doc_id, word, n`` table."""
+    ranked = rank_words(doc_counts, ["lang", "doc_id"]).withColumnRenamed("rank", "pos")
     rows = frequency_lines(ranked).select("lang", "doc_id", "word", "n", "pos", "value")
     rows.write.mode("overwrite").partitionBy("lang").parquet(f"{out}/rows")
     table = _spark(rows).read.parquet(f"{out}/rows").select("lang", "doc_id", "word", "n", "pos", "value")
@@ -65,8 +70,13 @@ def language_reports(corpus: Corpus, out: str, ranking: str = "top") -> DataFram
     ``lang, rank, word, n, value``.
     """
     docs = document_reports(corpus, f"{out}/documents")
+    return language_ranking(docs, corpus.stopwords, out, ranking)
+
+
+def language_ranking(docs: DataFrame, stopwords: DataFrame, out: str, ranking: str = "top") -> DataFrame:
+    """Rank each language's non-stopwords from document rows and write ``<out>/<ranking>``."""
     totals = docs.groupBy("lang", "word").agg(F.sum("n").cast("long").alias("n"))
-    content = remove_stopwords(totals, corpus.stopwords)
+    content = remove_stopwords(totals, stopwords)
     if ranking == "top":
         ranked = top_words(content, TOP_K, ["lang"])
     elif ranking == "rare":
@@ -87,7 +97,11 @@ def corpus_report(corpus: Corpus, out: str) -> DataFrame:
     Writes ``<out>/rows`` and the single ordered file ``<out>/frequency``;
     returns ``word, n, pos, value``.
     """
-    counts = corpus.corpus_counts(files=corpus.pooled_files)
+    return corpus_report_from_counts(corpus.corpus_counts(files=corpus.pooled_files), out)
+
+
+def corpus_report_from_counts(counts: DataFrame, out: str) -> DataFrame:
+    """:func:`corpus_report` for any ``word, n`` table."""
     ranked = rank_words(counts).withColumnRenamed("rank", "pos")
     rows = frequency_lines(ranked).select("word", "n", "pos", "value")
     rows.write.mode("overwrite").parquet(f"{out}/rows")
@@ -102,7 +116,12 @@ def pooled_reports(corpus: Corpus, out: str) -> DataFrame:
     Returns ``rank, word, n, value``; ``<out>/top10`` is one ordered file.
     """
     freq = corpus_report(corpus, out)
-    content = remove_stopwords(freq.select("word", "n"), corpus.stopwords, pooled=True)
+    return pooled_top(freq, corpus.stopwords, out)
+
+
+def pooled_top(freq: DataFrame, stopwords: DataFrame, out: str) -> DataFrame:
+    """Top ten of corpus frequency rows after pooled stopword removal; writes ``<out>/top10``."""
+    content = remove_stopwords(freq.select("word", "n"), stopwords, pooled=True)
     rows = ranking_lines(top_words(content, TOP_K)).select("rank", "word", "n", "value")
     rows.write.mode("overwrite").parquet(f"{out}/top10_rows")
     table = _spark(rows).read.parquet(f"{out}/top10_rows")

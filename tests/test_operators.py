@@ -144,3 +144,12 @@ def test_mixed_script_words(spark):
         ("ja", "漢字かな"): (1, ["Han", "Hiragana"]),
         ("el", "αb"): (3, ["Greek", "Latin"]),
     }
+
+
+def test_merge_counts_is_a_bag_union(spark):
+    a = counts_frame(spark, [("en", "cat", 2), ("en", "dog", 1)])
+    b = counts_frame(spark, [("en", "cat", 3), ("de", "katze", 1)])
+    from lexistat.operators.counts import merge_counts
+
+    got = sorted(tuple(r) for r in merge_counts(a, b, by=["lang"]).collect())
+    assert got == [("de", "katze", 1), ("en", "cat", 5), ("en", "dog", 1)]
