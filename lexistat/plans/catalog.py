@@ -21,7 +21,7 @@ from lexistat.operators.stopwords import (
 )
 from lexistat.plans.corpus import Corpus
 from lexistat.sources import selection
-from lexistat.session import materialize
+from lexistat.session import job_output, materialize
 from lexistat.sources.shelf import open_shelf
 
 # Languages of the selected-languages count, matched case-sensitively.
@@ -325,10 +325,18 @@ def _language_model(corpus: Corpus):
 
 
 def language_identification(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted language code of every file version with at least twenty words."""
+    """Predicted language code of every file version with at least twenty words.
+
+    The held-out accuracy is written next to the predictions, below the job's
+    output folder (``predictions`` and ``accuracy`` tables).
+    """
     corpus = Corpus.open(spark, root)
     _, predictions = _language_model(corpus)
-    return predictions.select("file_id", "lang_code")
+    out = job_output(spark, "language_identification", root)
+    predictions.write.mode("overwrite").parquet(f"{out}/predictions")
+    stored = spark.read.parquet(f"{out}/predictions")
+    langid.heldout_accuracy(stored, corpus.shelf.labels).write.mode("overwrite").parquet(f"{out}/accuracy")
+    return stored.select("file_id", "lang_code")
 
 
 def language_identification_accuracy(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,6 @@ an earlier run left.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,19 +22,13 @@ from lexistat.operators.reports import (
 )
 from lexistat.operators.stopwords import stopword_table, unmatchable_stopwords
 from lexistat.plans.corpus import Corpus
-from lexistat.session import output_dir
+from lexistat.session import job_output
 
 TOP_K = 10
 RARE_BELOW = 10
 UNDECODABLE = "undecodable"
 
 
-def default_output(spark: SparkSession, job: str, root: str) -> str:
-    """Output folder of ``job`` for the tables under ``root``; reruns on the same tables reuse it."""
-    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{output_dir(spark, job)}/{digest}"
-
-
 def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
@@ -161,34 +153,34 @@ def load_stopwords(corpus: Corpus, out: str) -> DataFrame:
 # -- catalogue entries -----------------------------------------------------------
 def document_frequency_reports(spark: SparkSession, root: str) -> DataFrame:
     """Write one frequency report per corpus document; return its rows."""
-    return document_reports(Corpus.open(spark, root), default_output(spark, "document_frequency_reports", root))
+    return document_reports(Corpus.open(spark, root), job_output(spark, "document_frequency_reports", root))
 
 
 def language_top_reports(spark: SparkSession, root: str) -> DataFrame:
     """Per-language job with the top-ten ranking report."""
-    return language_reports(Corpus.open(spark, root), default_output(spark, "language_top_reports", root), "top")
+    return language_reports(Corpus.open(spark, root), job_output(spark, "language_top_reports", root), "top")
 
 
 def language_rare_reports(spark: SparkSession, root: str) -> DataFrame:
     """Per-language job with the rare-word ranking report."""
-    return language_reports(Corpus.open(spark, root), default_output(spark, "language_rare_reports", root), "rare")
+    return language_reports(Corpus.open(spark, root), job_output(spark, "language_rare_reports", root), "rare")
 
 
 def corpus_frequency_report(spark: SparkSession, root: str) -> DataFrame:
     """Pooled corpus frequency report as one ordered file."""
-    return corpus_report(Corpus.open(spark, root), default_output(spark, "corpus_frequency_report", root))
+    return corpus_report(Corpus.open(spark, root), job_output(spark, "corpus_frequency_report", root))
 
 
 def pooled_corpus_reports(spark: SparkSession, root: str) -> DataFrame:
     """Pooled job: frequency report and top-ten report."""
-    return pooled_reports(Corpus.open(spark, root), default_output(spark, "pooled_corpus_reports", root))
+    return pooled_reports(Corpus.open(spark, root), job_output(spark, "pooled_corpus_reports", root))
 
 
 def corpus_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Load the corpus lines table and its quarantine."""
-    return ingest(Corpus.open(spark, root), default_output(spark, "corpus_ingest", root))
+    return ingest(Corpus.open(spark, root), job_output(spark, "corpus_ingest", root))
 
 
 def stopword_table_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the stopword table and report entries that can never match."""
-    return load_stopwords(Corpus.open(spark, root), default_output(spark, "stopword_table_load", root))
+    return load_stopwords(Corpus.open(spark, root), job_output(spark, "stopword_table_load", root))

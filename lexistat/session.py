@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,12 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}"
 
 
+def job_output(spark: SparkSession, job: str, root: str) -> str:
+    """Output folder of ``job`` for the tables under ``root``; reruns on the same tables reuse it."""
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_dir(spark, job)}/{digest}"
+
+
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run's intermediate tables."""
     return f"{checkpoint_dir(spark)}/lexistat-work/{job}-{uuid.uuid4().hex[:12]}"

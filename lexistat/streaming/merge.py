@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexistat.plans.corpus import Corpus
-from lexistat.plans.jobs import default_output
+from lexistat.session import job_output
 from lexistat.sources.shelf import Shelf, open_shelf
 
 # Arrival time that separates the first build from the merged batch.
@@ -67,6 +67,6 @@ def merge(shelf: Shelf, out: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
 def incremental_count_merge(spark: SparkSession, root: str) -> DataFrame:
     """Build the count table at the cutoff, merge the later arrivals, return the merged table."""
     shelf = open_shelf(spark, root)
-    out = default_output(spark, "incremental_count_merge", root)
+    out = job_output(spark, "incremental_count_merge", root)
     build(shelf, out)
     return merge(shelf, out)
