@@ -59,7 +59,7 @@ def eligible_files(files: DataFrame, folders: DataFrame) -> DataFrame:
 
 
 def current_at(eligible: DataFrame, horizon: F.Column | None) -> DataFrame:
-    """Current versions among those arrived by ``horizon`` (a timestamp literal); none when null."""
+    """Current versions among those arrived by ``horizon`` (a timestamp literal); all when null."""
     arrived = eligible if horizon is None else eligible.where(F.col("arrived_at") <= horizon)
     newest_first = Window.partitionBy("path").orderBy(F.desc("modified_at"), F.desc("file_id"))
     return arrived.withColumn("_rn", F.row_number().over(newest_first)).where("_rn = 1").drop("_rn")
@@ -153,6 +153,24 @@ class CorpusState:
         return summed.where(F.col("n") != 0)
 
     # -- one micro-batch -------------------------------------------------------
+    def _touched_versions(self, new_lines: DataFrame, before: F.Column | None, now: F.Column | None) -> DataFrame:
+        """Eligible versions of the paths whose current version can change in this batch.
+
+        Those are the paths with a version arriving after ``before`` and by
+        ``now``, and the paths of files that got new lines; every other path
+        keeps its current version and its counts.
+        """
+        window = self.eligible
+        if now is not None:
+            window = window.where(F.col("arrived_at") <= now)
+        if before is not None:
+            window = window.where(F.col("arrived_at") > before)
+        arriving = window.select("path")
+        with_lines = self.eligible.join(new_lines.select("file_id").distinct(), "file_id", "left_semi").select("path")
+        paths = arriving.unionByName(with_lines).distinct()
+        return self.eligible.join(paths, "path", "left_semi")
+
+
     def add_batch(self, lines: DataFrame, batch_id: int, views: dict[str, Sequence[str]]) -> None:
         """Fold new distinct line rows into the state and write each view's delta.
 
@@ -173,10 +191,9 @@ class CorpusState:
 
         before = self.horizon(batch_id - 1)
         now = self.horizon(batch_id)
-        cur_before = current_at(self.eligible, before) if before is not None else None
-        cur_now = current_at(self.eligible, now) if now is not None else self.eligible.limit(0)
-        if cur_before is None:
-            cur_before = self.eligible.limit(0)
+        touched = self._touched_versions(new_lines, before, now)
+        cur_before = current_at(touched, before) if before is not None else touched.limit(0)
+        cur_now = current_at(touched, now) if now is not None else touched.limit(0)
         meta_cols = ["file_id", "lang", "doc_id", "modified_at"]
         kept = cur_now.join(cur_before.select("file_id"), "file_id", "left_semi").select(*meta_cols)
         gained = cur_now.join(cur_before.select("file_id"), "file_id", "left_anti").select(*meta_cols)
