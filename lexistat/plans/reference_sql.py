@@ -275,3 +275,102 @@ BY_QUERY.update({
     "cross_language_stopword_hits": CROSS_LANGUAGE_STOPWORD_HITS_SQL,
     "duplicate_documents": DUPLICATE_DOCUMENTS_SQL,
 })
+
+_NAMES = """,
+names AS (
+  SELECT lang, doc_id, file_id,
+         regexp_replace(regexp_replace(doc_id, '\\.txt$', ''), ' \\([0-9]+\\)$', '') AS base
+  FROM corpus_files
+),
+split_names AS (
+  SELECT lang, doc_id, file_id,
+         CASE WHEN contains(base, ' - ') THEN regexp_extract(base, '^(.*) - (.*)$', 1) ELSE base END AS title,
+         CASE WHEN contains(base, ' - ') THEN regexp_extract(base, '^(.*) - (.*)$', 2) END AS author
+  FROM names
+)"""
+
+DOCUMENT_NAMES_SQL = _with(_FILES + _NAMES, "SELECT lang, doc_id, title, author FROM split_names")
+TOP_WORDS_BY_AUTHOR_SQL = _with(_WORDS + _NAMES, """
+SELECT lang, author, rank, word, n FROM (
+  SELECT lang, author, (row_number() OVER (PARTITION BY lang, author ORDER BY n DESC, word) - 1)::BIGINT AS rank, word, n
+  FROM (
+    SELECT d.lang, s.author, d.word, sum(d.n)::BIGINT AS n
+    FROM doc_counts d JOIN split_names s USING (lang, doc_id)
+    WHERE s.author IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stopwords t WHERE t.lang = d.lang AND t.word = d.word)
+    GROUP BY ALL
+  )
+) WHERE rank < 10
+""")
+ZIPF_SLOPE_BY_LANGUAGE_SQL = _with(_WORDS, """
+SELECT lang, count(*)::BIGINT AS words, CASE WHEN count(*) > 1 THEN regr_slope(ln(n), ln(r)) END AS slope
+FROM (SELECT lang, n, row_number() OVER (PARTITION BY lang ORDER BY n DESC, word) AS r FROM lang_counts)
+GROUP BY lang
+""")
+STOPWORD_TABLE_LOAD_SQL = f"""
+SELECT DISTINCT list_name AS lang, {_lower('entry')} AS word, regexp_full_match({_lower('entry')}, '\\p{{L}}+') AS can_match
+FROM stop_entries
+"""
+CORPUS_INGEST_SQL = _with(_FILES, """
+SELECT DISTINCT c.lang, c.doc_id, l.file_id, l.line_no, l.line
+FROM shelf_lines l JOIN corpus_files c USING (file_id) WHERE l.line IS NOT NULL
+""")
+DOCUMENT_FREQUENCY_REPORTS_SQL = _with(_WORDS, """
+SELECT lang, doc_id, word, n, (row_number() OVER (PARTITION BY lang, doc_id ORDER BY n DESC, word) - 1)::BIGINT AS pos,
+       word || ' : ' || n AS value
+FROM doc_counts
+""")
+LANGUAGE_TOP_REPORTS_SQL = _with(_WORDS, """
+SELECT lang, rank, word, n, '#' || rank || ': ' || word || ' (' || n || ')' AS value FROM (
+  SELECT lang, (row_number() OVER (PARTITION BY lang ORDER BY n DESC, word) - 1)::BIGINT AS rank, word, n FROM content_lang
+) WHERE rank < 10
+""")
+LANGUAGE_RARE_REPORTS_SQL = _with(_WORDS, """
+SELECT lang, rank, word, n, '#' || rank || ': ' || word || ' (' || n || ')' AS value FROM (
+  SELECT lang, (row_number() OVER (PARTITION BY lang ORDER BY n DESC, word) - 1)::BIGINT AS rank, word, n
+  FROM content_lang WHERE n < 10
+)
+""")
+_POOLED = _LINE_FILES + f""",
+pooled_lines AS (
+  SELECT DISTINCT l.file_id, l.line_no, l.line FROM shelf_lines l WHERE l.file_id IN (SELECT file_id FROM pooled_files)
+),
+pooled_counts AS (
+  SELECT {_lower('run')} AS word, count(*)::BIGINT AS n
+  FROM (SELECT unnest(regexp_extract_all(line, '\\p{{L}}+')) AS run FROM pooled_lines) GROUP BY ALL
+)"""
+CORPUS_FREQUENCY_REPORT_SQL = _with(_POOLED, """
+SELECT word, n, (row_number() OVER (ORDER BY n DESC, word) - 1)::BIGINT AS pos, word || ' : ' || n AS value FROM pooled_counts
+""")
+POOLED_CORPUS_REPORTS_SQL = _with(_POOLED, """
+SELECT rank, word, n, '#' || rank || ': ' || word || ' (' || n || ')' AS value FROM (
+  SELECT (row_number() OVER (ORDER BY n DESC, word) - 1)::BIGINT AS rank, word, n
+  FROM pooled_counts WHERE word NOT IN (SELECT word FROM stopwords)
+) WHERE rank < 10
+""")
+STREAMING_DAILY_WORDS_SQL = _with(_WORDS, """
+SELECT c.lang, c.modified_at::DATE AS day, count(*)::BIGINT AS words
+FROM tokens t JOIN corpus_files c USING (file_id) GROUP BY ALL
+""")
+
+BY_QUERY.update({
+    "document_names": DOCUMENT_NAMES_SQL,
+    "top_words_by_author": TOP_WORDS_BY_AUTHOR_SQL,
+    "zipf_slope_by_language": ZIPF_SLOPE_BY_LANGUAGE_SQL,
+    "stopword_table_load": STOPWORD_TABLE_LOAD_SQL,
+    "corpus_ingest": CORPUS_INGEST_SQL,
+    "document_frequency_reports": DOCUMENT_FREQUENCY_REPORTS_SQL,
+    "language_top_reports": LANGUAGE_TOP_REPORTS_SQL,
+    "language_rare_reports": LANGUAGE_RARE_REPORTS_SQL,
+    "corpus_frequency_report": CORPUS_FREQUENCY_REPORT_SQL,
+    "pooled_corpus_reports": POOLED_CORPUS_REPORTS_SQL,
+})
+
+# Queries whose final answer is, by definition, the answer of a batch query.
+SAME_AS = {
+    "incremental_count_merge": WORD_COUNTS_BY_LANGUAGE_SQL,
+    "streaming_language_counts": WORD_COUNTS_BY_LANGUAGE_SQL,
+    "streaming_top_words_by_language": TOP_WORDS_BY_LANGUAGE_SQL,
+    "streaming_rare_words_by_language": RARE_WORDS_BY_LANGUAGE_SQL,
+    "streaming_document_reports": DOCUMENT_FREQUENCY_REPORTS_SQL,
+    "streaming_daily_words": STREAMING_DAILY_WORDS_SQL,
+}
