@@ -374,3 +374,22 @@ SAME_AS = {
     "streaming_document_reports": DOCUMENT_FREQUENCY_REPORTS_SQL,
     "streaming_daily_words": STREAMING_DAILY_WORDS_SQL,
 }
+
+DISTINCTIVE_WORDS_BY_DOCUMENT_SQL = _with(_WORDS + """,
+docs AS (SELECT lang, word, count(*) AS docs FROM doc_counts GROUP BY ALL),
+sizes AS (SELECT lang, count(DISTINCT doc_id) AS n_docs FROM doc_counts GROUP BY lang),
+scored AS (
+  SELECT d.lang, d.doc_id, d.word, d.n * ln(s.n_docs / f.docs) AS score
+  FROM doc_counts d JOIN docs f USING (lang, word) JOIN sizes s USING (lang)
+),
+keyed AS (
+  SELECT *, CASE WHEN score = 0 THEN 0.0
+                 ELSE round(score / pow(10.0, floor(log10(abs(score))) - 11)) * pow(10.0, floor(log10(abs(score))) - 11) END AS k
+  FROM scored
+)""", """
+SELECT lang, doc_id, rank, word, score FROM (
+  SELECT lang, doc_id, (row_number() OVER (PARTITION BY lang, doc_id ORDER BY k DESC, word) - 1)::BIGINT AS rank, word, score
+  FROM keyed
+) WHERE rank < 5
+""")
+BY_QUERY["distinctive_words_by_document"] = DISTINCTIVE_WORDS_BY_DOCUMENT_SQL
