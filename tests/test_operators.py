@@ -153,3 +153,22 @@ def test_merge_counts_is_a_bag_union(spark):
 
     got = sorted(tuple(r) for r in merge_counts(a, b, by=["lang"]).collect())
     assert got == [("de", "katze", 1), ("en", "cat", 5), ("en", "dog", 1)]
+
+
+def test_tokenizer_on_generated_strings(spark):
+    import random
+
+    from tests.naive import words_of
+
+    # Strings made up for the test from letters of several scripts and separators.
+    pieces = list("abcXYZéßẞİıΣσςΑΒΓδжЖїЇґ漢字かなカナ") + [
+        "ΟΔΟΣ", "Mикола", "п’ємо", "don't", "x-y", "12", "_", " ", "\t", "\r", "\ufeff", "\ufffd", "\u0301", "\u0307", ".", "’",
+    ]
+    rng = random.Random(7)
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(500)]
+    df = spark.createDataFrame([(i, 1, t) for i, t in enumerate(texts)], "file_id long, line_no long, line string")
+    got = {}
+    for r in tokenize(df).collect():
+        got.setdefault(r.file_id, []).append((r.pos, r.word))
+    for i, text in enumerate(texts):
+        assert [w for _, w in sorted(got.get(i, []))] == words_of(text), text
