@@ -17,6 +17,11 @@ SHAPE_CASES = [
     "duplicate_documents",
     "language_coverage",
     "line_format_profile",
+    "top_words_by_language",
+    "rare_words_by_language",
+    "distinctive_words_by_document",
+    "top_words_corpus",
+    "hapax_by_language",
 ]
 
 
