@@ -1,7 +1,10 @@
 """The query catalogue: one function ``(spark, root) -> DataFrame`` per question.
 
-``root`` is the folder holding the shelf tables as ``<name>.parquet``.  Every
-function returns a lazy DataFrame; nothing runs until the caller acts on it.
+``root`` is the folder holding the shelf tables as ``<name>.parquet``.  The
+returned DataFrames are lazy, but building one may run small jobs first: the
+bounded count that decides whether the file listing is broadcast, checkpoints
+of intermediate results that a plan reads twice, the rounds of k-means, and
+the output tables that language identification writes.
 """
 
 from __future__ import annotations
@@ -13,15 +16,15 @@ from lexistat.functions.text import significant
 from lexistat.operators import clusters, documents, langid, profiles, similarity, sketches
 from lexistat.operators.counts import remove_stopwords
 from lexistat.operators.ranking import rank_words, rare_words, top_words
-from lexistat.operators.tokens import words
 from lexistat.operators.stopwords import (
     stopword_lists,
     stopword_table,
     unmatchable_stopwords,
 )
+from lexistat.operators.tokens import words
 from lexistat.plans.corpus import Corpus
-from lexistat.sources import selection
 from lexistat.session import job_output, materialize
+from lexistat.sources import selection
 from lexistat.sources.shelf import open_shelf
 
 # Languages of the selected-languages count, matched case-sensitively.
