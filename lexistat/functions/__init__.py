@@ -5,7 +5,6 @@ from lexistat.functions.text import (
     extension,
     frequency_line,
     is_one_word,
-    lower_words,
     path_parts,
     ranking_line,
     word_runs,
@@ -16,7 +15,6 @@ __all__ = [
     "extension",
     "frequency_line",
     "is_one_word",
-    "lower_words",
     "path_parts",
     "ranking_line",
     "word_runs",

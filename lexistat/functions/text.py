@@ -26,21 +26,11 @@ def word_runs(text: Column | str) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(WORD_PATTERN), 0)
 
 
-def lower_words(text: Column | str) -> Column:
-    """Array of the lower-cased words of ``text`` in order."""
-    return F.transform(word_runs(text), lambda w: F.lower(w))
-
-
 def is_one_word(text: Column | str) -> Column:
     """True when ``text`` is exactly one run of letters, so it can equal a word."""
     return F.coalesce(_col(text).rlike(r"^\p{L}+\z"), F.lit(False))
 
 
-def has_letter(text: Column | str) -> Column:
-    """True when ``text`` holds at least one letter; false for null."""
-    return F.coalesce(_col(text).rlike(r"\p{L}"), F.lit(False))
-
-
 def frequency_line(word: Column | str = "word", n: Column | str = "n") -> Column:
     """A frequency report line: ``<word> : <n>``."""
     return F.format_string("%s : %d", _col(word), _col(n))

@@ -1,9 +1,8 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Size checks that decide whether a side may be broadcast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Row bound under which a side is broadcast.  A million narrow rows is a few
 # tens of megabytes per executor, well inside any executor's memory.
@@ -17,13 +16,3 @@ def fits(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     costs little even when the answer is no.
     """
     return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it is proven small, else unchanged.
-
-    Without the hint the planner shuffles both sides (sort-merge join), and
-    adaptive execution may still broadcast or split skewed partitions at run
-    time.
-    """
-    return F.broadcast(df) if fits(df, max_rows) else df

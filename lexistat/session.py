@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,11 +34,6 @@ def job_output(spark: SparkSession, job: str, root: str) -> str:
     return f"{output_dir(spark, job)}/{digest}"
 
 
-def scratch_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run's intermediate tables."""
-    return f"{checkpoint_dir(spark)}/lexistat-work/{job}-{uuid.uuid4().hex[:12]}"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the SparkContext at the checkpoint folder, unless it already has one."""
     sc = spark.sparkContext
