@@ -30,11 +30,15 @@ def stopword_table(stop_entries: DataFrame) -> DataFrame:
 
 
 def unmatchable_stopwords(stop_entries: DataFrame) -> DataFrame:
-    """Raw list lines that can never remove a word: ``list_name, entry_no, entry``."""
+    """Raw list lines that can never remove a word: ``list_name, entry_no, entry``.
+
+    A line delivered twice (an exact copy) is listed once.
+    """
     return (
         stop_entries
         .where(~is_one_word(F.lower("entry")))
         .select("list_name", F.col("entry_no").cast("long").alias("entry_no"), "entry")
+        .distinct()
     )
 
 

@@ -82,7 +82,7 @@ FROM per_file p LEFT JOIN shelf_files f USING (file_id) WHERE p.rows > p.lines
 STOPWORDS_BY_LANGUAGE_SQL = f"SELECT DISTINCT list_name AS lang, {_lower('entry')} AS word FROM stop_entries"
 STOPWORDS_POOLED_SQL = f"SELECT DISTINCT {_lower('entry')} AS word FROM stop_entries"
 UNMATCHABLE_STOPWORDS_SQL = f"""
-SELECT list_name, entry_no::BIGINT AS entry_no, entry FROM stop_entries
+SELECT DISTINCT list_name, entry_no::BIGINT AS entry_no, entry FROM stop_entries
 WHERE NOT regexp_full_match({_lower('entry')}, '\\p{{L}}+')
 """
 TOKENS_SQL = _with(_FILES + f""",

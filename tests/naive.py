@@ -451,11 +451,11 @@ class Naive:
         return rows
 
     def unmatchable_stopwords(self):
-        return [
+        return sorted({
             (e["list_name"], e["entry_no"], e["entry"])
             for e in self.stop_entries
             if not ONE_WORD.fullmatch(e["entry"].lower())
-        ]
+        })
 
     def stopword_table(self):
         return [(lang, w, bool(ONE_WORD.fullmatch(w))) for lang, w in self.stopwords]
