@@ -18,6 +18,7 @@ the same links.  Shingles are compared by 64-bit hashes, sets by 128-bit digests
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,12 +30,13 @@ from pyspark.sql import functions as F
 
 from lexistat.llm.components import components
 from lexistat.llm.text import ascii_words, window_hashes, word_hashes
+from lexistat.operators.joins import fits
 from lexistat.session import materialize
 
 # Bits of the table of shingle counts.
 SLOT_BITS = 18
-# Pairs to verify per class, up to which the rest is expanded; above, further pivots are tried first.
-PAIRS_PER_CLASS = 4
+# Pairs that share a shingle, per class, up to which the rest is expanded; above, further pivots are tried first.
+PAIRS_PER_CLASS = 100
 
 
 def shingles(text: bytes | None, width: int) -> np.ndarray:
@@ -132,19 +134,20 @@ class ShingleJoin:
             .agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("common").alias("common"), F.min(id_col).alias("_id"))
         )
         groups = classes.groupBy("n", "prefix").agg(F.min("digest").alias("g"), F.count(F.lit(1)).alias("size"))
-        tokens = groups.select("g", "n", "size", F.posexplode("prefix").alias("pos", "token"))
-        shared = tokens.groupBy("token").agg(F.sum("size").alias("holders")).where("holders > 1").select("token")
-        # every class that shares a prefix shingle with another one, once per shingle
-        busy = tokens.join(shared, "token").select("g", "n", "pos", "token")
+        busy = self._with_partners(groups.select("g", "n", "size", F.posexplode("prefix").alias("pos", "token")))
         members = classes.join(groups.select("n", "prefix", "g"), ["n", "prefix"]).select("digest", "common", "g", "_id")
         held = materialize(busy.join(members, "g").select("token", "pos", "n", "digest", "common", "_id"))
 
         wanted = held.select("_id", F.col("digest").alias("_digest")).distinct()
+        if fits(wanted):
+            wanted = F.broadcast(wanted)
         texts = docs.select(F.col(id_col).alias("_own"), F.col(text).alias("_text"))
         found = texts.join(wanted, F.col("_own").eqNullSafe(F.col("_id"))).select("_digest", self.sets(F.col("_text")).alias("_s"))
-        bodies = materialize(found.where("_s.digest = _digest").select("_s.*").dropDuplicates(["digest"]))
+        found = found.where("_s.digest = _digest").select("_s.*")
+        repeated = signed.groupBy(id_col).count().where("count > 1").limit(1).count()
+        bodies = materialize(found.dropDuplicates(["digest"]) if repeated else found)
 
-        total = bodies.count()
+        total = classes.count()
         held = held.select("token", "pos", "n", "digest", "common", F.col("digest").alias("root"))
         links, left = None, None
         for attempt in range(64):
@@ -160,6 +163,23 @@ class ShingleJoin:
                 break
         return links.unionByName(self.verified(self._expanded(held), bodies))
 
+    def _with_partners(self, tokens: DataFrame) -> DataFrame:
+        """Prefix shingles of groups that share them with a class of similar size.
+
+        Sizes fall into bands so wide that similar sizes lie in the same or in neighbouring
+        bands.  For each shingle, two bit masks say which bands it occurs in once and twice.
+        """
+        band = F.floor(F.log(F.col("n")) / math.log(100 / self.percent + 1e-9)).cast("int")
+        bit = lambda b: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(b, F.lit(64)).cast("int"))
+        banded = tokens.withColumn("band", band)
+        counts = banded.groupBy("token", "band").agg(F.sum("size").alias("k"))
+        masks = counts.groupBy("token").agg(
+            F.bit_or(bit(F.col("band"))).alias("once"), F.bit_or(F.when(F.col("k") > 1, bit(F.col("band"))).otherwise(0)).alias("twice")
+        )
+        beside = bit(F.col("band") - 1).bitwiseOR(bit(F.col("band") + 1))
+        partner = F.col("twice").bitwiseAND(bit(F.col("band"))).bitwiseOR(F.col("once").bitwiseAND(beside)) != 0
+        return banded.join(masks, "token").where(partner).select("g", "n", "pos", "token")
+
     def _apart(self, held: DataFrame, links: DataFrame) -> DataFrame:
         """Holders of the shingles that still occur in more than one component, with their ``root``."""
         roots = components(links)
