@@ -80,16 +80,17 @@ class ShingleJoin:
     def signed(self, docs: DataFrame, text: str) -> DataFrame:
         """``docs`` with ``_set``: size ``n``, ``digest`` and ``prefix`` of each text's shingle set.
 
-        ``common`` says how common even its rarest shingle is.
+        ``common`` says how common even its rarest shingle is, ``g`` names the group of equal
+        prefix and size.
         """
         texts = docs.select(F.col(text).cast("binary").alias("_text"))
         shared = docs.sparkSession.sparkContext.broadcast(shingle_counts(texts, self.width))
         width, percent = self.width, self.percent
 
-        @F.arrow_udf("struct<n: long, digest: binary, common: long, prefix: array<long>>")
+        @F.arrow_udf("struct<n: long, digest: binary, common: long, g: long, prefix: array<long>>")
         def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             prefixes = pa.list_(pa.int64())
-            kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("common", pa.int64()), ("prefix", prefixes)])
+            kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("common", pa.int64()), ("g", pa.int64()), ("prefix", prefixes)])
             for batch in batches:
                 out = []
                 for item in batch:
@@ -99,7 +100,9 @@ class ShingleJoin:
                     first = np.lexsort((found, counts))[: n - -(-percent * n // 100) + 1]
                     digest = xxhash.xxh3_128_digest(found.tobytes()) if n else None
                     common = int(counts[first].min()) if n else 0
-                    out.append({"n": n, "digest": digest, "common": common, "prefix": found[first].view(np.int64)})
+                    prefix = found[first].view(np.int64)
+                    group = int(np.uint64(xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=n)).view(np.int64))
+                    out.append({"n": n, "digest": digest, "common": common, "g": group, "prefix": prefix})
                 yield pa.array(out, kind)
 
         return docs.withColumn("_set", sign(F.col(text).cast("binary")))
@@ -119,66 +122,66 @@ class ShingleJoin:
 
         return full(text.cast("binary"))
 
-    def verified(self, pairs: DataFrame, bodies: DataFrame) -> DataFrame:
-        """Those of the candidate ``pairs`` (``a, b``) that link."""
-        left = bodies.select(F.col("digest").alias("a"), F.col("shingles").alias("_a"))
-        right = bodies.select(F.col("digest").alias("b"), F.col("shingles").alias("_b"))
-        both = F.size(F.array_intersect("_a", "_b"))
-        enough = both * (100 + self.percent) >= (F.size("_a") + F.size("_b")) * self.percent
-        return materialize(pairs.join(left, "a").join(right, "b").where(enough).select("a", "b"))
+    def verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """Those of the candidate ``pairs`` (``a, a_id, b, b_id``) that link.
+
+        Only the sets of candidates are made, and each pair moves one set to the other.
+        """
+        pairs = materialize(pairs)
+
+        def side(wanted: DataFrame, key: str) -> DataFrame:
+            if fits(wanted):
+                wanted = F.broadcast(wanted)
+            found = texts.join(wanted, F.col("_own").eqNullSafe(F.col(f"{key}_id"))).withColumn("_s", self.sets(F.col("_text")))
+            return found.where(F.col("_s.digest") == F.col(key)).withColumn(f"_{key}", F.col("_s.shingles"))
+
+        both = side(pairs, "a").select("a", "b", "_a").join(side(pairs.select("b", "b_id").distinct(), "b").select("b", "_b"), "b")
+        shared = F.size(F.array_intersect("_a", "_b"))
+        enough = shared * (100 + self.percent) >= (F.size("_a") + F.size("_b")) * self.percent
+        return materialize(both.where(enough).select("a", "b"))
 
     def links(self, docs: DataFrame, signed: DataFrame, id_col: str, text: str) -> DataFrame:
         """Links (``a, b``) between classes that connect all classes that any links connect."""
-        classes = (
-            signed.where("n > 0").groupBy("digest")
-            .agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("common").alias("common"), F.min(id_col).alias("_id"))
-        )
-        groups = classes.groupBy("n", "prefix").agg(F.min("digest").alias("g"), F.count(F.lit(1)).alias("size"))
-        busy = self._with_partners(groups.select("g", "n", "size", F.posexplode("prefix").alias("pos", "token")))
-        members = classes.join(groups.select("n", "prefix", "g"), ["n", "prefix"]).select("digest", "common", "g", "_id")
-        held = materialize(busy.join(members, "g").select("token", "pos", "n", "digest", "common", "_id"))
-
-        wanted = held.select("_id", F.col("digest").alias("_digest")).distinct()
-        if fits(wanted):
-            wanted = F.broadcast(wanted)
-        texts = docs.select(F.col(id_col).alias("_own"), F.col(text).alias("_text"))
-        found = texts.join(wanted, F.col("_own").eqNullSafe(F.col("_id"))).select("_digest", self.sets(F.col("_text")).alias("_s"))
-        found = found.where("_s.digest = _digest").select("_s.*")
-        repeated = signed.groupBy(id_col).count().where("count > 1").limit(1).count()
-        bodies = materialize(found.dropDuplicates(["digest"]) if repeated else found)
+        first = [F.first(c).alias(c) for c in ("n", "common", "g")]
+        classes = signed.where("n > 0").groupBy("digest").agg(F.min(id_col).alias("_id"), *first)
+        groups = classes.groupBy("g").agg(F.min(F.struct("digest", "_id")).alias("r"), F.count(F.lit(1)).alias("size"))
+        one = groups.select("size", F.col("r.digest").alias("_digest"), F.col("r._id").alias("_id"))
+        prefixes = signed.join(one, (F.col("digest") == F.col("_digest")) & F.col(id_col).eqNullSafe(F.col("_id")))
+        busy = self._with_partners(prefixes.select("g", F.col("n").cast("int").alias("n"), "size", F.posexplode("prefix").alias("pos", "token")))
+        held = materialize(busy.join(classes.select("digest", "_id", "common", "g"), "g").drop("g"))
 
+        texts = docs.select(F.col(id_col).alias("_own"), F.col(text).alias("_text"))
         total = classes.count()
-        held = held.select("token", "pos", "n", "digest", "common", F.col("digest").alias("root"))
+        held = held.withColumn("root", F.col("digest"))
         links, left = None, None
         for attempt in range(64):
             # edited copies have rare shingles of their own, their original has not: it links to most of them
             rank = F.xxhash64("digest", F.lit(attempt)) if attempt else F.col("common")
-            pivots = held.groupBy("token").agg(F.max(F.struct(rank.alias("rank"), "digest", "n", "root")).alias("p"))
+            pivots = held.groupBy("token").agg(F.max(F.struct(rank.alias("rank"), "digest", "_id", "n", "root")).alias("p"))
             stars = held.join(pivots, "token").where((F.col("root") != F.col("p.root")) & self.similar_size(F.col("n"), F.col("p.n")))
-            new = self.verified(stars.select(F.col("digest").alias("a"), F.col("p.digest").alias("b")).distinct(), bodies)
+            ends = [F.col(c).alias(n) for c, n in (("digest", "a"), ("_id", "a_id"), ("p.digest", "b"), ("p._id", "b_id"))]
+            new = self.verified(stars.select(*ends).distinct(), texts)
             links = new if links is None else links.unionByName(new)
             held = self._apart(held.drop("root"), links)
             before, left = left, self._pairs(held)
             if left <= PAIRS_PER_CLASS * total or before is not None and left > 0.8 * before:
                 break
-        return links.unionByName(self.verified(self._expanded(held), bodies))
+        return links.unionByName(self.verified(self._expanded(held), texts))
 
     def _with_partners(self, tokens: DataFrame) -> DataFrame:
         """Prefix shingles of groups that share them with a class of similar size.
 
         Sizes fall into bands so wide that similar sizes lie in the same or in neighbouring
-        bands.  For each shingle, two bit masks say which bands it occurs in once and twice.
+        bands.  A bit mask says in which bands a shingle occurs; if it has more holders than bands,
+        some band may have two.
         """
         band = F.floor(F.log(F.col("n")) / math.log(100 / self.percent + 1e-9)).cast("int")
         bit = lambda b: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(b, F.lit(64)).cast("int"))
-        banded = tokens.withColumn("band", band)
-        counts = banded.groupBy("token", "band").agg(F.sum("size").alias("k"))
-        masks = counts.groupBy("token").agg(
-            F.bit_or(bit(F.col("band"))).alias("once"), F.bit_or(F.when(F.col("k") > 1, bit(F.col("band"))).otherwise(0)).alias("twice")
-        )
-        beside = bit(F.col("band") - 1).bitwiseOR(bit(F.col("band") + 1))
-        partner = F.col("twice").bitwiseAND(bit(F.col("band"))).bitwiseOR(F.col("once").bitwiseAND(beside)) != 0
-        return banded.join(masks, "token").where(partner).select("g", "n", "pos", "token")
+        found = tokens.groupBy("token").agg(F.bit_or(bit(band)).alias("bands"), F.sum("size").alias("holders"))
+        several = found.where("holders > 1")
+        beside = F.col("bands").bitwiseAND(bit(band - 1).bitwiseOR(bit(band + 1))) != 0
+        partner = (F.col("holders") > F.bit_count("bands")) | beside
+        return tokens.join(several, "token").where(partner).select("g", "n", "pos", "token")
 
     def _apart(self, held: DataFrame, links: DataFrame) -> DataFrame:
         """Holders of the shingles that still occur in more than one component, with their ``root``."""
@@ -201,14 +204,15 @@ class ShingleJoin:
         near = (100 * F.col("high_a") >= self.percent * F.col("low_b")) & (100 * F.col("high_b") >= self.percent * F.col("low_a"))
         pairs = a.join(b, "token").where((F.col("root_a") < F.col("root_b")) & near).select("token", "root_a", "root_b")
         one, two = (
-            held.select("token", F.col("root").alias(f"root_{s}"), *(F.col(c).alias(f"{c}_{s}") for c in ("digest", "n", "pos")))
+            held.select("token", F.col("root").alias(f"root_{s}"), *(F.col(c).alias(f"{c}_{s}") for c in ("digest", "_id", "n", "pos")))
             for s in "ab"
         )
         both = pairs.join(one, ["token", "root_a"]).join(two, ["token", "root_b"])
         # words that both can share, if this is the first shingle that they share
         most = F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
         possible = most * (100 + self.percent) >= (F.col("n_a") + F.col("n_b")) * self.percent
-        return both.where(possible).select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct()
+        ends = [F.col(c).alias(n) for c, n in (("digest_a", "a"), ("_id_a", "a_id"), ("digest_b", "b"), ("_id_b", "b_id"))]
+        return both.where(possible).select(*ends).distinct()
 
     def components(self, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
         """``id, n_shingles, component_id`` of every row: the smallest id that links lead to.
