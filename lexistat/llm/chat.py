@@ -16,6 +16,7 @@ Everything is a built-in Spark expression.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,13 +71,17 @@ def _fingerprints() -> dict[str, str]:
     return found
 
 
+def _after(prefix: Column) -> Callable[[Column], Column]:
+    return lambda name: F.concat(prefix, name)
+
+
 def fingerprint(record: Column) -> Column:
     """Hash of the known nested field names of a JSON record, whatever their order."""
     known = sorted({field for fields, _, _ in LAYOUTS.values() for field in fields})
     names = [F.json_object_keys(record)]
     for group in sorted({field.split("[]")[0] for field in known if "[]" in field}):
-        inner = F.json_object_keys(F.get_json_object(record, f"$.{group}[0]"))
-        names.append(F.transform(inner, lambda key, group=group: F.concat(F.lit(f"{group}[]."), key)))
+        inner, prefix = F.json_object_keys(F.get_json_object(record, f"$.{group}[0]")), F.lit(f"{group}[].")
+        names.append(F.transform(inner, _after(prefix)))
     none = F.array().cast("array<string>")
     present = F.array_intersect(F.flatten(F.array(*(F.coalesce(n, none) for n in names))), F.array(*map(F.lit, known)))
     return F.sha2(F.concat_ws(",", F.sort_array(present)), 256)

@@ -77,16 +77,24 @@ def count_grams(texts: DataFrame, text: str = "text") -> DataFrame:
     return read.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
 
 
-def model(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Logarithms of the smoothed counts of n-grams and of contexts; their difference is a log-probability.
+def matched_models(*counts: DataFrame) -> list[np.ndarray]:
+    """For each table of counts, logarithms of the smoothed counts of n-grams and of contexts.
 
-    The tables have a fixed size, so they fit the calling machine and every task.
+    The difference of the two is a log-probability.  Larger counts are scaled down to the total of the
+    smallest table, so that smoothing weighs the same in each model.  The tables have a fixed
+    size, so they fit the calling machine and every task.
     """
-    found = counts.toArrow()
-    both = np.zeros((1 << GRAM_BITS) + (1 << CONTEXT_BITS))
-    both[found["slot"].to_numpy()] = found["n"].to_numpy()
-    grams, contexts = both[: 1 << GRAM_BITS], both[1 << GRAM_BITS :]
-    return np.log2(grams + SMOOTHING / 256).astype(np.float32), np.log2(contexts + SMOOTHING).astype(np.float32)
+    tables = []
+    for found in (c.toArrow() for c in counts):
+        both = np.zeros((1 << GRAM_BITS) + (1 << CONTEXT_BITS))
+        both[found["slot"].to_numpy()] = found["n"].to_numpy()
+        tables.append((both[: 1 << GRAM_BITS], both[1 << GRAM_BITS :]))
+    totals = [max(grams.sum(), 1.0) for grams, _ in tables]
+    models = []
+    for (grams, contexts), total in zip(tables, totals, strict=True):
+        scale = min(totals) / total
+        models += [np.log2(grams * scale + SMOOTHING / 256), np.log2(contexts * scale + SMOOTHING)]
+    return [m.astype(np.float32) for m in models]
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, text: str = "text") -> DataFrame:
@@ -95,7 +103,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, text: str = "te
     The target model is fitted to the texts of ``target``, the background model to those of ``docs``.
     Empty and null texts have no loss and the score null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((*model(count_grams(target, text)), *model(count_grams(docs, text))))
+    shared = docs.sparkSession.sparkContext.broadcast(matched_models(count_grams(target, text), count_grams(docs, text)))
 
     @F.arrow_udf("struct<target: double, background: double>")
     def losses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

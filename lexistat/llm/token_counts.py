@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 CACHE = "model STRING, digest BINARY, n_tokens BIGINT"
 # Distinct words whose counts a task remembers between batches.
 WORDS = 500_000
+# The character that stands for a blank inside a model; in a text, it counts as one.
 BLANK = "▁"
 
 
@@ -43,7 +44,7 @@ class PieceCounter:
     def count_words(self, words: list[str]) -> list[int]:
         """Tokens of words that each begin with a blank, the one that the model adds by itself."""
         if not self.words or len(self.words) + len(words) > WORDS:
-            self.words = {" ": self.last_blank}
+            self.words = {" ": self.last_blank, BLANK: self.last_blank}
         table = self.words
         new = [w for w in words if w not in table]
         table.update(zip(new, self.count([w[1:] for w in new]), strict=True))
@@ -88,7 +89,7 @@ def count_tokens(text: Column, spark: SparkSession, model: bytes) -> Column:
             yield pa.array(np.diff(sums[batch.offsets.to_numpy() - batch.offsets[0].as_py()]))
 
     # every word with the blanks before it; the model itself puts one blank before a text
-    words = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(" +[^ ]*"), F.lit(0))
+    words = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f"[ {BLANK}]+[^ {BLANK}]*"), F.lit(0))
     return F.when(text == "", F.lit(0).cast("long")).otherwise(by_word(words))
 
 
