@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Distinct words that a task remembers between batches; it starts afresh beyond that, which bounds its memory.
-WORDS = 500_000
+WORDS = 250_000
 # How byte-level tokenizers split a text into words, as a Java pattern.
 SPACE = r"\t-\r \x{85}\p{Z}"
 SPLIT = (
