@@ -2,9 +2,7 @@
 
 Training files are those whose reviewers agree on one language code; the
 held-out files (``file_id mod 5 = 0``) never enter training.  Each language's
-profile keeps its ``PROFILE_WORDS`` most frequent training words, so the
-model has at most ``PROFILE_WORDS`` rows per language and is broadcast when
-that bound times the number of languages is small.  A
+profile keeps all of its training words.  A
 file's score for language ``l`` is
 
     log P(l) + n * log(alpha / (T_l + alpha V)) + sum_w c_w * log((count_lw + alpha) / alpha)
@@ -12,9 +10,8 @@ file's score for language ``l`` is
 where ``n`` is the file's word occurrences, ``c_w`` its count of profile word
 ``w``, ``T_l`` the language's training occurrences and ``V`` the training
 vocabulary size: the standard add-alpha estimate, split into a base term
-for all words and a gain for profile words.  Only the gains need a join (on
-``word``, with the broadcast profile); the base term comes from a per-language
-parameter table of at most one row per language code.
+for all words and a gain for profile words.  The gains are joined by ``word``; the base
+terms of all languages are one row that every file is joined with.
 """
 
 from __future__ import annotations
@@ -22,17 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexistat.operators.joins import fits
-from lexistat.operators.ranking import top_words
-
 ALPHA = 0.5
-PROFILE_WORDS = 20_000
 MIN_WORDS = 20
 HOLDOUT_MOD = 5
-# Bound on the number of language codes, checked before the parameters become literals.
-MAX_LANGUAGES = 1_000
-# Profiles up to this many rows (languages x PROFILE_WORDS) are broadcast.
-BROADCAST_PROFILE_ROWS = 2_000_000
 
 
 def label_sets(labels: DataFrame) -> DataFrame:
@@ -65,8 +54,7 @@ def train(file_counts: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFra
         F.log(F.col("docs") / F.lit(float(training_files))).alias("log_prior"),
         F.log(F.lit(ALPHA) / (F.col("T") + F.lit(ALPHA * vocabulary))).alias("log_unseen"),
     )
-    kept = top_words(per_word, PROFILE_WORDS, ["lang_code"], value="cnt")
-    profile = kept.select("lang_code", "word", F.log((F.col("cnt") + F.lit(ALPHA)) / F.lit(ALPHA)).alias("gain"))
+    profile = per_word.select("lang_code", "word", F.log((F.col("cnt") + F.lit(ALPHA)) / F.lit(ALPHA)).alias("gain"))
     return profile, params
 
 
@@ -74,19 +62,9 @@ def predict(file_counts: DataFrame, profile: DataFrame, params: DataFrame, min_w
     """``file_id, lang_code, margin`` for files with at least ``min_words`` occurrences.
 
     ``margin`` is the best score minus the second best, per word occurrence.
-    The per-language parameters (at most ``MAX_LANGUAGES`` rows, checked)
-    become a literal array, so every file is scored against every language
-    without a join.
     """
-    if not fits(params, MAX_LANGUAGES):
-        raise ValueError(f"more than {MAX_LANGUAGES} language codes")
-    rows = params.orderBy("lang_code").collect()
-    langs = F.array(*[
-        F.struct(F.lit(r["lang_code"]).alias("code"), F.lit(r["log_prior"]).alias("prior"), F.lit(r["log_unseen"]).alias("unseen"))
-        for r in rows
-    ])
-    small_profile = len(rows) * PROFILE_WORDS <= BROADCAST_PROFILE_ROWS
-    profile = F.broadcast(profile) if small_profile else profile
+    langs = params.select(F.struct(F.col("lang_code").alias("code"), F.col("log_prior").alias("prior"), F.col("log_unseen").alias("unseen")).alias("l"))
+    every = langs.agg(F.collect_list("l").alias("_langs")).withColumn("_all", F.lit(True))
     sizes = file_counts.groupBy("file_id").agg(F.sum("n").alias("_n")).where(F.col("_n") >= min_words)
     gains = (
         file_counts.join(sizes.select("file_id"), "file_id", "left_semi")
@@ -94,7 +72,7 @@ def predict(file_counts: DataFrame, profile: DataFrame, params: DataFrame, min_w
         .groupBy("file_id", "lang_code")
         .agg(F.sum(F.col("n") * F.col("gain")).alias("_gain"))
     )
-    base = sizes.select("file_id", "_n", F.explode(langs).alias("_l")).select(
+    base = sizes.withColumn("_all", F.lit(True)).join(every, "_all").select("file_id", "_n", F.explode("_langs").alias("_l")).select(
         "file_id",
         "_n",
         F.col("_l.code").alias("lang_code"),

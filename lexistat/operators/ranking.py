@@ -5,14 +5,12 @@ Ties are always broken by the word (code point order), never by chance.
 * ``top_words`` keeps the first ``k`` rows of each group.  The filter is on the
   bare ``row_number()``, which lets Spark insert a partial ``WindowGroupLimit``
   before the shuffle, so a group never sends more than ``k`` rows per task.
-* ``rank_words`` numbers every row of each group exactly, without putting a
-  large group into one task.  Groups up to a bounded size use one window
-  task each.  Rows of larger groups are numbered inside buckets of
-  ``(group, value, word prefix)``; each bucket's offset is a running sum over
-  the small table of bucket sizes.  Ordering by prefix is consistent with
-  ordering by word, so offset plus position inside the bucket is the rank.
-  The rows are read more than once (group sizes, numbering), so they are
-  checkpointed first and the upstream work runs once.
+* ``rank_words`` numbers every row of groups that may be very large, such as a
+  language or the whole corpus.  Rows are split into ranges by group, value and
+  word, numbered inside each range, and shifted by the sizes of the ranges before it.
+  No task holds more than a range, however many words share a value.
+* ``rank_documents`` numbers groups that are as small as one document, each in one
+  window task.
 """
 
 from __future__ import annotations
@@ -23,16 +21,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexistat.operators.joins import fits
 from lexistat.session import materialize
 
-# Code points of the word prefix that split a large group into buckets.
-PREFIX_LEN = 2
-# Groups up to this many rows are numbered by a single window task.
-GROUP_ROWS = 1_000_000
-# Bound on the broadcast list of large groups.
-LARGE_GROUPS = 100_000
-
 
 def top_words(
     counts: DataFrame, k: int = 10, by: Sequence[str] = (), value: str = "n", order_by: str | None = None
@@ -52,67 +42,29 @@ def top_words(
     return numbered.select(*by, (F.col("_rn") - 1).cast("long").alias("rank"), "word", value)
 
 
-def _plain_rank(rows: DataFrame, by: list[str], value: str) -> DataFrame:
+def rank_documents(counts: DataFrame, by: Sequence[str], value: str = "n") -> DataFrame:
+    """Every row with its rank in its group, for groups of the size of a document: ``by, rank, word, value``."""
     order = Window.partitionBy(*by).orderBy(F.desc(value), F.asc("word"))
-    return rows.select(*by, (F.row_number().over(order) - 1).cast("long").alias("rank"), "word", value)
-
-
-def _bucketed_rank(rows: DataFrame, by: list[str], value: str, prefix_len: int) -> DataFrame:
-    keys: list[str] = []
-    for i, c in enumerate(by):
-        rows = rows.withColumn(f"_k{i}", F.coalesce(F.col(c).cast("string"), F.lit(""))).withColumn(
-            f"_z{i}", F.col(c).isNull()
-        )
-        keys += [f"_k{i}", f"_z{i}"]
-    rows = rows.withColumn("_prefix", F.substring("word", 1, prefix_len))
-    bucket = [*keys, value, "_prefix"]
-    numbered = (
-        rows
-        .withColumn("_in", F.row_number().over(Window.partitionBy(*bucket).orderBy("word")))
-        .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*bucket)))
-    )
-    sizes = numbered.where(F.col("_in") == 1).select(*bucket, "_size")
-    before = Window.partitionBy(*keys).orderBy(F.desc(value), F.asc("_prefix")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.select(*bucket, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    joined = numbered.join(offsets, bucket)
-    return joined.select(*by, (F.col("_offset") + F.col("_in") - 1).cast("long").alias("rank"), "word", value)
+    return counts.select(*by, (F.row_number().over(order) - 1).cast("long").alias("rank"), "word", value)
 
 
-def rank_words(
-    counts: DataFrame,
-    by: Sequence[str] = (),
-    value: str = "n",
-    prefix_len: int = PREFIX_LEN,
-    max_group_rows: int = GROUP_ROWS,
-) -> DataFrame:
+def rank_words(counts: DataFrame, by: Sequence[str] = (), value: str = "n") -> DataFrame:
     """Every row of ``counts`` with its exact rank in its group: ``by, rank, word, value``.
 
-    A group of at most ``max_group_rows`` rows is numbered by one window
-    task.  Larger groups (a whole language, or the whole corpus when ``by`` is
-    empty) are numbered in buckets of ``(group, value, word prefix)`` plus
-    each bucket's offset, so no task holds more than one bucket.  There are
-    at most ``rows / max_group_rows`` large groups, so their list is small.
+    The ranges are stored once, because their sizes and their rows are both needed.
     Null group keys form their own group.
     """
     by = list(by)
-    rows = materialize(counts.select(*by, "word", value))
-    if not by:
-        if fits(rows, max_group_rows):
-            return _plain_rank(rows, by, value)
-        return _bucketed_rank(rows, by, value, prefix_len)
-    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
-    large = sizes.where(F.col("_rows") > max_group_rows).select(*by)
-    n_large = large.limit(LARGE_GROUPS + 1).count()
-    if n_large == 0:
-        return _plain_rank(rows, by, value)
-    if n_large <= LARGE_GROUPS:
-        large = F.broadcast(large)
-    cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(large[c]) for c in by])
-    small_rows = rows.join(large, cond, "left_anti")
-    large_rows = rows.join(large, cond, "left_semi")
-    return _plain_rank(small_rows, by, value).unionByName(_bucketed_rank(large_rows, by, value, prefix_len))
+    ranges = counts.select(*by, "word", value).repartitionByRange(*by, F.desc(value), F.asc("word"))
+    rows = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    sizes = rows.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [F.col(c).alias(f"_k{i}") for i, c in enumerate(by)]
+    offsets = sizes.select(*keys, F.col("_range").alias("_r"), F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    inside = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(F.desc(value), F.asc("word")))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(by)], F.col("_range") == F.col("_r"))
+    joined = rows.withColumn("_in", inside).join(offsets, same)
+    return joined.select(*by, (F.col("_offset") + F.col("_in") - 1).cast("long").alias("rank"), "word", value)
 
 
 def rare_words(counts: DataFrame, below: int = 10, by: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lexistat.functions.text import significant
 from lexistat.operators import clusters, documents, langid, profiles, similarity, sketches
 from lexistat.operators.counts import remove_stopwords
-from lexistat.operators.ranking import rank_words, rare_words, top_words
+from lexistat.operators.ranking import rank_documents, rank_words, rare_words, top_words
 from lexistat.operators.stopwords import (
     stopword_lists,
     stopword_table,
@@ -129,7 +129,7 @@ def top_words_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def ranked_words_by_document(spark: SparkSession, root: str) -> DataFrame:
     """Every word of each document ranked by its frequency there."""
-    return rank_words(Corpus.open(spark, root).doc_counts(), ["lang", "doc_id"])
+    return rank_documents(Corpus.open(spark, root).doc_counts(), ["lang", "doc_id"])
 
 
 def top_words_by_document(spark: SparkSession, root: str) -> DataFrame:

@@ -1,16 +1,8 @@
 """The corpus as the jobs see it: selected files, their distinct lines, words and counts.
 
-Whether the list of selected files can be broadcast is decided once per
-corpus by counting, with a limit, the rows of the file listing (an upper
-bound of any selection from it):
-
-* small listing: lines of unselected files are dropped in the scan tasks,
-  file columns such as ``lang`` are attached to each line by a broadcast
-  join, and each aggregate shuffles only its partial results;
-* large listing: lines are de-duplicated first and counted per
-  ``(file_id, word)``; the file list is then joined to those counts with a
-  shuffle (adaptive execution splits a very large file's partition), and
-  per-language totals are aggregated from there.
+Lines are joined to the selected files before anything else is done with them, so the
+text of other files is dropped at once.  Spark chooses the join from the size of
+the file list, and adaptive execution splits the partition of a very large file.
 
 Per-document aggregates are keyed by ``file_id`` (eight bytes) and get their
 ``lang`` and ``doc_id`` afterwards.
@@ -19,25 +11,19 @@ Per-document aggregates are keyed by ``file_id`` (eight bytes) and get their
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexistat.operators.counts import word_counts
-from lexistat.operators.joins import fits
 from lexistat.operators.stopwords import stopwords_by_language, stopwords_pooled
 from lexistat.operators.tokens import tokenize, words
-from lexistat.sources.lines import distinct_lines, filtered_lines
+from lexistat.sources.lines import distinct_lines
 from lexistat.sources.selection import corpus_files, pooled_files
 from lexistat.sources.shelf import Shelf, open_shelf
 
-# File listings up to this many rows are broadcast to the tasks that scan lines.
-FILE_ROWS = 500_000
-# Session setting that overrides FILE_ROWS.
-FILE_ROWS_CONF = "spark.lexistat.broadcastFileRows"
-
 
 @dataclass
 class Corpus:
@@ -45,19 +31,12 @@ class Corpus:
 
     shelf: Shelf
     languages: Sequence[str] | None = None
-    max_broadcast_files: int = field(default=FILE_ROWS)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, languages: Sequence[str] | None = None) -> "Corpus":
-        bound = int(spark.conf.get(FILE_ROWS_CONF, str(FILE_ROWS)))
-        return cls(open_shelf(spark, root), languages, bound)
+        return cls(open_shelf(spark, root), languages)
 
     # -- files ---------------------------------------------------------------
-    @cached_property
-    def small_listing(self) -> bool:
-        """True when the file listing is small enough to broadcast (checked once)."""
-        return fits(self.shelf.files.select("file_id"), self.max_broadcast_files)
-
     @cached_property
     def files(self) -> DataFrame:
         """Corpus files: ``file_id, lang, doc_id, path, modified_at``."""
@@ -77,18 +56,12 @@ class Corpus:
 
     def _meta(self, files: DataFrame | None, columns: Sequence[str]) -> DataFrame:
         files = self.files if files is None else files
-        meta = files.select("file_id", *columns)
-        return F.broadcast(meta) if self.small_listing else meta
+        return files.select("file_id", *columns)
 
     # -- lines and words -----------------------------------------------------
     def lines(self, columns: Sequence[str] = (), files: DataFrame | None = None) -> DataFrame:
         """Distinct lines ``file_id, line_no, line`` of the selected files, plus file ``columns``."""
-        meta = self._meta(files, columns)
-        if self.small_listing:
-            kept = filtered_lines(self.shelf.lines, meta)
-            return kept.join(meta, "file_id") if columns else kept
-        kept = distinct_lines(self.shelf.lines)
-        return kept.join(meta, "file_id") if columns else kept.join(meta, "file_id", "left_semi")
+        return distinct_lines(self.shelf.lines.join(self._meta(files, columns), "file_id"), columns)
 
     def tokens(self) -> DataFrame:
         """``file_id, line_no, pos, word``: one row per word occurrence."""
@@ -101,10 +74,7 @@ class Corpus:
     # -- counts --------------------------------------------------------------
     def file_counts(self, files: DataFrame | None = None) -> DataFrame:
         """``file_id, word, n``: occurrences of each word in each selected file."""
-        if self.small_listing:
-            return word_counts(words(self.lines(files=files), keep=["file_id"]), ["file_id"])
-        every = word_counts(words(distinct_lines(self.shelf.lines), keep=["file_id"]), ["file_id"])
-        return every.join(self._meta(files, ()), "file_id", "left_semi")
+        return word_counts(words(self.lines(files=files), keep=["file_id"]), ["file_id"])
 
     def doc_counts(self) -> DataFrame:
         """``lang, doc_id, word, n``: occurrences of each word in each corpus document."""
@@ -113,11 +83,7 @@ class Corpus:
     def grouped_counts(self, columns: Sequence[str], files: DataFrame | None = None) -> DataFrame:
         """Occurrences of each word per value of the file ``columns`` (such as ``lang``)."""
         columns = list(columns)
-        if self.small_listing:
-            lines = self.lines(columns, files=files)
-            return word_counts(words(lines, keep=columns), columns)
-        per_file = self.attach(self.file_counts(files), columns, files=files)
-        return per_file.groupBy(*columns, "word").agg(F.sum("n").cast("long").alias("n"))
+        return word_counts(words(self.lines(columns, files=files), keep=columns), columns)
 
     def lang_counts(self) -> DataFrame:
         """``lang, word, n``: occurrences of each word in each language."""
@@ -125,10 +91,7 @@ class Corpus:
 
     def corpus_counts(self, files: DataFrame | None = None) -> DataFrame:
         """``word, n``: occurrences of each word over all selected files."""
-        if self.small_listing:
-            return word_counts(words(self.lines(files=files)), [])
-        per_file = self.file_counts(files)
-        return per_file.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
+        return word_counts(words(self.lines(files=files)), [])
 
     # -- stopwords -----------------------------------------------------------
     @cached_property

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexistat.operators.counts import remove_stopwords
-from lexistat.operators.ranking import rank_words, rare_words, top_words
+from lexistat.operators.ranking import rank_documents, rank_words, rare_words, top_words
 from lexistat.operators.reports import (
     frequency_lines,
     ranking_lines,
@@ -46,7 +46,7 @@ def document_reports(corpus: Corpus, out: str) -> DataFrame:
 
 def document_reports_from_counts(doc_counts: DataFrame, out: str) -> DataFrame:
     """:func:`document_reports` for any ``lang, doc_id, word, n`` table."""
-    ranked = rank_words(doc_counts, ["lang", "doc_id"]).withColumnRenamed("rank", "pos")
+    ranked = rank_documents(doc_counts, ["lang", "doc_id"]).withColumnRenamed("rank", "pos")
     rows = frequency_lines(ranked).select("lang", "doc_id", "word", "n", "pos", "value")
     rows.write.mode("overwrite").partitionBy("lang").parquet(f"{out}/rows")
     table = _spark(rows).read.parquet(f"{out}/rows").select("lang", "doc_id", "word", "n", "pos", "value")

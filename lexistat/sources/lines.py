@@ -1,32 +1,17 @@
-"""Corpus lines: line rows of selected files, each ``(file_id, line_no)`` once.
+"""Corpus lines: each ``(file_id, line_no)`` once.
 
 The reader delivers about one row in a hundred twice; copies are exact, so a
-hash aggregate on ``(file_id, line_no, line)`` keeps one of each, with a
-partial step in the scan tasks that already drops copies delivered close
-together.
-
-Two plan shapes, chosen by the caller from the size of the file list:
-
-* ``filtered_lines``: the file list is broadcast, lines of other files are
-  dropped in the scan tasks, then copies are removed with one shuffle.
-* ``distinct_lines``: for a file list too large to broadcast, copies are
-  removed first; callers then aggregate before joining the file list, so
-  the join moves counts rather than text and adaptive execution can split
-  the partition of a very large file.
+hash aggregate on all columns keeps one of each, with a partial step in the scan
+tasks that already drops copies delivered close together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_id, line_no)``: ``file_id, line_no, line``."""
-    return lines.select("file_id", "line_no", "line").distinct()
+from pyspark.sql import DataFrame
 
 
-def filtered_lines(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
-    """Distinct lines of the files in ``file_ids`` (a proven-small table, broadcast)."""
-    kept = lines.join(F.broadcast(file_ids.select("file_id")), "file_id", "left_semi")
-    return distinct_lines(kept)
+def distinct_lines(lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """One row per ``(file_id, line_no)``: ``file_id, line_no, line`` and the file's ``columns``."""
+    return lines.select("file_id", "line_no", "line", *columns).distinct()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexistat.operators.counts import remove_stopwords
-from lexistat.operators.ranking import rank_words, rare_words, top_words
+from lexistat.operators.ranking import rank_documents, rare_words, top_words
 from lexistat.operators.reports import frequency_lines
 from lexistat.operators.stopwords import stopwords_by_language
 from lexistat.sources.shelf import SHELF_LINES
@@ -141,7 +141,7 @@ def report_documents(lines: DataFrame, state: CorpusState, out: str, checkpoint:
         delta = spark.read.parquet(f"{state.path}/deltas/{DOC_COUNTS}").where(F.col("batch") == batch_id)
         touched = delta.select("lang", "doc_id").distinct()
         counts = document_counts(state).join(touched, ["lang", "doc_id"], "left_semi")
-        ranked = rank_words(counts, ["lang", "doc_id"]).withColumnRenamed("rank", "pos")
+        ranked = rank_documents(counts, ["lang", "doc_id"]).withColumnRenamed("rank", "pos")
         rows = frequency_lines(ranked).select("lang", "doc_id", "word", "n", "pos", "value")
         writer = {"partitionOverwriteMode": "dynamic"}
         rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").options(**writer).partitionBy(

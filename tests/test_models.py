@@ -6,6 +6,7 @@ import itertools
 
 import pytest
 
+from lexistat.operators import clusters, langid
 from lexistat.operators.similarity import near_duplicates
 from lexistat.plans import catalog
 from lexistat.plans.corpus import Corpus
@@ -112,3 +113,24 @@ def test_document_clusters_cover_every_document(spark):
     files = catalog.corpus_files(spark, path).collect()
     assert sorted(r.file_id for r in got) == sorted(r.file_id for r in files)
     assert all(-1 <= r.cluster < 8 for r in got)
+
+
+def test_planted_vocabularies_form_clusters(spark):
+    rows = [(d, f"{'xyz'[d % 3]}{(d * 7 + k) % 40}", 1 + k % 3) for d in range(60) for k in range(25)]
+    vectors = clusters.document_vectors(spark.createDataFrame(rows, "file_id long, word string, n long"))
+    found = {r.file_id: r.cluster for r in clusters.kmeans(vectors).collect()}
+    assert len(found) == 60
+    kinds = {}
+    for file_id, cluster in found.items():
+        kinds.setdefault(cluster, set()).add(file_id % 3)
+    assert all(len(k) == 1 for k in kinds.values())
+
+
+def test_rare_training_words_decide_a_language(spark):
+    # made-up languages that share their 30,000 frequent words and differ in one rare word
+    common = [(f, f"common{k}", 5) for f in (1, 2) for k in range(30_000)]
+    texts = [(6, "onlyaa", 20), (7, "onlybb", 20)]
+    counts = spark.createDataFrame([*common, (1, "onlyaa", 1), (2, "onlybb", 1), *texts], "file_id long, word string, n long")
+    labels = spark.createDataFrame([(1, "aa"), (2, "bb")], "file_id long, lang_code string")
+    found = {r.file_id: r.lang_code for r in langid.predict(counts, *langid.train(counts, labels)).collect()}
+    assert (found[6], found[7]) == ("aa", "bb")

@@ -7,7 +7,7 @@ from pyspark.sql import Row
 
 from lexistat.functions.text import is_one_word
 from lexistat.operators.documents import document_names, mixed_script_words
-from lexistat.operators.ranking import rank_words, rare_words, top_words
+from lexistat.operators.ranking import rank_documents, rank_words, rare_words, top_words
 from lexistat.operators.reports import ranking_lines
 from lexistat.operators.tokens import tokenize
 
@@ -76,20 +76,25 @@ def expected_ranks(rows):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("max_group_rows", [0, 3, 1_000_000])
-def test_rank_words_exact_for_every_path(spark, max_group_rows):
-    df = counts_frame(spark, ROWS)
-    got = rank_words(df, ["lang"], max_group_rows=max_group_rows, prefix_len=1).collect()
+def test_rank_words_exact(spark):
+    got = rank_words(counts_frame(spark, ROWS), ["lang"]).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == expected_ranks(ROWS)
+    got = rank_documents(counts_frame(spark, ROWS), ["lang"]).collect()
     assert sorted((tuple(r) for r in got), key=repr) == expected_ranks(ROWS)
 
 
-@pytest.mark.parametrize("max_group_rows", [0, 1_000_000])
-def test_rank_words_without_groups(spark, max_group_rows):
+def test_rank_words_without_groups(spark):
     rows = [(None, w, n) for _, w, n in ROWS if _ == "en"]
-    df = counts_frame(spark, rows).drop("lang")
-    got = sorted(tuple(r) for r in rank_words(df, max_group_rows=max_group_rows).collect())
-    want = sorted((r[1], r[2], r[3]) for r in expected_ranks(rows))
-    assert got == want
+    got = sorted(tuple(r) for r in rank_words(counts_frame(spark, rows).drop("lang")).collect())
+    assert got == sorted((r[1], r[2], r[3]) for r in expected_ranks(rows))
+
+
+def test_rank_words_splits_words_of_equal_count(spark):
+    rows = [("en", f"prefix{i:05d}", 1) for i in range(4000)] + [("en", "often", 9), ("de", "prefix", 1)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ranked = rank_words(counts_frame(spark, rows), ["lang"])
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((tuple(r) for r in ranked.collect()), key=repr) == expected_ranks(rows)
 
 
 def test_top_words_cuts_ties_by_word(spark):

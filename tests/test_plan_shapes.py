@@ -1,10 +1,11 @@
-"""The shuffle plan for large file listings gives the same rows as the broadcast plan."""
+"""Without broadcasts, as with large file listings, the queries give the same rows."""
 
 from __future__ import annotations
 
 import pytest
 
-from lexistat.plans.corpus import FILE_ROWS_CONF
+from lexistat.plans import catalog
+from tests.conftest import data_dir
 from tests.test_queries import CASES, JOB_CASES, check, model
 
 SHAPE_CASES = [
@@ -27,9 +28,9 @@ SHAPE_CASES = [
 
 @pytest.fixture
 def large_listing(spark):
-    spark.conf.set(FILE_ROWS_CONF, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
-    spark.conf.unset(FILE_ROWS_CONF)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.mark.parametrize("name", SHAPE_CASES)
@@ -41,3 +42,8 @@ def test_shuffle_plan_matches_model(spark, large_listing, name):
 def test_shuffle_plan_pooled_report(spark, large_listing, out_dir):
     query, columns, expected = JOB_CASES["pooled_corpus_reports"]
     check(spark, "odd", query, columns, expected(model("odd")))
+
+
+def test_files_are_selected_before_lines_are_split(spark, large_listing):
+    plan = catalog.word_counts_selected_languages(spark, f"{data_dir()}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("regexp_extract_all") < plan.index("Join Inner")
