@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Distinct words that a task remembers between batches; it starts afresh beyond that, which bounds its memory.
 WORDS = 250_000
+# Texts that are encoded at a time.
+ROWS = 500
 # How byte-level tokenizers split a text into words, as a Java pattern.
 SPACE = r"\t-\r \x{85}\p{Z}"
 SPLIT = (
@@ -118,7 +120,8 @@ def encode_decode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> D
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = WordTable(shared.value)
         for batch in batches:
-            yield encode_batch(batch, table)
+            for at in range(0, len(batch), ROWS):
+                yield encode_batch(batch.slice(at, ROWS), table)
 
     added = [token["content"] for token in json.loads(content)["added_tokens"]]
     words = split_words(F.coalesce(F.col(text), F.lit("")), added)
