@@ -74,8 +74,10 @@ class ShingleJoin:
     width: int = 5
     percent: int = 80
 
-    def similar_size(self, a: Column, b: Column) -> Column:
-        return (100 * F.least(a, b)) >= (self.percent * F.greatest(a, b))
+    def possible(self, n_a: Column, pos_a: Column, n_b: Column, pos_b: Column) -> Column:
+        """Whether two sets can link if the first prefix shingle that they share is at these places."""
+        most = F.least(n_a - pos_a, n_b - pos_b)
+        return most * (100 + self.percent) >= (n_a + n_b) * self.percent
 
     def signed(self, docs: DataFrame, text: str) -> DataFrame:
         """``docs`` with ``_set``: size ``n``, ``digest`` and ``prefix`` of each text's shingle set.
@@ -157,8 +159,9 @@ class ShingleJoin:
         for attempt in range(64):
             # edited copies have rare shingles of their own, their original has not: it links to most of them
             rank = F.xxhash64("digest", F.lit(attempt)) if attempt else F.col("common")
-            pivots = held.groupBy("token").agg(F.max(F.struct(rank.alias("rank"), "digest", "_id", "n", "root")).alias("p"))
-            stars = held.join(pivots, "token").where((F.col("root") != F.col("p.root")) & self.similar_size(F.col("n"), F.col("p.n")))
+            pivots = held.groupBy("token").agg(F.max(F.struct(rank.alias("rank"), "digest", "_id", "n", "root", "pos")).alias("p"))
+            possible = self.possible(*map(F.col, ("n", "pos", "p.n", "p.pos")))
+            stars = held.join(pivots, "token").where((F.col("root") != F.col("p.root")) & possible)
             ends = [F.col(c).alias(n) for c, n in (("digest", "a"), ("_id", "a_id"), ("p.digest", "b"), ("p._id", "b_id"))]
             new = self.verified(stars.select(*ends).distinct(), texts)
             links = new if links is None else links.unionByName(new)
@@ -208,9 +211,7 @@ class ShingleJoin:
             for s in "ab"
         )
         both = pairs.join(one, ["token", "root_a"]).join(two, ["token", "root_b"])
-        # words that both can share, if this is the first shingle that they share
-        most = F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
-        possible = most * (100 + self.percent) >= (F.col("n_a") + F.col("n_b")) * self.percent
+        possible = self.possible(*map(F.col, ("n_a", "pos_a", "n_b", "pos_b")))
         ends = [F.col(c).alias(n) for c, n in (("digest_a", "a"), ("_id_a", "a_id"), ("digest_b", "b"), ("_id_b", "b_id"))]
         return both.where(possible).select(*ends).distinct()
 
