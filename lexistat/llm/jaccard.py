@@ -122,7 +122,8 @@ class ShingleJoin:
                 digests = pa.array([xxhash.xxh3_128_digest(f.tobytes()) for f in found], pa.binary())
                 yield pa.StructArray.from_arrays([digests, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["digest", "shingles"])
 
-        return full(text.cast("binary"))
+        # otherwise the planner makes the sets of all texts before it looks for the wanted ones
+        return full.asNondeterministic()(text.cast("binary"))
 
     def verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """Those of the candidate ``pairs`` (``a, a_id, b, b_id``) that link.
