@@ -35,6 +35,8 @@ from lexistat.session import materialize
 
 # Bits of the table of shingle counts.
 SLOT_BITS = 18
+# Bits of the marks that tell most unlike sets apart without their shingles.
+MARK_BITS = 1024
 # Pairs that share a shingle, per class, up to which the rest is expanded; above, further pivots are tried first.
 PAIRS_PER_CLASS = 100
 
@@ -67,6 +69,15 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
     return counts
 
 
+def marks(found: np.ndarray) -> np.ndarray:
+    """For each slot of hashes, whether the set has an odd number of them, as packed bits.
+
+    One shingle more or less flips one bit, so two sets differ in at least as many shingles as their marks in bits.
+    """
+    odd = np.bincount((found % np.uint64(MARK_BITS)).astype(np.int64), minlength=MARK_BITS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 @dataclass
 class ShingleJoin:
     """The join for one width and similarity, in percent."""
@@ -83,16 +94,17 @@ class ShingleJoin:
         """``docs`` with ``_set``: size ``n``, ``digest`` and ``prefix`` of each text's shingle set.
 
         ``common`` says how common even its rarest shingle is, ``g`` names the group of equal
-        prefix and size.
+        prefix and size, ``marks`` are those of the whole set.
         """
         texts = docs.select(F.col(text).cast("binary").alias("_text"))
         shared = docs.sparkSession.sparkContext.broadcast(shingle_counts(texts, self.width))
         width, percent = self.width, self.percent
 
-        @F.arrow_udf("struct<n: long, digest: binary, common: long, g: long, prefix: array<long>>")
+        @F.arrow_udf("struct<n: long, digest: binary, common: long, g: long, prefix: array<long>, marks: array<long>>")
         def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            prefixes = pa.list_(pa.int64())
-            kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("common", pa.int64()), ("g", pa.int64()), ("prefix", prefixes)])
+            longs = pa.list_(pa.int64())
+            numbers = [(name, pa.int64()) for name in ("common", "g")]
+            kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), *numbers, ("prefix", longs), ("marks", longs)])
             for batch in batches:
                 out = []
                 for item in batch:
@@ -104,7 +116,7 @@ class ShingleJoin:
                     common = int(counts[first].min()) if n else 0
                     prefix = found[first].view(np.int64)
                     group = int(np.uint64(xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=n)).view(np.int64))
-                    out.append({"n": n, "digest": digest, "common": common, "g": group, "prefix": prefix})
+                    out.append({"n": n, "digest": digest, "common": common, "g": group, "prefix": prefix, "marks": marks(found)})
                 yield pa.array(out, kind)
 
         return docs.withColumn("_set", sign(F.col(text).cast("binary")))
@@ -125,12 +137,25 @@ class ShingleJoin:
         # otherwise the planner makes the sets of all texts before it looks for the wanted ones
         return full.asNondeterministic()(text.cast("binary"))
 
-    def verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    def alike(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The ``pairs`` without those whose marks differ in more bits than linked sets in shingles."""
+        wanted = F.broadcast(pairs) if fits(pairs) else pairs
+
+        def side(key: str) -> DataFrame:
+            found = sets.join(wanted, F.col("digest") == F.col(key))
+            return found.select(*pairs.columns, F.col("n").alias(f"n_{key}"), F.col("marks").alias(f"marks_{key}")).dropDuplicates(["a", "b"])
+
+        both = side("a").join(side("b").select("a", "b", "n_b", "marks_b"), ["a", "b"])
+        bits = F.zip_with("marks_a", "marks_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+        return both.where(apart * (100 + self.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - self.percent)).select(*pairs.columns)
+
+    def verified(self, pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
         """Those of the candidate ``pairs`` (``a, a_id, b, b_id``) that link.
 
-        Only the sets of candidates are made, and each pair moves one set to the other.
+        Only the sets of candidates with similar marks are made, and each pair moves one set to the other.
         """
-        pairs = materialize(pairs)
+        pairs = materialize(self.alike(materialize(pairs), sets))
 
         def side(wanted: DataFrame, key: str) -> DataFrame:
             if fits(wanted):
@@ -154,6 +179,7 @@ class ShingleJoin:
         held = materialize(busy.join(classes.select("digest", "_id", "common", "g"), "g").drop("g"))
 
         texts = docs.select(F.col(id_col).alias("_own"), F.col(text).alias("_text"))
+        sets = signed.where("n > 0").select("digest", "n", "marks")
         total = classes.count()
         held = held.withColumn("root", F.col("digest"))
         links, left = None, None
@@ -164,13 +190,13 @@ class ShingleJoin:
             possible = self.possible(*map(F.col, ("n", "pos", "p.n", "p.pos")))
             stars = held.join(pivots, "token").where((F.col("root") != F.col("p.root")) & possible)
             ends = [F.col(c).alias(n) for c, n in (("digest", "a"), ("_id", "a_id"), ("p.digest", "b"), ("p._id", "b_id"))]
-            new = self.verified(stars.select(*ends).distinct(), texts)
+            new = self.verified(stars.select(*ends).distinct(), texts, sets)
             links = new if links is None else links.unionByName(new)
             held = self._apart(held.drop("root"), links)
             before, left = left, self._pairs(held)
             if left <= PAIRS_PER_CLASS * total or before is not None and left > 0.8 * before:
                 break
-        return links.unionByName(self.verified(self._expanded(held), texts))
+        return links.unionByName(self.verified(self._expanded(held), texts, sets))
 
     def _with_partners(self, tokens: DataFrame) -> DataFrame:
         """Prefix shingles of groups that share them with a class of similar size.
