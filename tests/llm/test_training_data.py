@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexistat.llm import bpe, chat, host_quality, licences, lm_scoring, tiling, token_counts, toxicity, urls
+from lexistat.llm import bpe, chat, host_quality, jaccard, licences, lm_scoring, tiling, token_counts, toxicity, urls
 from lexistat.llm.components import components
 from lexistat.llm.jaccard import ShingleJoin
 from lexistat.llm.queries import tokenizer_file
@@ -227,3 +228,13 @@ def test_empty_tables(spark, out_dir):
     assert lm_scoring.cross_entropy_difference(none, none).count() == 0
     assert token_counts.token_counts(none, tokenizer_file("piece_bpe_32k.model"), f"{out_dir}/none").count() == 0
     assert bpe.encode_decode(none, tokenizer_file("byte_bpe_50k.json")).count() == 0
+
+
+def test_marks_never_differ_more_than_sets():
+    rng = np.random.default_rng(1)
+    for size in (1, 30, 3000):
+        ours = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        theirs = np.unique(np.r_[ours[: size // 2], rng.integers(0, 1 << 63, size // 3).astype(np.uint64)])
+        bits = sum(int(x).bit_count() for x in (jaccard.marks(ours) ^ jaccard.marks(theirs)).view(np.uint64))
+        assert bits <= len(np.setxor1d(ours, theirs))
+    assert not jaccard.marks(np.empty(0, np.uint64)).any()
