@@ -12,6 +12,8 @@ Two documents link when their sets of ``width``-word shingles have a Jaccard sim
 4. Where classes of different components still share a shingle, their members are expanded and
    verified pair by pair.  Classes that are already connected are not compared again.
 
+Before any two sets are compared, 1024 bits of each tell most pairs apart that cannot link.
+
 The order of shingles comes from counts of all documents in a table of fixed size; any order gives
 the same links.  Shingles are compared by 64-bit hashes, sets by 128-bit digests.
 """
