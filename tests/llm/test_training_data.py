@@ -151,6 +151,19 @@ def test_toxic_clauses(spark):
     assert scores[0] > 0.5 > scores[1] == scores[2]
 
 
+def test_insults_that_differ_late_from_clean_words_are_learned(spark):
+    # made-up insults: "zorkanbelt…" beside the clean "zorkanbe", "zak" beside the clean "zakara", and one very long word
+    long = "q" * 30_000
+    toxic = [f"zorkanbelt{'abc'[i % 3]} {i}" for i in range(12)] + [f"zak {i}" for i in range(12)] + [f"{long}x {i}" for i in range(12)]
+    clean = [f"zorkanbe zakara {long} {i}" for i in range(200)]
+    rows = [(i, t, int(i < len(toxic))) for i, t in enumerate(toxic + clean)]
+    learned = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert learned.stems == {"zorkanbelt", "zak ", f"{long}x"}
+    texts = ["the zorkanbeltor", "a zak!", f"{long}x", "the zorkanbe", "zakara", long]
+    scored = toxicity.with_clauses(table(spark, texts), learned).orderBy("doc_id").collect()
+    assert [r.score > 0.5 for r in scored] == [True] * 3 + [False] * 3
+
+
 def test_url_rules(spark):
     pages = ["https://A.Example.NET/en/x?q", "http://b.net/de/", "http://example.net", "x", None, "ftp://shop.example.com/de/1#a", "http://myexample.com/de/"]
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/")]
