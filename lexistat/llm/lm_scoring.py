@@ -1,14 +1,13 @@
 """Score texts by how much better a target language model fits them than a background model.
 
-Both models are character n-gram models over one vocabulary: the same table of hashed
-n-grams and contexts, counted once over the target texts and once over all texts.  The loss of
-a byte under a model is the negative logarithm (base 2) of its probability after the three bytes
-before it.  A document's score is its mean loss under the target model minus that under the
-background model; the lower, the more it reads like the target.
-
-Texts are counted and scored where they lie.  Each task adds up its texts before anything is
-moved, so a task sends a table of bounded size however common a passage is, and every text
-counts.
+Both models are character n-gram models over one vocabulary, which grows with the texts: the exact
+count of every n-gram in the target texts and in all texts.  The loss of a byte under a model is
+the negative logarithm (base 2) of its probability after the three bytes before it.  A document's
+score is its mean loss under the target model minus that under the background model; the lower,
+the more it reads like the target.
+
+The counts and the losses that follow from them are tables.  Each document is reduced to its
+distinct n-grams where it lies, and these are joined to the losses; texts are never moved.
 """
 
 from __future__ import annotations
@@ -19,32 +18,35 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-# Length of an n-gram in bytes, and bits of the hashed tables of n-grams and of contexts.
+from lexistat.operators.joins import fits
+from lexistat.session import materialize
+
+# Length of an n-gram in bytes; an n-gram is kept as one number.
 ORDER = 4
-GRAM_BITS, CONTEXT_BITS = 20, 17
 # Weight of the uniform distribution over bytes, in occurrences of the context.
 SMOOTHING = 2.0
-# Bytes that are hashed at a time.
-CHUNK = 4_000_000
+# Bytes whose n-grams are sorted at a time.
+CHUNK = 1_000_000
+# In a join by shuffle, n-grams with more than this share of all occurrences are dealt to so many tasks.
+HOT_SHARE, SALTS = 1e-4, 64
 
 
-def _slots(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the n-gram that ends at each byte and of its context.
+def _grams(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each byte.
 
     ``starts`` marks the first byte of each text; bytes before it count as zero, so that
     texts do not run into each other.
     """
     age = np.arange(len(data)) - np.repeat(starts, np.diff(np.r_[starts, len(data)]))
-    context = np.zeros(len(data), np.uint32)
-    for back in range(ORDER - 1, 0, -1):
-        byte = np.zeros(len(data), np.uint32)
-        byte[back:] = data[:-back] if back < len(data) else 0
+    gram = np.zeros(len(data), np.int64)
+    for back in range(ORDER - 1, -1, -1):
+        byte = np.zeros(len(data), np.int64)
+        byte[back:] = data[: len(data) - back]
         byte[age < back] = 0
-        context = (context << np.uint32(8)) | byte
-    gram = (context << np.uint32(8)) | data
-    mix = np.uint32(0x9E3779B1)
-    return (gram * mix) >> np.uint32(32 - GRAM_BITS), (context * mix) >> np.uint32(32 - CONTEXT_BITS)
+        gram = (gram << 8) | byte
+    return gram
 
 
 def _texts(batch: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -59,75 +61,84 @@ def _texts(batch: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
 
 
 def count_grams(texts: DataFrame, text: str = "text") -> DataFrame:
-    """``slot, n``: occurrences in all texts; slots of contexts follow those of n-grams."""
+    """``gram, n``: how often each n-gram occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, contexts = np.zeros(1 << GRAM_BITS, np.int64), np.zeros(1 << CONTEXT_BITS, np.int64)
         for batch in batches:
             for data, starts, _ in _texts(batch.column(0)):
-                if len(data):
-                    gram, context = _slots(data, starts)
-                    grams += np.bincount(gram, minlength=len(grams))
-                    contexts += np.bincount(context, minlength=len(contexts))
-        both = np.r_[grams, contexts]
-        slots = np.flatnonzero(both)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(both[slots])], ["slot", "n"])
+                grams, n = np.unique(_grams(data, starts), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
 
     read = texts.select(F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    return read.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    return read.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def matched_models(*counts: DataFrame) -> list[np.ndarray]:
-    """For each table of counts, logarithms of the smoothed counts of n-grams and of contexts.
+def document_grams(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    """``_id, _row, gram, n``: the distinct n-grams of each row; a text without bytes gives one row without an n-gram.
 
-    The difference of the two is a log-probability.  Larger counts are scaled down to the total of the
-    smallest table, so that smoothing weighs the same in each model.  The tables have a fixed
-    size, so they fit the calling machine and every task.
+    ``_row`` tells rows of equal ids apart.
     """
-    tables = []
-    for found in (c.toArrow() for c in counts):
-        both = np.zeros((1 << GRAM_BITS) + (1 << CONTEXT_BITS))
-        both[found["slot"].to_numpy()] = found["n"].to_numpy()
-        tables.append((both[: 1 << GRAM_BITS], both[1 << GRAM_BITS :]))
-    totals = [max(grams.sum(), 1.0) for grams, _ in tables]
-    models = []
-    for (grams, contexts), total in zip(tables, totals, strict=True):
-        scale = min(totals) / total
-        models += [np.log2(grams * scale + SMOOTHING / 256), np.log2(contexts * scale + SMOOTHING)]
-    return [m.astype(np.float32) for m in models]
-
-
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``target_loss``, ``background_loss`` (bits per byte) and their difference ``score``.
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for data, starts, size in _texts(batch.column(2)):
+                lengths = np.diff(np.r_[starts, len(data)])
+                both, n = np.unique((np.repeat(np.arange(size), lengths) << 8 * ORDER) | _grams(data, starts), return_counts=True)
+                empty = np.flatnonzero(lengths == 0)
+                row = pa.array(np.r_[both >> 8 * ORDER, empty] + first)
+                gram = pa.array(np.r_[both & ((1 << 8 * ORDER) - 1), empty], mask=np.arange(len(row)) >= len(both))
+                columns = [batch.column(0).take(row), batch.column(1).take(row), gram, pa.array(np.r_[n, 0 * empty])]
+                yield pa.RecordBatch.from_arrays(columns, ["_id", "_row", "gram", "n"])
+                first += size
+
+    read = docs.select(F.col(id_col).alias("_id"), F.monotonically_increasing_id().alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    numbers = [StructField(name, LongType()) for name in ("_row", "gram", "n")]
+    return read.mapInArrow(count, StructType([StructField("_id", docs.schema[id_col].dataType), *numbers]))
+
+
+def matched_models(target: DataFrame, background: DataFrame) -> DataFrame:
+    """``gram, target, background, hot``: the loss of every n-gram that either table counts, under both models.
+
+    The larger counts are scaled down to the total of the smaller table, so that smoothing weighs the
+    same in each model.
+    """
+    zero = F.lit(0).cast("long")
+    both = target.select("gram", F.col("n").alias("t"), zero.alias("b")).unionAll(background.select("gram", zero, "n"))
+    counts = materialize(both.groupBy("gram").agg(F.sum("t").alias("t"), F.sum("b").alias("b")).withColumn("context", F.shiftright("gram", 8)))
+    totals = counts.agg(F.sum("t").alias("t"), F.sum("b").alias("b")).first()
+    total = {k: float(max(totals[k] or 0, 1)) for k in "tb"}
+    contexts = counts.groupBy("context").agg(F.sum("t").alias("context_t"), F.sum("b").alias("context_b"))
+
+    def loss(k: str):
+        scale = min(total.values()) / total[k]
+        return F.log2(F.col(f"context_{k}") * scale + SMOOTHING) - F.log2(F.col(k) * scale + SMOOTHING / 256)
+
+    hot = F.col("b") > HOT_SHARE * total["b"]
+    return materialize(counts.join(contexts, "context").select("gram", loss("t").alias("target"), loss("b").alias("background"), hot.alias("hot")))
+
+
+def with_losses(grams: DataFrame, models: DataFrame) -> DataFrame:
+    """``grams`` with the losses of their n-grams; a small vocabulary is sent to the rows, a large one meets them in a shuffle."""
+    if fits(models):
+        return grams.join(F.broadcast(models), "gram", "left")
+    hot = models.where("hot").select(F.col("gram").alias("_hot"))
+    salted = grams.join(F.broadcast(hot), F.col("gram") == F.col("_hot"), "left")
+    # rows without an n-gram match nothing, so they too are dealt out
+    spread = F.col("_hot").isNotNull() | F.col("gram").isNull()
+    salted = salted.withColumn("_salt", F.when(spread, F.pmod("_row", F.lit(SALTS))).otherwise(0).cast("int"))
+    salts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return salted.join(models.withColumn("_salt", F.explode(salts)), ["gram", "_salt"], "left")
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id, target_loss, background_loss`` (bits per byte) and their difference ``score`` for every row of ``docs``.
 
     The target model is fitted to the texts of ``target``, the background model to those of ``docs``.
     Empty and null texts have no loss and the score null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(matched_models(count_grams(target, text), count_grams(docs, text)))
-
-    @F.arrow_udf("struct<target: double, background: double>")
-    def losses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        target_grams, target_contexts, all_grams, all_contexts = shared.value
-        for batch in batches:
-            means = []
-            for data, starts, n in _texts(batch):
-                ends = np.r_[starts, len(data)]
-                if not len(data):
-                    means.append(np.full((2, n), np.nan))
-                    continue
-                gram, context = _slots(data, starts)
-                sums = [
-                    np.r_[0, np.cumsum(contexts[context] - grams[gram], dtype=np.float64)]
-                    for grams, contexts in ((target_grams, target_contexts), (all_grams, all_contexts))
-                ]
-                with np.errstate(invalid="ignore"):
-                    means.append(np.stack([np.diff(s[ends]) / np.diff(ends) for s in sums]))
-            both = np.concatenate([*means, np.empty((2, 0))], axis=1)
-            columns = [pa.array(m, pa.float64(), from_pandas=True) for m in both]
-            yield pa.StructArray.from_arrays(columns, ["target", "background"])
-
-    scored = docs.withColumn("_losses", losses(F.coalesce(F.col(text), F.lit(""))))
-    target_loss, background_loss = F.col("_losses.target"), F.col("_losses.background")
-    return scored.withColumns(
-        {"target_loss": target_loss, "background_loss": background_loss, "score": target_loss - background_loss}
-    ).drop("_losses")
+    models = matched_models(count_grams(target, text), count_grams(docs, text))
+    scored = with_losses(document_grams(docs, id_col, text), models)
+    means = [(F.sum(F.col("n") * F.col(k)) / F.nullif(F.sum("n"), F.lit(0))).alias(f"{k}_loss") for k in ("target", "background")]
+    losses = scored.groupBy("_row", "_id").agg(*means)
+    return losses.select(F.col("_id").alias(id_col), "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -190,6 +192,35 @@ def test_scores_prefer_the_target_language(spark):
     assert scored[0] < 0 and scored[0] < scored[4] < scored[1] and scored[2] is None and scored[3] is None
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_scores_come_from_exact_counts_of_a_growing_vocabulary(spark, monkeypatch, small):
+    monkeypatch.setattr(lm_scoring, "fits", lambda df: small)
+    rng = random.Random(2)
+    # more contexts than a table of 2 ** 17 places can tell apart
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(20_000)) for _ in range(8)] + ["abcab", "abcab", "", None]
+    docs = table(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") < 8, F.col("doc_id")))
+    found = lm_scoring.cross_entropy_difference(docs, docs.where("doc_id < 2")).collect()
+
+    def grams(text):
+        data = b"\0\0\0" + (text or "").encode()
+        return [data[i : i + 4] for i in range(len(data) - 3)]
+
+    def model(chosen, scale):
+        n = Counter(g for t in chosen for g in grams(t))
+        contexts = Counter()
+        for g, k in n.items():
+            contexts[g[:3]] += k
+        return lambda g: math.log2(contexts[g[:3]] * scale + 2) - math.log2(n[g] * scale + 2 / 256)
+
+    sizes = [len((t or "").encode()) for t in texts]
+    models = model(texts[:2], 1), model(texts, sum(sizes[:2]) / sum(sizes))
+    expected = [[sum(map(m, grams(t))) / len(grams(t)) for m in models] if t else [None, None] for t in texts]
+    order = lambda pair: [x or 0 for x in pair]
+    assert len(found) == len(texts)
+    for ours, theirs in zip(sorted(([r.target_loss, r.background_loss] for r in found), key=order), sorted(expected, key=order), strict=True):
+        assert ours == (theirs if theirs[0] is None else pytest.approx(theirs, rel=1e-9))
+
+
 def test_token_counts_equal_the_library_and_come_from_the_cache(spark, out_dir):
     from sentencepiece import SentencePieceProcessor
 
