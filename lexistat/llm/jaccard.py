@@ -262,10 +262,13 @@ class ShingleJoin:
     def one_of_each(self, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
         """The rows of ``docs`` without near copies: of each component, the row of the smallest id stays.
 
-        Rows that repeat an id count as one document if their texts link.
+        Rows count one by one, whatever their ids: ids may repeat or be null, and a null id comes last.
         """
-        known = materialize(self.components(docs, id_col, text))
-        copies = known.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_copy"))
-        kept = docs.join(copies, F.col(id_col).eqNullSafe(F.col("_copy")), "left_anti")
-        repeated = known.groupBy(id_col).count().where("count > 1").limit(1).count()
-        return kept.dropDuplicates([id_col, text]) if repeated else kept
+        # stored, so that each row keeps its key however often the rows are read
+        rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+        known = self.components(rows, "_row", text).select(F.col("_row").alias("_member"), F.col("component_id").alias("_component"))
+        known = materialize(known)
+        members = known.join(rows.select("_row", F.col(id_col).alias("_id")), F.col("_member") == F.col("_row"))
+        first = members.groupBy("_component").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_member")).alias("f"))
+        copies = known.select("_member").join(first.select(F.col("f._member").alias("_first")), F.col("_member") == F.col("_first"), "left_anti")
+        return rows.join(copies, F.col("_row") == F.col("_member"), "left_anti").drop("_row")

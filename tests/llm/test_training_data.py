@@ -79,6 +79,18 @@ def test_one_of_each_group_stays(spark):
     assert ShingleJoin().one_of_each(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    copy, near, other = "a b c d e f g h i j k l m n o p q r s t", "a b c d e f g h i j k l m n o p q r s t u", "unlike words stand in this row"
+    alone = "nothing else reads like this one"
+    rows = [(5, copy), (3, copy), (5, other), (None, near), (None, alone), (None, None), (None, None)]
+    rows += [(None, "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20" + end) for end in ("", " 21")]
+    rows += [(7, "z y x w v u t s r q p o n m l k j i h g" + end) for end in ("", " f")]
+    kept = ShingleJoin().one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.text) for r in kept if r.text in (copy, near, other, alone)].count((3, copy)) == 1
+    starts = sorted((r.doc_id or 0, (r.text or "")[:3]) for r in kept)
+    assert starts == [(0, ""), (0, ""), (0, "1 2"), (0, "not"), (3, "a b"), (5, "unl"), (7, "z y")]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, i) for i in range(51, 70)] + [(5, 5)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
