@@ -3,12 +3,15 @@
 A text is brought to a canonical form (case, punctuation, copyright lines and
 equivalent spellings do not count) and its digest is joined to the digests of
 known licences.  The digest covers an entire unit, never a part of one: the whole
-document, each of its paragraphs and each of its lines are looked up as units.
+document, each of its paragraphs and each of its lines are looked up as units.  A licence of several
+paragraphs is also found inside a document, where all its paragraphs follow each other.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ SPELLINGS = {
     "authorisation": "authorization", "acknowledgement": "acknowledgment", "merchantibility": "merchantability",
     "favour": "favor", "organisation": "organization", "v2": "version 2", "v3": "version 3",
 }
-# Notices as they stand in file headers and page footers, and short licences in full.
+# Notices as they stand in file headers and page footers, and short licences as one paragraph.
 KNOWN = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
@@ -92,34 +95,56 @@ def _digest(unit: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(unit, r"\s+", " ")), 256)
 
 
-def known_licences(spark: SparkSession, texts: Mapping[str, list[str]] = KNOWN) -> DataFrame:
-    """``digest, licence`` of the given licence texts."""
-    rows = [(name, text) for name, known in texts.items() for text in known]
-    table = spark.createDataFrame(rows, "licence string, text string")
-    return table.select(_digest(canonical(F.col("text"))).alias("digest"), "licence").distinct()
+def _paragraphs(lines: Column) -> Column:
+    return F.filter(F.split(lines, r"\n\s*\n"), lambda u: F.trim(u, F.lit(" \n")) != "")
+
+
+def published_licences() -> dict[str, str]:
+    """The full texts in the folder ``licence_texts``, each with its title as the first paragraph."""
+    folder = files("lexistat.llm") / "licence_texts"
+    return {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+
+
+def known_licences(spark: SparkSession, texts: Mapping[str, list[str]] = KNOWN, published: Mapping[str, str] | None = None) -> DataFrame:
+    """``digest, licence, run, at, size`` of the given licence texts.
+
+    Full texts (by default those of :func:`published_licences`) are known with and without their title and what
+    follows their terms.  Their terms are also known as a ``run`` of ``size`` paragraphs, ``at`` counting from 0.
+    """
+    rows = {(name, text, False) for name, known in texts.items() for text in known}
+    for name, text in (published_licences() if published is None else published).items():
+        untitled = re.split(r"\n\s*\n", text.strip(), maxsplit=1)[-1]
+        ends = [re.split(r"\n\s*END OF TERMS AND CONDITIONS", t)[0] for t in (text, untitled)]
+        rows |= {(name, text, False), (name, untitled, False), (name, ends[0], False), (name, ends[1], True)}
+    table = spark.createDataFrame(sorted(rows), "licence string, text string, terms boolean")
+    read = table.select("licence", "terms", canonical(F.col("text")).alias("lines")).withColumn("run", _digest(F.col("lines")))
+    whole = read.select(F.col("run").alias("digest"), "licence", "run", F.lit(0).alias("at"), F.lit(1).alias("size"))
+    parts = read.where("terms").select("licence", "run", F.transform(_paragraphs(F.col("lines")), _digest).alias("parts")).where(F.size("parts") > 1)
+    pieces = parts.select("licence", "run", F.size("parts").alias("size"), F.posexplode("parts").alias("at", "digest"))
+    return whole.unionByName(pieces).distinct()
 
 
 def licence_findings(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``id, licence, scope, places``: where a document holds a known licence text.
 
-    ``scope`` is ``text`` when the whole document is the licence, else
-    ``paragraph`` or ``line``; ``places`` counts the units that match.  Documents
+    ``scope`` is ``text`` when the whole document is the licence, else ``paragraphs`` (several that
+    follow each other), ``paragraph`` or ``line``; ``places`` counts the places that match.  Documents
     without a known licence, and null or empty texts, give no row.
     """
     lines = F.col("_lines")
-    read = docs.select(F.col(id_col).alias("_id"), canonical(F.col(text)).alias("_lines"))
-    units = read.select(
-        "_id",
-        F.explode(
-            F.concat(
-                F.array(F.struct(F.lit("text").alias("scope"), lines.alias("unit"))),
-                F.transform(F.split(lines, r"\n\s*\n"), lambda u: F.struct(F.lit("paragraph").alias("scope"), u.alias("unit"))),
-                F.transform(F.split(lines, r"\n"), lambda u: F.struct(F.lit("line").alias("scope"), u.alias("unit"))),
-            )
-        ).alias("u"),
-    )
-    digests = units.where(F.trim("u.unit") != "").select("_id", "u.scope", _digest(F.col("u.unit")).alias("digest"))
-    found = digests.join(licences, "digest").groupBy("_id", "licence", "scope").agg(F.count(F.lit(1)).alias("places"))
-    order = F.array_position(F.array(F.lit("text"), F.lit("paragraph"), F.lit("line")), F.col("scope"))
+    read = docs.select(F.col(id_col).alias("_id"), F.monotonically_increasing_id().alias("_row"), canonical(F.col(text)).alias("_lines"))
+
+    def units(scope: str, found: Column) -> Column:
+        return F.transform(found, lambda u, i: F.struct(F.lit(scope).alias("scope"), i.alias("at"), u.alias("unit")))
+
+    every = F.concat(units("text", F.array(lines)), units("paragraph", _paragraphs(lines)), units("line", F.split(lines, r"\n")))
+    parts = read.select("_id", "_row", F.explode(every).alias("u")).where(F.trim("u.unit") != "")
+    digests = parts.select("_id", "_row", "u.scope", F.col("u.at").alias("_at"), _digest(F.col("u.unit")).alias("digest"))
+    held = digests.join(licences, "digest").where("size = 1 OR scope = 'paragraph'")
+    start = (F.col("_at") - F.col("at")).alias("start")
+    runs = held.groupBy("_id", "_row", "licence", "scope", "run", "size", start).agg(F.count(F.lit(1)).alias("n")).where("n = size")
+    scope = F.when(F.col("size") > 1, "paragraphs").otherwise(F.col("scope")).alias("scope")
+    found = runs.groupBy("_id", "licence", scope).agg(F.count(F.lit(1)).alias("places"))
+    order = F.array_position(F.array(*map(F.lit, ("text", "paragraphs", "paragraph", "line"))), F.col("scope"))
     widest = found.groupBy("_id", "licence").agg(F.min(F.struct(order.alias("o"), "scope", "places")).alias("w"))
     return widest.select(F.col("_id").alias(id_col), "licence", "w.scope", "w.places")

@@ -134,6 +134,19 @@ def test_licences_by_canonical_wording(spark):
     assert {(r.doc_id, r.licence, r.scope) for r in found} == {(0, "MIT", "text"), (1, "Apache-2.0", "line")}
 
 
+def test_licences_in_their_published_layout(spark):
+    full = licences.published_licences()
+    title, terms = full["MIT"].split("\n\n", 1)
+    mit = f"{title}\n\nCopyright (c) 2021 Some Body\n\n{terms}"
+    partly = terms.rsplit("\n\n", 1)[0]
+    texts = [mit, f"A long manual.\n\n{mit}\n\nMore of it.", partly, *full.values()]
+    found = licences.licence_findings(table(spark, texts), licences.known_licences(spark)).collect()
+    expected = {(0, "MIT", "text", 1), (1, "MIT", "paragraphs", 1)} | {(i, name, "text", 1) for i, name in enumerate(full, 3)}
+    assert {tuple(r) for r in found if r.scope in ("text", "paragraphs")} == expected
+    assert {"Apache-2.0", "GPL-3.0", "BSD-3-Clause", "CC-BY-SA-4.0"} <= set(full)
+    assert 2 not in {r.doc_id for r in found}
+
+
 def test_tiles_cover_reordered_passages_greedily():
     as_hashes = lambda s: word_hashes(s.split())
     test, doc = as_hashes("a b c d e f g h i j k l"), as_hashes("x g h i j k l y a b c d e f z")
