@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexistat.llm import bpe, chat, host_quality, licences, lm_scoring, tiling, token_counts, toxicity, urls
+from lexistat.llm import bpe, chat, host_quality, licences, lm_scoring, negatives, runs, sharding, tiling, token_counts, toxicity, urls
 from lexistat.llm.jaccard import ShingleJoin
 from lexistat.operators.joins import fits
 from lexistat.session import job_output
@@ -21,6 +21,8 @@ from lexistat.session import job_output
 LABELLED_TEXTS = 20_000
 # Context length of the model that the texts are counted for.
 TOKEN_LIMIT = 4096
+# Files that a training run reads side by side.
+SHARDS = 16
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
 
@@ -127,3 +129,39 @@ def encoded_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of the token ids and of the decoded text of every document."""
     return encoded_digests(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in texts given as ``doc_id, text``: their number, the one with most repeats, digests.
+
+    ``runs_sha256`` covers start, length and period of every run, ``collapsed_sha256`` the text without the repeats.
+    """
+    found = docs.withColumn("_found", runs.periodic_runs(F.col("text"))).select("doc_id", "_found.runs", "_found.collapsed")
+    most = F.reduce(
+        F.col("runs"), F.get("runs", F.lit(0)),
+        lambda best, run: F.when(run.length * best.period > best.length * run.period, run).otherwise(best),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    best = found.select("doc_id", "runs", "collapsed", most.alias("best"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"))
+    return best.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and slot of every document, so that each shard has the same mixture of sources."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = table(spark, root, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    dealt = sharding.interleaved(docs, SHARDS, keys=("doc_id", "text_crc32"))
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return dealt.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "source")
+
+
+def hard_negative_pairs(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for each hundredth of the vectors (``vec_id, label, embedding``), whose scores are whole numbers."""
+    found = negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0, "vec_id", "label", "embedding")
+    scores = [F.col(c).cast("long").alias(c) for c in ("positive_score", "negative_score")]
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", *scores)
