@@ -12,7 +12,6 @@ BROADCAST_ROWS = 1_000_000
 def fits(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    The check runs a small job that stops after ``max_rows + 1`` rows, so it
-    costs little even when the answer is no.
+    Each task stops after ``max_rows + 1`` rows, and what they found is counted in one.
     """
     return df.limit(max_rows + 1).count() <= max_rows

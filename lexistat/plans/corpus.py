@@ -1,11 +1,8 @@
 """The corpus as the jobs see it: selected files, their distinct lines, words and counts.
 
-Lines are joined to the selected files before anything else is done with them, so the
-text of other files is dropped at once.  Spark chooses the join from the size of
-the file list, and adaptive execution splits the partition of a very large file.
-
-Per-document aggregates are keyed by ``file_id`` (eight bytes) and get their
-``lang`` and ``doc_id`` afterwards.
+The text of a line is never moved to be counted.  A file list of up to ``BROADCAST_ROWS`` rows is
+sent to the lines, so the text of other files is dropped at once.  With a longer list, the words
+of every file are counted first, and the counts are joined to the list.
 """
 
 from __future__ import annotations
@@ -17,10 +14,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexistat.operators.counts import word_counts
+from lexistat.operators.counts import merge_counts
+from lexistat.operators.joins import BROADCAST_ROWS
 from lexistat.operators.stopwords import stopwords_by_language, stopwords_pooled
-from lexistat.operators.tokens import tokenize, words
-from lexistat.sources.lines import distinct_lines
+from lexistat.operators.tokens import tokenize
+from lexistat.sources.lines import Repeated, distinct_lines, line_word_counts
 from lexistat.sources.selection import corpus_files, pooled_files
 from lexistat.sources.shelf import Shelf, open_shelf
 
@@ -58,10 +56,22 @@ class Corpus:
         files = self.files if files is None else files
         return files.select("file_id", *columns)
 
+    @cached_property
+    def few_files(self) -> bool:
+        """Whether the listing is short enough to send any selection of it to the lines."""
+        return self.shelf.files.count() <= BROADCAST_ROWS
+
     # -- lines and words -----------------------------------------------------
+    @cached_property
+    def repeated(self) -> Repeated:
+        """Lines that were delivered more than once."""
+        return Repeated.of(self.shelf.lines)
+
     def lines(self, columns: Sequence[str] = (), files: DataFrame | None = None) -> DataFrame:
         """Distinct lines ``file_id, line_no, line`` of the selected files, plus file ``columns``."""
-        return distinct_lines(self.shelf.lines.join(self._meta(files, columns), "file_id"), columns)
+        chosen = self._meta(files, columns)
+        rows = self.shelf.lines.join(F.broadcast(chosen) if self.few_files else chosen, "file_id")
+        return distinct_lines(rows, columns, self.repeated)
 
     def tokens(self) -> DataFrame:
         """``file_id, line_no, pos, word``: one row per word occurrence."""
@@ -74,7 +84,7 @@ class Corpus:
     # -- counts --------------------------------------------------------------
     def file_counts(self, files: DataFrame | None = None) -> DataFrame:
         """``file_id, word, n``: occurrences of each word in each selected file."""
-        return word_counts(words(self.lines(files=files), keep=["file_id"]), ["file_id"])
+        return self.grouped_counts(["file_id"], files)
 
     def doc_counts(self) -> DataFrame:
         """``lang, doc_id, word, n``: occurrences of each word in each corpus document."""
@@ -83,7 +93,11 @@ class Corpus:
     def grouped_counts(self, columns: Sequence[str], files: DataFrame | None = None) -> DataFrame:
         """Occurrences of each word per value of the file ``columns`` (such as ``lang``)."""
         columns = list(columns)
-        return word_counts(words(self.lines(columns, files=files), keep=columns), columns)
+        chosen = self._meta(files, [c for c in columns if c != "file_id"])
+        if self.few_files:
+            return line_word_counts(self.shelf.lines.join(F.broadcast(chosen), "file_id"), columns, self.repeated)
+        per_file = line_word_counts(self.shelf.lines, ["file_id"], self.repeated).join(chosen, "file_id")
+        return per_file.select("file_id", "word", "n") if columns == ["file_id"] else merge_counts(per_file, by=columns)
 
     def lang_counts(self) -> DataFrame:
         """``lang, word, n``: occurrences of each word in each language."""
@@ -91,7 +105,7 @@ class Corpus:
 
     def corpus_counts(self, files: DataFrame | None = None) -> DataFrame:
         """``word, n``: occurrences of each word over all selected files."""
-        return word_counts(words(self.lines(files=files)), [])
+        return self.grouped_counts([], files)
 
     # -- stopwords -----------------------------------------------------------
     @cached_property

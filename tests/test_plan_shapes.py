@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from lexistat.plans import catalog
+from lexistat.plans import catalog, corpus
+from lexistat.sources import lines
 from tests.conftest import data_dir
 from tests.test_queries import CASES, JOB_CASES, check, model
 
@@ -27,7 +28,9 @@ SHAPE_CASES = [
 
 
 @pytest.fixture
-def large_listing(spark):
+def large_listing(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(lines, "BROADCAST_ROWS", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -44,6 +47,6 @@ def test_shuffle_plan_pooled_report(spark, large_listing, out_dir):
     check(spark, "odd", query, columns, expected(model("odd")))
 
 
-def test_files_are_selected_before_lines_are_split(spark, large_listing):
+def test_files_are_selected_before_lines_are_split(spark):
     plan = catalog.word_counts_selected_languages(spark, f"{data_dir()}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("regexp_extract_all") < plan.index("Join Inner")

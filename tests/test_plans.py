@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from lexistat.plans import catalog
 from tests.conftest import data_dir
 
@@ -35,6 +39,21 @@ def test_counts_stay_in_the_jvm(spark):
         assert "SortAggregate" not in plan
 
 
+COUNT_QUERIES = [
+    catalog.word_counts_by_document, catalog.word_counts_by_language, catalog.word_counts_corpus, catalog.word_counts_selected_languages,
+    catalog.top_words_by_language, catalog.top_words_by_author, catalog.manifest_noise, catalog.vocabulary_by_language,
+]
+
+
+@pytest.mark.parametrize("query", COUNT_QUERIES)
+def test_text_is_counted_where_it_lies(spark, query):
+    df = query(spark, f"{data_dir()}/odd")
+    df.collect()
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    moves = [block for block in plan.split("\n\n") if re.match(r"\s*\(\d+\) (Broadcast)?Exchange", block)]
+    assert moves and not any("line#" in block for block in moves)
+
+
 def test_line_scan_reads_only_needed_columns(spark):
     df = catalog.word_counts_corpus(spark, f"{data_dir()}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
