@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexistat.functions.text import significant
-from lexistat.operators import clusters, documents, langid, profiles, similarity, sketches
+from lexistat.operators import clusters, documents, langid, phrases, profiles, similarity, sketches, style
 from lexistat.operators.counts import remove_stopwords
 from lexistat.operators.ranking import rank_documents, rank_words, rare_words, top_words
 from lexistat.operators.stopwords import (
@@ -147,6 +147,18 @@ def top_words_by_author(spark: SparkSession, root: str) -> DataFrame:
     return top_words(remove_stopwords(counts, corpus.stopwords), TOP_K, ["lang", "author"])
 
 
+def collocations_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Two-word phrases of each language that occur ten times or more, and how much more often than by chance."""
+    return phrases.collocations(Corpus.open(spark, root).lines(["lang"]))
+
+
+def author_style_distance(spark: SparkSession, root: str) -> DataFrame:
+    """How differently each two authors of a language use its 150 most frequent words."""
+    corpus = Corpus.open(spark, root)
+    files = corpus.files.join(documents.document_names(corpus.files).select("lang", "doc_id", "author"), ["lang", "doc_id"])
+    return style.style_distances(corpus.grouped_counts(["lang", "author"], files))
+
+
 def distinctive_words_by_document(spark: SparkSession, root: str) -> DataFrame:
     """Five words per document with the highest tf-idf score within its language."""
     corpus = Corpus.open(spark, root)

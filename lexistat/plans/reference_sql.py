@@ -393,3 +393,38 @@ SELECT lang, doc_id, rank, word, score FROM (
 ) WHERE rank < 5
 """)
 BY_QUERY["distinctive_words_by_document"] = DISTINCTIVE_WORDS_BY_DOCUMENT_SQL
+
+COLLOCATIONS_BY_LANGUAGE_SQL = _with(_FILES + f""",
+lines AS (SELECT DISTINCT l.file_id, l.line_no, l.line FROM shelf_lines l WHERE l.file_id IN (SELECT file_id FROM corpus_files)),
+runs AS (SELECT file_id, line_no, regexp_extract_all(line, '\\p{{L}}+') AS r FROM lines),
+tokens AS (SELECT file_id, line_no, unnest(r) AS run, generate_subscripts(r, 1) AS pos FROM runs),
+pairs AS (
+  SELECT c.lang, {_lower('run')} AS first_word, lead({_lower('run')}) OVER (PARTITION BY file_id ORDER BY line_no, pos) AS second_word
+  FROM tokens JOIN corpus_files c USING (file_id)
+),
+counted AS (SELECT lang, first_word, second_word, count(*)::BIGINT AS n FROM pairs WHERE second_word IS NOT NULL GROUP BY ALL),
+summed AS (
+  SELECT *, sum(n) OVER (PARTITION BY lang) AS every, sum(n) OVER (PARTITION BY lang, first_word) AS a,
+         sum(n) OVER (PARTITION BY lang, second_word) AS b
+  FROM counted
+)""", "SELECT lang, first_word, second_word, n, n::DOUBLE * every / (a::DOUBLE * b) AS lift FROM summed WHERE n >= 10")
+AUTHOR_STYLE_DISTANCE_SQL = _with(_WORDS + """,
+bases AS (
+  SELECT lang, doc_id, regexp_replace(regexp_replace(doc_id, '\\.txt$', ''), ' \\([0-9]+\\)$', '') AS base FROM corpus_files
+),
+named AS (SELECT lang, doc_id, regexp_extract(base, '(?s)^.* - (.*)$', 1) AS author FROM bases WHERE contains(base, ' - ')),
+used AS (SELECT lang, author, word, sum(n) AS n FROM doc_counts JOIN named USING (lang, doc_id) GROUP BY ALL),
+authors AS (SELECT lang, author, sum(n) AS words FROM used GROUP BY ALL),
+chosen AS (
+  SELECT lang, word FROM (SELECT lang, word, row_number() OVER (PARTITION BY lang ORDER BY n DESC, word) AS r FROM lang_counts) WHERE r <= 150
+),
+rates AS (
+  SELECT lang, author, word, coalesce(u.n, 0) / a.words AS rate
+  FROM authors a JOIN chosen c USING (lang) LEFT JOIN used u USING (lang, author, word)
+),
+spread AS (SELECT lang, word, avg(rate) AS m, CASE WHEN min(rate) = max(rate) THEN NULL ELSE stddev_pop(rate) END AS s FROM rates GROUP BY ALL),
+scores AS (SELECT lang, author, word, coalesce((rate - m) / s, 0) AS z FROM rates JOIN spread USING (lang, word))""", """
+SELECT a.lang, a.author AS author_a, b.author AS author_b, avg(abs(a.z - b.z)) AS delta
+FROM scores a JOIN scores b ON a.lang = b.lang AND a.word = b.word AND a.author < b.author GROUP BY ALL
+""")
+BY_QUERY |= {"collocations_by_language": COLLOCATIONS_BY_LANGUAGE_SQL, "author_style_distance": AUTHOR_STYLE_DISTANCE_SQL}

@@ -58,6 +58,8 @@ QUERIES = {
     "language_top_reports": jobs.language_top_reports,
     "language_rare_reports": jobs.language_rare_reports,
     "corpus_frequency_report": jobs.corpus_frequency_report,
+    "collocations_by_language": catalog.collocations_by_language,
+    "author_style_distance": catalog.author_style_distance,
     "pooled_corpus_reports": jobs.pooled_corpus_reports,
 }
 
