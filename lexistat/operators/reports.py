@@ -3,8 +3,8 @@
 A grouped report is one folder per group (``lang=…/doc_id=…``) holding ordered
 part files: the rows are range-partitioned on the group keys and the line
 position, so a very large group is written by several tasks, and part files
-read in name order give the lines in order.  A single-file report sorts in
-parallel and is written by one task that reads the sorted ranges in order.
+read in name order give the lines in order.  The lines of a single-file report are sorted
+in ranges and stored by many tasks; one task then copies the ranges in order.
 Reports are written in overwrite mode, so a rerun, also after a stop,
 replaces the earlier report.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexistat.functions.text import frequency_line, ranking_line
+from lexistat.session import materialize
 
 
 def frequency_lines(counts: DataFrame) -> DataFrame:
@@ -39,4 +40,5 @@ def write_grouped_report(df: DataFrame, path: str, by: Sequence[str], order: str
 
 def write_single_report(df: DataFrame, path: str, order: str) -> None:
     """The whole report as one text file at ``path``, lines in ``order`` order."""
-    df.select(order, "value").orderBy(order).coalesce(1).select("value").write.mode("overwrite").text(path)
+    ranges = materialize(df.select(order, "value").orderBy(order))
+    ranges.select("value").coalesce(1).write.mode("overwrite").text(path)

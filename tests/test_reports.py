@@ -92,3 +92,16 @@ def test_stopword_load_reports_unmatchable_entries(spark, tmp_path):
     jobs.load_stopwords(Corpus.open(spark, root), out)
     report = sorted(tuple(r) for r in spark.read.parquet(f"{out}/unmatchable").collect())
     assert report == sorted(model.unmatchable_stopwords())
+
+
+def test_single_report_joins_sorted_ranges_in_order(spark, tmp_path):
+    from lexistat.operators.reports import write_single_report
+
+    lines = spark.range(5000).repartition(11).selectExpr("id AS pos", "concat('line ', id) AS value")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_single_report(lines, str(tmp_path / "report"), "pos")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    (part,) = (tmp_path / "report").glob("part-*")
+    assert part.read_text().splitlines() == [f"line {i}" for i in range(5000)]
