@@ -9,10 +9,9 @@ Two documents link when their sets of ``width``-word shingles have a Jaccard sim
 3. Groups that share a prefix shingle and are of similar size are candidates.  A shingle may be in
    very many groups, so first every class is checked against one *pivot* of each of its shingles,
    which joins large sets of near copies with one comparison each.
-4. Where classes of different components still share a shingle, their members are expanded and
-   verified pair by pair.  Classes that are already connected are not compared again.
-
-Before any two sets are compared, 1024 bits of each tell most pairs apart that cannot link.
+4. Where groups of different components still share a shingle, pairs of groups are filtered by size, by the place
+   of the shingle and by 1024 bits of their sets, which tell most sets apart that cannot link.  The members of
+   the remaining pairs are expanded and verified.  Classes that are already connected are not compared again.
 
 The order of shingles comes from counts of all documents in a table of fixed size; any order gives
 the same links.  Shingles are compared by 64-bit hashes, sets by 128-bit digests.
@@ -23,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ SLOT_BITS = 18
 # Bits of the marks that tell most unlike sets apart without their shingles.
 MARK_BITS = 1024
 # Pairs that share a shingle, per class, up to which the rest is expanded; above, further pivots are tried first.
-PAIRS_PER_CLASS = 100
+PAIRS_PER_CLASS = 500
 
 
 def shingles(text: bytes | None, width: int) -> np.ndarray:
@@ -145,7 +145,7 @@ class ShingleJoin:
 
         def side(key: str) -> DataFrame:
             found = sets.join(wanted, F.col("digest") == F.col(key))
-            return found.select(*pairs.columns, F.col("n").alias(f"n_{key}"), F.col("marks").alias(f"marks_{key}")).dropDuplicates(["a", "b"])
+            return found.select(*pairs.columns, F.col("n").alias(f"n_{key}"), F.col("marks").alias(f"marks_{key}"))
 
         both = side("a").join(side("b").select("a", "b", "n_b", "marks_b"), ["a", "b"])
         bits = F.zip_with("marks_a", "marks_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
@@ -178,10 +178,10 @@ class ShingleJoin:
         one = groups.select("size", F.col("r.digest").alias("_digest"), F.col("r._id").alias("_id"))
         prefixes = signed.join(one, (F.col("digest") == F.col("_digest")) & F.col(id_col).eqNullSafe(F.col("_id")))
         busy = self._with_partners(prefixes.select("g", F.col("n").cast("int").alias("n"), "size", F.posexplode("prefix").alias("pos", "token")))
-        held = materialize(busy.join(classes.select("digest", "_id", "common", "g"), "g").drop("g"))
+        held = materialize(busy.join(classes.select("digest", "_id", "common", "g"), "g"))
 
         texts = docs.select(F.col(id_col).alias("_own"), F.col(text).alias("_text"))
-        sets = signed.where("n > 0").select("digest", "n", "marks")
+        sets = materialize(signed.where("n > 0").groupBy("digest").agg(*(F.first(c).alias(c) for c in ("n", "marks"))))
         total = classes.count()
         held = held.withColumn("root", F.col("digest"))
         links, left = None, None
@@ -198,7 +198,7 @@ class ShingleJoin:
             before, left = left, self._pairs(held)
             if left <= PAIRS_PER_CLASS * total or before is not None and left > 0.8 * before:
                 break
-        return links.unionByName(self.verified(self._expanded(held), texts, sets))
+        return links.unionByName(self.verified(self._expanded(held, sets), texts, sets))
 
     def _with_partners(self, tokens: DataFrame) -> DataFrame:
         """Prefix shingles of groups that share them with a class of similar size.
@@ -229,20 +229,33 @@ class ShingleJoin:
         sums = by_root.groupBy("token").agg(F.sum(n).alias("s"), F.sum(n * n).alias("q"))
         return int(sums.agg(F.sum(F.col("s") * F.col("s") - F.col("q"))).first()[0] or 0) // 2
 
-    def _expanded(self, held: DataFrame) -> DataFrame:
-        """Pairs of holders from different components that could still link."""
-        roots = held.groupBy("token", "root").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-        a, b = (roots.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("root", "low", "high"))) for s in "ab")
-        near = (100 * F.col("high_a") >= self.percent * F.col("low_b")) & (100 * F.col("high_b") >= self.percent * F.col("low_a"))
-        pairs = a.join(b, "token").where((F.col("root_a") < F.col("root_b")) & near).select("token", "root_a", "root_b")
+    def _close(self) -> Column:
+        """Whether the marks of two sets (``marks_a``, ``marks_b``) leave open that they link; true where one is null."""
+        bits = [F.bit_count(F.get("marks_a", F.lit(k)).bitwiseXOR(F.get("marks_b", F.lit(k)))) for k in range(MARK_BITS // 64)]
+        apart = reduce(lambda a, b: a + b, bits)
+        return F.coalesce(apart * (100 + self.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - self.percent), F.lit(True))
+
+    def _expanded(self, held: DataFrame, sets: DataFrame) -> DataFrame:
+        """Pairs of holders from different components that could still link.
+
+        Pairs are made of groups.  A group of one class has the marks and the component of that class; one of
+        several classes has none, and so is always expanded.
+        """
+        members = materialize(held.select("g", "digest", "_id", "root").distinct())
+        marked = members.join(sets.select("digest", "marks"), "digest")
+        alone = F.count(F.lit(1)) == 1
+        groups = marked.groupBy("g").agg(*(F.when(alone, F.first(c)).alias(c) for c in ("marks", "root")))
+        tokens = materialize(held.select("token", "g", "n", "pos").distinct().join(groups, "g"))
+        a, b = (tokens.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("g", "n", "pos", "marks", "root"))) for s in "ab")
+        apart = F.coalesce(F.col("root_a") != F.col("root_b"), F.lit(True))
+        order = (F.col("g_a") < F.col("g_b")) | (F.col("g_a") == F.col("g_b")) & F.col("root_a").isNull()
+        possible = self.possible(*map(F.col, ("n_a", "pos_a", "n_b", "pos_b")))
+        pairs = a.join(b, "token").where(order & apart & possible & self._close()).select("g_a", "g_b").distinct()
         one, two = (
-            held.select("token", F.col("root").alias(f"root_{s}"), *(F.col(c).alias(f"{c}_{s}") for c in ("digest", "_id", "n", "pos")))
-            for s in "ab"
+            members.select(F.col("g").alias(f"g_{s}"), F.col("digest").alias(s), F.col("_id").alias(f"{s}_id"), F.col("root").alias(f"root_{s}")) for s in "ab"
         )
-        both = pairs.join(one, ["token", "root_a"]).join(two, ["token", "root_b"])
-        possible = self.possible(*map(F.col, ("n_a", "pos_a", "n_b", "pos_b")))
-        ends = [F.col(c).alias(n) for c, n in (("digest_a", "a"), ("_id_a", "a_id"), ("digest_b", "b"), ("_id_b", "b_id"))]
-        return both.where(possible).select(*ends).distinct()
+        both = pairs.join(one, "g_a").join(two, "g_b").where("root_a != root_b AND (g_a != g_b OR a < b)")
+        return both.select("a", "a_id", "b", "b_id")
 
     def components(self, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
         """``id, n_shingles, component_id`` of every row: the smallest id that links lead to.
@@ -264,11 +277,11 @@ class ShingleJoin:
 
         Rows count one by one, whatever their ids: ids may repeat or be null, and a null id comes last.
         """
-        # stored, so that each row keeps its key however often the rows are read
-        rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-        known = self.components(rows, "_row", text).select(F.col("_row").alias("_member"), F.col("component_id").alias("_component"))
-        known = materialize(known)
-        members = known.join(rows.select("_row", F.col(id_col).alias("_id")), F.col("_member") == F.col("_row"))
+        # stored, so that each row keeps its key however often the rows are read; packed, so that no column clashes
+        rows = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("_row")))
+        known = self.components(rows.select("_row", F.col("doc")[text].alias("_text")), "_row", "_text")
+        known = materialize(known.select(F.col("_row").alias("_member"), F.col("component_id").alias("_component")))
+        members = known.join(rows.select("_row", F.col("doc")[id_col].alias("_id")), F.col("_member") == F.col("_row"))
         first = members.groupBy("_component").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_member")).alias("f"))
         copies = known.select("_member").join(first.select(F.col("f._member").alias("_first")), F.col("_member") == F.col("_first"), "left_anti")
-        return rows.join(copies, F.col("_row") == F.col("_member"), "left_anti").drop("_row")
+        return rows.join(copies, F.col("_row") == F.col("_member"), "left_anti").select("doc.*")
