@@ -19,8 +19,9 @@ from lexistat.session import output_dir
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with clauses that read as toxic."""
-    scored = toxicity.with_clauses(docs, queries.toxicity_grammar(spark, sf_dir))
-    return scored.where("score < 0.5").select(docs.columns)
+    packed = docs.select(F.struct("*").alias("doc"), "text")
+    scored = toxicity.with_clauses(packed, queries.toxicity_grammar(spark, sf_dir))
+    return scored.where("score < 0.5").select("doc.*")
 
 
 def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

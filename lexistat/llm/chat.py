@@ -101,12 +101,32 @@ def canonical_turns(records: DataFrame, id_col: str, record: str = "record", ord
     at = F.col(order) if order else F.lit(None)
     marked = records.select(F.col(id_col).alias("_id"), at.cast("long").alias("at"), F.col(record).alias("_record"),
                             fingerprint(F.col(record)).alias("_f"))
-    parsed = marked.select("_id", "at", layout.alias("layout"), F.from_json("_record", RECORD).alias("r"))
+    parsed = marked.select("_id", "at", layout.alias("layout"), F.from_json("_record", RECORD, {"maxStringLen": str(2**31 - 1)}).alias("r"))
+    return _turns(parsed, turns, id_col)
+
+
+def _turns(parsed: DataFrame, turns: str, id_col: str) -> DataFrame:
     rows = parsed.select("_id", "layout", "at", F.posexplode_outer(F.expr(turns)).alias("part", "t"))
     blank = lambda c: F.when(F.col("layout").isNotNull(), F.coalesce(F.col(c), F.lit("")))
     return rows.select(F.col("_id").alias(id_col), "layout", "at", "part", blank("t.role").alias("role"), blank("t.text").alias("text"))
 
 
+def table_turns(rows: DataFrame, id_col: str, order: str | None = None) -> DataFrame:
+    """The turns of a table whose columns are the fields of a layout, as :func:`canonical_turns` returns them.
+
+    The names of the columns select the mapping; columns that no layout knows do not count.
+    """
+    known = {field for fields, _, _ in LAYOUTS.values() for field in fields}
+    present = sorted(known & set(rows.columns))
+    layout = _fingerprints().get(hashlib.sha256(",".join(present).encode()).hexdigest())
+    if layout is None:
+        raise ValueError(f"no layout has the columns {', '.join(present) or 'of this table'}")
+    fields, _, turns = LAYOUTS[layout]
+    record = F.struct(*(F.col(f) if f in present else F.lit(None).cast("string").alias(f) for f in fields))
+    at = F.col(order) if order else F.lit(None)
+    return _turns(rows.select(F.col(id_col).alias("_id"), at.cast("long").alias("at"), F.lit(layout).alias("layout"), record.alias("r")), turns, id_col)
+
+
 def escape(text: Column) -> Column:
     """``text`` without any control string; ``unescape`` gives it back exactly."""
     return F.regexp_replace(text, CONTROL % "", r"$1$2\\")

@@ -88,9 +88,9 @@ def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 def host_verdicts(judged: DataFrame, host: str, failed: str, reject_rate: float = 0.5) -> DataFrame:
     """``host, documents, failures, rate, rejected`` from one boolean ``failed`` per document.
 
-    The prior is a beta distribution with the mean and variance of the hosts'
-    rates (each host weighted by its documents).  When the rates do not vary,
-    the prior weighs as much as all documents of an average host.
+    The prior is a beta distribution with the mean of the hosts' rates and their variance beyond
+    chance (each host weighted by its documents).  When rates vary no more than by chance, hosts tell nothing
+    about their documents, and the prior weighs as much as all documents.
     """
     hosts = judged.groupBy(host).agg(
         F.count(F.lit(1)).alias("documents"), F.sum(F.col(failed).cast("long")).alias("failures")
@@ -102,9 +102,9 @@ def host_verdicts(judged: DataFrame, host: str, failed: str, reject_rate: float
     ).first()
     documents = total["documents"] or 1
     mean = (total["failures"] or 0) / documents
-    variance = max((total["squares"] or 0.0) / documents - mean * mean, 0.0)
-    average = documents / max(total["hosts"], 1)
-    strength = max(mean * (1 - mean) / variance - 1, 1.0) if variance > 1e-12 else average
+    chance = mean * (1 - mean) * total["hosts"] / documents
+    variance = (total["squares"] or 0.0) / documents - mean * mean - chance
+    strength = min(max(mean * (1 - mean) / variance - 1, 1.0), documents) if variance > 1e-12 else documents
     shrunk = (F.col("failures") + strength * mean) / (F.col("documents") + strength)
     return hosts.withColumn("rate", shrunk).withColumn("rejected", F.col("rate") >= reject_rate)
 
@@ -136,5 +136,6 @@ def keep_documents(docs: DataFrame, text: str = "text", host: str = "source", re
         .where("rejected").select("_host")
     )
     bad = F.broadcast(verdicts) if fits(verdicts, BROADCAST_HOSTS) else verdicts
-    passed = with_text_statistics(docs, text).where(~F.col("_stats.base_failed")).drop("_stats")
-    return passed.join(bad, passed[host].eqNullSafe(bad["_host"]), "left_anti")
+    packed = docs.select(F.struct("*").alias("doc"), F.col(host).alias("_named"), F.col(text).alias("_text"))
+    passed = with_text_statistics(packed, "_text").where(~F.col("_stats.base_failed"))
+    return passed.join(bad, F.col("_named").eqNullSafe(F.col("_host")), "left_anti").select("doc.*")

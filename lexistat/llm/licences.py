@@ -144,7 +144,7 @@ def licence_findings(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id
     start = (F.col("_at") - F.col("at")).alias("start")
     runs = held.groupBy("_id", "_row", "licence", "scope", "run", "size", start).agg(F.count(F.lit(1)).alias("n")).where("n = size")
     scope = F.when(F.col("size") > 1, "paragraphs").otherwise(F.col("scope")).alias("scope")
-    found = runs.groupBy("_id", "licence", scope).agg(F.count(F.lit(1)).alias("places"))
+    found = runs.groupBy("_id", "_row", "licence", scope).agg(F.count(F.lit(1)).alias("places"))
     order = F.array_position(F.array(*map(F.lit, ("text", "paragraphs", "paragraph", "line"))), F.col("scope"))
-    widest = found.groupBy("_id", "licence").agg(F.min(F.struct(order.alias("o"), "scope", "places")).alias("w"))
+    widest = found.groupBy("_id", "_row", "licence").agg(F.min(F.struct(order.alias("o"), "scope", "places")).alias("w"))
     return widest.select(F.col("_id").alias(id_col), "licence", "w.scope", "w.places")

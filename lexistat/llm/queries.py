@@ -44,9 +44,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role and text of every turn, ``loss_sha256`` the text that a model learns.
     """
-    row = F.to_json(F.struct("turn", "role", "text"), {"ignoreNullFields": "false"})
-    records = turns.select("conv_id", "turn", row.alias("record"))
-    chats = chat.format_chats(chat.canonical_turns(records, "conv_id", order="turn"), "conv_id")
+    chats = chat.format_chats(chat.table_turns(turns.select("conv_id", "turn", "role", "text"), "conv_id", order="turn"), "conv_id")
     read = chats.select(
         "conv_id", chat.read_turns(F.col("formatted")).alias("turns"),
         chat.masked_text(F.col("formatted"), F.col("loss_mask")).alias("learned"),

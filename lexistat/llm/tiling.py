@@ -27,8 +27,10 @@ from lexistat.llm.text import window_hashes, word_hashes
 
 # Test items per block; each block reads the documents once.
 BLOCK = 20_000
-WORD = re.compile(r"\w+")
-FOUND = pa.list_(pa.struct([(n, pa.int64()) for n in ("item", "n_words", "covered", "n_tiles")]))
+# Scripts that put no blanks between words (Thai, Lao, Burmese, Khmer, kana, Han) count by character.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
+FOUND = pa.list_(pa.struct([("item", pa.string()), *((n, pa.int64()) for n in ("n_words", "covered", "n_tiles"))]))
 
 
 def words(text: str | None) -> np.ndarray:
@@ -77,35 +79,37 @@ def tiles(test: np.ndarray, doc: np.ndarray, least: int) -> list[tuple[int, int,
 
 
 class Tests:
-    """A block of test items with an index of their seeds."""
+    """A block of test items with an index of their seeds; an item of fewer words than a seed is one seed."""
 
-    def __init__(self, items: list[tuple[int, str | None]], least: int):
+    def __init__(self, items: list[tuple[str, str | None]], least: int):
         self.ids = [i for i, _ in items]
         self.words = [words(text) for _, text in items]
-        seeds = [window_hashes(w, least) for w in self.words]
-        all_seeds = np.concatenate([*seeds, np.empty(0, np.uint64)])
-        order = np.argsort(all_seeds, kind="stable")
-        self.seeds = all_seeds[order]
-        self.items = np.repeat(np.arange(len(items)), [len(s) for s in seeds])[order]
-
-    def sharing(self, windows: np.ndarray) -> list[int]:
-        """Items with a seed among ``windows``."""
-        if not len(self.seeds):
-            return []
-        at = np.minimum(np.searchsorted(self.seeds, windows), len(self.seeds) - 1)
-        hits = np.unique(windows[self.seeds[at] == windows])
-        if not len(hits):
-            return []
-        low, high = (np.searchsorted(self.seeds, hits, side) for side in ("left", "right"))
-        return np.unique(np.concatenate([self.items[a:b] for a, b in zip(low, high, strict=True)])).tolist()
-
-
-    def found_in(self, passage: str | None, least: int, threshold: float) -> list[dict]:
+        self.lengths = [min(least, len(w)) for w in self.words]
+        self.seeds: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length in set(self.lengths) - {0}:
+            chosen = [k for k, n in enumerate(self.lengths) if n == length]
+            seeds = [window_hashes(self.words[k], length) for k in chosen]
+            both = np.concatenate(seeds)
+            order = np.argsort(both, kind="stable")
+            self.seeds[length] = both[order], np.repeat(chosen, [len(s) for s in seeds])[order]
+
+    def sharing(self, doc: np.ndarray) -> list[int]:
+        """Items that have a seed in common with a document."""
+        found = []
+        for length, (seeds, items) in self.seeds.items():
+            windows = window_hashes(doc, length)
+            at = np.minimum(np.searchsorted(seeds, windows), len(seeds) - 1)
+            hits = np.unique(windows[seeds[at] == windows])
+            low, high = (np.searchsorted(seeds, hits, side) for side in ("left", "right"))
+            found += [items[a:b] for a, b in zip(low, high, strict=True)]
+        return np.unique(np.concatenate(found)).tolist() if found else []
+
+    def found_in(self, passage: str | None, threshold: float) -> list[dict]:
         """The items whose words tile ``passage`` to at least ``threshold``."""
         doc = words(passage)
         found = []
-        for k in self.sharing(window_hashes(doc, least)):
-            pieces = tiles(self.words[k], doc, least)
+        for k in self.sharing(doc):
+            pieces = tiles(self.words[k], doc, self.lengths[k])
             n, covered = len(self.words[k]), sum(p[0] for p in pieces)
             if covered >= threshold * n:
                 found.append({"item": self.ids[k], "n_words": n, "covered": covered, "n_tiles": len(pieces)})
@@ -118,9 +122,9 @@ def _search(shared: Broadcast, least: int, threshold: float) -> Callable[[Column
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = Tests(shared.value, least)
         for batch in batches:
-            yield pa.array([known.found_in(p.as_py(), least, threshold) for p in batch], FOUND)
+            yield pa.array([known.found_in(p.as_py(), threshold) for p in batch], FOUND)
 
-    return F.arrow_udf(search, "array<struct<item: long, n_words: long, covered: long, n_tiles: long>>")
+    return F.arrow_udf(search, "array<struct<item: string, n_words: long, covered: long, n_tiles: long>>")
 
 
 def _searches(tests: DataFrame, item: str, least: int, threshold: float) -> list[Callable[[Column], Column]]:
@@ -129,7 +133,7 @@ def _searches(tests: DataFrame, item: str, least: int, threshold: float) -> list
     block = F.pmod(F.xxhash64(F.col(item), F.col("text")), F.lit(blocks))
     searches = []
     for b in range(blocks):
-        part = tests.where(block == b).select(F.col(item).cast("long"), "text").collect()
+        part = tests.where(block == b).select(F.col(item).cast("string"), "text").collect()
         shared = tests.sparkSession.sparkContext.broadcast([tuple(r) for r in part])
         searches.append(_search(shared, least, threshold))
     return searches
@@ -142,7 +146,7 @@ def leaked_items(
     """``id, item, n_words, covered, coverage, n_tiles``: test items that a document holds.
 
     ``covered`` of the item's ``n_words`` words lie in tiles.  Items with fewer than ``least``
-    words have no seed and are never reported.  Items of equal text are each reported.
+    words must stand in the document whole.  Items of equal text are each reported; those without words never are.
     """
     found = [
         docs.select(F.col(id_col).alias("_id"), F.explode(search(F.col(text))).alias("t"))
@@ -150,7 +154,7 @@ def leaked_items(
     ]
     coverage = (F.col("t.covered") / F.col("t.n_words")).alias("coverage")
     return reduce(DataFrame.unionAll, found).select(
-        F.col("_id").alias(id_col), F.col("t.item").alias(item), "t.n_words", "t.covered", coverage, "t.n_tiles"
+        F.col("_id").alias(id_col), F.col("t.item").cast(tests.schema[item].dataType).alias(item), "t.n_words", "t.covered", coverage, "t.n_tiles"
     )
 
 

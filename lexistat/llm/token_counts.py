@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -118,7 +119,7 @@ def token_counts(docs: DataFrame, model_path: str, cache: str, id_col: str = "do
         .join(_cached(spark, cache, version), "digest", "left_anti")
     )
     counted = misses.select(F.lit(version).alias("model"), "digest", count_tokens(F.col("_text"), spark, model).alias("n_tokens"))
-    counted.write.mode("append").parquet(cache)
+    counted.write.parquet(f"{cache}/{version}/{uuid4().hex}")
     keyed = docs.select(
         F.col(id_col).alias("_id"), F.octet_length(whole).cast("long").alias("n_bytes"), F.unhex(F.sha2(whole, 256)).alias("digest")
     )
