@@ -6,8 +6,9 @@ the negative logarithm (base 2) of its probability after the three bytes before
 score is its mean loss under the target model minus that under the background model; the lower,
 the more it reads like the target.
 
-The counts and the losses that follow from them are tables.  Each document is reduced to its
-distinct n-grams where it lies, and these are joined to the losses; texts are never moved.
+The counts and the losses that follow from them are tables.  The losses of the ``COMMON`` most frequent n-grams
+are sent to the tasks that read the texts and summed there.  Only what is left of each document, its
+distinct rare n-grams, meets the whole table in a shuffle; texts are never moved.
 """
 
 from __future__ import annotations
@@ -18,9 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from lexistat.operators.joins import fits
 from lexistat.session import materialize
 
 # Length of an n-gram in bytes; an n-gram is kept as one number.
@@ -29,8 +29,8 @@ ORDER = 4
 SMOOTHING = 2.0
 # Bytes whose n-grams are sorted at a time.
 CHUNK = 1_000_000
-# In a join by shuffle, n-grams with more than this share of all occurrences are dealt to so many tasks.
-HOT_SHARE, SALTS = 1e-4, 64
+# N-grams whose losses are sent to every task, about; 24 bytes each.
+COMMON = 1_000_000
 
 
 def _grams(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -73,32 +73,42 @@ def count_grams(texts: DataFrame, text: str = "text") -> DataFrame:
     return read.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def document_grams(docs: DataFrame, id_col: str, text: str) -> DataFrame:
-    """``_id, _row, gram, n``: the distinct n-grams of each row; a text without bytes gives one row without an n-gram.
+def document_grams(docs: DataFrame, id_col: str, text: str, common: pa.Table) -> DataFrame:
+    """``_id, _row, gram, n, target, background``: the distinct n-grams of each row that are not ``common``.
 
-    ``_row`` tells rows of equal ids apart.
+    One more row without an n-gram has the number and the summed losses of all others.  ``_row`` tells rows
+    of equal ids apart.
     """
+    known = common.sort_by("gram")
+    shared = docs.sparkSession.sparkContext.broadcast([known.column(c).to_numpy() for c in ("gram", "target", "background")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, *losses = shared.value
         for batch in batches:
             first = 0
             for data, starts, size in _texts(batch.column(2)):
                 lengths = np.diff(np.r_[starts, len(data)])
                 both, n = np.unique((np.repeat(np.arange(size), lengths) << 8 * ORDER) | _grams(data, starts), return_counts=True)
-                empty = np.flatnonzero(lengths == 0)
-                row = pa.array(np.r_[both >> 8 * ORDER, empty] + first)
-                gram = pa.array(np.r_[both & ((1 << 8 * ORDER) - 1), empty], mask=np.arange(len(row)) >= len(both))
-                columns = [batch.column(0).take(row), batch.column(1).take(row), gram, pa.array(np.r_[n, 0 * empty])]
-                yield pa.RecordBatch.from_arrays(columns, ["_id", "_row", "gram", "n"])
+                doc, gram = both >> 8 * ORDER, both & ((1 << 8 * ORDER) - 1)
+                at = np.minimum(np.searchsorted(frequent, gram), max(len(frequent) - 1, 0))
+                found = frequent[at] == gram if len(frequent) else np.zeros(len(gram), bool)
+                sums = [np.bincount(doc[found], n[found] * loss[at[found]], size) for loss in losses]
+                rare = ~found
+                row = pa.array(np.r_[np.arange(size), doc[rare]] + first)
+                whole = np.arange(len(row)) < size
+                numbers = np.r_[np.bincount(doc[found], n[found], size).astype(np.int64), n[rare]]
+                columns = [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.r_[np.zeros(size, np.int64), gram[rare]], mask=whole), pa.array(numbers)]
+                columns += [pa.array(np.r_[total, np.zeros(rare.sum())], mask=~whole) for total in sums]
+                yield pa.RecordBatch.from_arrays(columns, ["_id", "_row", "gram", "n", "target", "background"])
                 first += size
 
     read = docs.select(F.col(id_col).alias("_id"), F.monotonically_increasing_id().alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    numbers = [StructField(name, LongType()) for name in ("_row", "gram", "n")]
+    numbers = [StructField(name, LongType()) for name in ("_row", "gram", "n")] + [StructField(name, DoubleType()) for name in ("target", "background")]
     return read.mapInArrow(count, StructType([StructField("_id", docs.schema[id_col].dataType), *numbers]))
 
 
 def matched_models(target: DataFrame, background: DataFrame) -> DataFrame:
-    """``gram, target, background, hot``: the loss of every n-gram that either table counts, under both models.
+    """``gram, target, background, n``: the loss of every n-gram that either table counts, under both models, and its background count.
 
     The larger counts are scaled down to the total of the smaller table, so that smoothing weighs the
     same in each model.
@@ -114,21 +124,15 @@ def matched_models(target: DataFrame, background: DataFrame) -> DataFrame:
         scale = min(total.values()) / total[k]
         return F.log2(F.col(f"context_{k}") * scale + SMOOTHING) - F.log2(F.col(k) * scale + SMOOTHING / 256)
 
-    hot = F.col("b") > HOT_SHARE * total["b"]
-    return materialize(counts.join(contexts, "context").select("gram", loss("t").alias("target"), loss("b").alias("background"), hot.alias("hot")))
+    return materialize(counts.join(contexts, "context").select("gram", loss("t").alias("target"), loss("b").alias("background"), F.col("b").alias("n")))
 
 
-def with_losses(grams: DataFrame, models: DataFrame) -> DataFrame:
-    """``grams`` with the losses of their n-grams; a small vocabulary is sent to the rows, a large one meets them in a shuffle."""
-    if fits(models):
-        return grams.join(F.broadcast(models), "gram", "left")
-    hot = models.where("hot").select(F.col("gram").alias("_hot"))
-    salted = grams.join(F.broadcast(hot), F.col("gram") == F.col("_hot"), "left")
-    # rows without an n-gram match nothing, so they too are dealt out
-    spread = F.col("_hot").isNotNull() | F.col("gram").isNull()
-    salted = salted.withColumn("_salt", F.when(spread, F.pmod("_row", F.lit(SALTS))).otherwise(0).cast("int"))
-    salts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
-    return salted.join(models.withColumn("_salt", F.explode(salts)), ["gram", "_salt"], "left")
+def common_losses(models: DataFrame) -> pa.Table:
+    """``gram, target, background`` of about the ``COMMON`` most frequent n-grams, never many more."""
+    share = COMMON / max(models.count(), 1)
+    if share < 1:
+        models = models.where(F.col("n") > models.agg(F.percentile_approx("n", 1 - share, 100_000)).first()[0])
+    return models.select("gram", "target", "background").toArrow()
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -138,7 +142,11 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
     Empty and null texts have no loss and the score null.
     """
     models = matched_models(count_grams(target, text), count_grams(docs, text))
-    scored = with_losses(document_grams(docs, id_col, text), models)
-    means = [(F.sum(F.col("n") * F.col(k)) / F.nullif(F.sum("n"), F.lit(0))).alias(f"{k}_loss") for k in ("target", "background")]
-    losses = scored.groupBy("_row", "_id").agg(*means)
+    parts = document_grams(docs, id_col, text, common_losses(models))
+    rare = models.select("gram", F.col("target").alias("_target"), F.col("background").alias("_background"))
+    sums = [F.coalesce(k, F.col("n") * F.col(f"_{k}")).alias(k) for k in ("target", "background")]
+    # the rows that are already summed match nothing: their places spread them over the tasks
+    met = parts.withColumn("_key", F.coalesce("gram", -1 - F.col("_row"))).join(rare, F.col("_key") == rare["gram"], "left").select("_id", "_row", "n", *sums)
+    means = [(F.sum(k) / F.nullif(F.sum("n"), F.lit(0))).alias(f"{k}_loss") for k in ("target", "background")]
+    losses = met.groupBy("_row", "_id").agg(*means)
     return losses.select(F.col("_id").alias(id_col), "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))

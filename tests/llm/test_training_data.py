@@ -72,7 +72,7 @@ def test_near_copies_equal_brute_force(spark, width, percent):
 
 
 def test_one_of_each_group_stays(spark):
-    docs = table(spark, ["a b c d e f g", "a b c d e f g", None, "", "other words here"])
+    docs = table(spark, ["a b c d e f g", "a b c d e f g", None, "", "other words here"]).withColumns({"_row": F.lit(1), "_text": F.lit("clash"), "doc": F.lit("x")})
     kept = ShingleJoin().one_of_each(docs.union(docs.where("doc_id = 0")))
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4]
@@ -91,6 +91,16 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert starts == [(0, ""), (0, ""), (0, "1 2"), (0, "not"), (3, "a b"), (5, "unl"), (7, "z y")]
 
 
+def test_groups_of_equal_prefix_are_expanded(spark, monkeypatch):
+    # no pivots help: all pairs are left to the groups, some of which have several classes
+    monkeypatch.setattr(jaccard, "PAIRS_PER_CLASS", 10**9)
+    rng = random.Random(8)
+    shared = [f"common{k}" for k in range(400)]
+    texts = [" ".join([f"rare{n % 7}", *shared, *rng.choices("xyz", k=n % 5)]) for n in range(40)] + near_copies(9, 30)
+    found = ShingleJoin(1, 90).components(table(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(texts, 1, 90)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, i) for i in range(51, 70)] + [(5, 5)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -217,9 +227,9 @@ def test_scores_prefer_the_target_language(spark):
     assert scored[0] < 0 and scored[0] < scored[4] < scored[1] and scored[2] is None and scored[3] is None
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_scores_come_from_exact_counts_of_a_growing_vocabulary(spark, monkeypatch, small):
-    monkeypatch.setattr(lm_scoring, "fits", lambda df: small)
+@pytest.mark.parametrize("common", [0, 500, 10**6])
+def test_scores_come_from_exact_counts_of_a_growing_vocabulary(spark, monkeypatch, common):
+    monkeypatch.setattr(lm_scoring, "COMMON", common)
     rng = random.Random(2)
     # more contexts than a table of 2 ** 17 places can tell apart
     texts = ["".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(20_000)) for _ in range(8)] + ["abcab", "abcab", "", None]
@@ -255,7 +265,7 @@ def test_token_counts_equal_the_library_and_come_from_the_cache(spark, out_dir):
     for _ in range(2):
         found = token_counts.token_counts(table(spark, texts), path, f"{out_dir}/cache").collect()
         assert {r.doc_id: r.n_tokens for r in found} == {i: len(library.encode(t or "")) for i, t in enumerate(texts)}
-    assert spark.read.parquet(f"{out_dir}/cache").count() == len({t or "" for t in texts})
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{out_dir}/cache").count() == len({t or "" for t in texts})
 
 
 def test_host_verdicts_and_counts(spark):
@@ -307,3 +317,37 @@ def test_marks_never_differ_more_than_sets():
         bits = sum(int(x).bit_count() for x in (jaccard.marks(ours) ^ jaccard.marks(theirs)).view(np.uint64))
         assert bits <= len(np.setxor1d(ours, theirs))
     assert not jaccard.marks(np.empty(0, np.uint64)).any()
+
+
+def test_very_long_turns_come_back(spark):
+    rows = spark.createDataFrame([(1, 0, "user"), (1, 1, "assistant")], "conv_id long, turn long, role string")
+    long = rows.withColumn("text", F.when(F.col("turn") == 1, F.repeat(F.lit("abcde"), 5_000_000)))
+    record = F.to_json(F.struct("turn", "role", "text"), {"ignoreNullFields": "false"}).alias("record")
+    for turns in (chat.table_turns(long, "conv_id", "turn"), chat.canonical_turns(long.select("conv_id", "turn", record), "conv_id", order="turn")):
+        assert sorted((r.role, r.n) for r in turns.select("role", F.length("text").alias("n")).collect()) == [("assistant", 25_000_000), ("user", 0)]
+    with pytest.raises(ValueError, match="no layout"):
+        chat.table_turns(rows.select("conv_id"), "conv_id")
+
+
+def test_repeated_ids_each_give_their_licence(spark):
+    docs = spark.createDataFrame([(1, "SPDX-License-Identifier: MIT")] * 2, "doc_id long, text string")
+    assert [tuple(r) for r in licences.licence_findings(docs, licences.known_licences(spark)).collect()] == [(1, "MIT", "text", 1)] * 2
+
+
+def test_short_items_and_scripts_without_blanks_are_found(spark):
+    # Han characters and short items, made up for the test
+    docs = table(spark, ["so two words, here", "two other words", "他说今天天气很好我们去公园走走吧", "今天很好"])
+    tests = spark.createDataFrame([("a", "Two words"), ("b", "今天天气很好我们去公园"), ("c", "!")], "item_id string, text string")
+    assert {(r.doc_id, r.item_id) for r in tiling.leaked_items(docs, tests).collect()} == {(0, "a"), (2, "b")}
+
+
+def test_hosts_that_fail_by_chance_are_not_rejected(spark):
+    rng = random.Random(1)
+    rows = [(f"h{i % 200}", rng.random() < 0.3) for i in range(600)]
+    assert host_quality.host_verdicts(spark.createDataFrame(rows, "h string, f boolean"), "h", "f").where("rejected").count() == 0
+
+
+def test_filters_keep_clashing_columns(spark):
+    docs = table(spark, [" ".join(f"word{i}" for i in range(20))]).withColumns({c: F.lit(1) for c in ("_stats", "_host", "score", "doc")})
+    kept = host_quality.keep_documents(docs)
+    assert kept.columns == docs.columns and kept.first() == docs.first()
