@@ -99,6 +99,8 @@ def quality_language_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much more every document reads like the documents labelled good than like all documents."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     good = table(spark, root, "labels").where("quality = 1").select(F.col("doc_id").alias("_good"))
+    if fits(good):  # else the planner may move all texts to meet a few labels
+        good = F.broadcast(good)
     scored = lm_scoring.cross_entropy_difference(docs, docs.join(good, F.col("doc_id") == F.col("_good"), "left_semi"))
     return scored.select("doc_id", "target_loss", "background_loss", "score")
 
