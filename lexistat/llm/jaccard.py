@@ -7,7 +7,7 @@ Two documents link when their sets of ``width``-word shingles have a Jaccard sim
 2. The shingles of a class are ordered from rare to common.  Classes that link share one of the
    first few, the *prefix*.  Classes of equal prefix and size form a *group*.
 3. Groups that share a prefix shingle and are of similar size are candidates.  A shingle may be in
-   very many groups, so first every class is checked against one *pivot* of each of its shingles,
+   very many groups, so first one class of each group is checked against one *pivot* of each of its shingles,
    which joins large sets of near copies with one comparison each.
 4. Where groups of different components still share a shingle, pairs of groups are filtered by size, by the place
    of the shingle and by 1024 bits of their sets, which tell most sets apart that cannot link.  The members of
@@ -19,15 +19,13 @@ the same links.  Shingles are compared by 64-bit hashes, sets by 128-bit digests
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexistat.llm.components import components
@@ -37,8 +35,12 @@ from lexistat.session import materialize
 
 # Bits of the table of shingle counts.
 SLOT_BITS = 18
+# A shingle is very common if its slot counts that many times the mean of all slots.
+COMMON_SLOT = 20
 # Bits of the marks that tell most unlike sets apart without their shingles.
 MARK_BITS = 1024
+# Sets above the first size also have marks of that many bits, since large sets fill the short ones.
+WIDE_FROM, WIDE_BITS = 1500, 16384
 # Pairs that share a shingle, per class, up to which the rest is expanded; above, further pivots are tried first.
 PAIRS_PER_CLASS = 500
 
@@ -71,12 +73,12 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
     return counts
 
 
-def marks(found: np.ndarray) -> np.ndarray:
+def marks(found: np.ndarray, bits: int = MARK_BITS) -> np.ndarray:
     """For each slot of hashes, whether the set has an odd number of them, as packed bits.
 
     One shingle more or less flips one bit, so two sets differ in at least as many shingles as their marks in bits.
     """
-    odd = np.bincount((found % np.uint64(MARK_BITS)).astype(np.int64), minlength=MARK_BITS) % 2
+    odd = np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -95,18 +97,20 @@ class ShingleJoin:
     def signed(self, docs: DataFrame, text: str) -> DataFrame:
         """``docs`` with ``_set``: size ``n``, ``digest`` and ``prefix`` of each text's shingle set.
 
-        ``common`` says how common even its rarest shingle is, ``g`` names the group of equal
-        prefix and size, ``marks`` are those of the whole set.
+        ``common`` says how common even its rarest shingle is, ``rare`` how many of the prefix are not very common, ``g`` names the group of equal
+        prefix and size, ``marks`` and ``wide`` are those of the whole set.
         """
         texts = docs.select(F.col(text).cast("binary").alias("_text"))
-        shared = docs.sparkSession.sparkContext.broadcast(shingle_counts(texts, self.width))
+        counted = shingle_counts(texts, self.width)
+        shared = docs.sparkSession.sparkContext.broadcast(counted)
+        often = COMMON_SLOT * max(1, int(counted.mean()))
         width, percent = self.width, self.percent
 
-        @F.arrow_udf("struct<n: long, digest: binary, common: long, g: long, prefix: array<long>, marks: array<long>>")
+        @F.arrow_udf("struct<n: long, digest: binary, common: long, rare: long, g: long, prefix: array<long>, marks: array<long>, wide: array<long>>")
         def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             longs = pa.list_(pa.int64())
-            numbers = [(name, pa.int64()) for name in ("common", "g")]
-            kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), *numbers, ("prefix", longs), ("marks", longs)])
+            numbers = [(name, pa.int64()) for name in ("common", "rare", "g")]
+            kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), *numbers, ("prefix", longs), ("marks", longs), ("wide", longs)])
             for batch in batches:
                 out = []
                 for item in batch:
@@ -116,9 +120,12 @@ class ShingleJoin:
                     first = np.lexsort((found, counts))[: n - -(-percent * n // 100) + 1]
                     digest = xxhash.xxh3_128_digest(found.tobytes()) if n else None
                     common = int(counts[first].min()) if n else 0
+                    rare = int((counts[first] <= often).sum())
                     prefix = found[first].view(np.int64)
                     group = int(np.uint64(xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=n)).view(np.int64))
-                    out.append({"n": n, "digest": digest, "common": common, "g": group, "prefix": prefix, "marks": marks(found)})
+                    wide = marks(found, WIDE_BITS) if n > WIDE_FROM else None
+                    short = marks(found, MARK_BITS)
+                    out.append({"n": n, "digest": digest, "common": common, "rare": rare, "g": group, "prefix": prefix, "marks": short, "wide": wide})
                 yield pa.array(out, kind)
 
         return docs.withColumn("_set", sign(F.col(text).cast("binary")))
@@ -139,138 +146,153 @@ class ShingleJoin:
         # otherwise the planner makes the sets of all texts before it looks for the wanted ones
         return full.asNondeterministic()(text.cast("binary"))
 
-    def alike(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The ``pairs`` without those whose marks differ in more bits than linked sets in shingles."""
+    def _close(self, kind: str) -> Column:
+        """Whether marks of two sets (``<kind>_a``, ``<kind>_b``) leave open that they link; true where one is null."""
+        bits = F.zip_with(f"{kind}_a", f"{kind}_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+        return F.coalesce(apart * (100 + self.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - self.percent), F.lit(True))
+
+    def alike(self, pairs: DataFrame, rows: DataFrame, kind: str, columns: tuple[str, ...] = ()) -> DataFrame:
+        """The ``pairs`` (``a, b``) whose marks leave open that they link, with further columns of both ends."""
         wanted = F.broadcast(pairs) if fits(pairs) else pairs
 
-        def side(key: str) -> DataFrame:
-            found = sets.join(wanted, F.col("digest") == F.col(key))
-            return found.select(*pairs.columns, F.col("n").alias(f"n_{key}"), F.col("marks").alias(f"marks_{key}"))
+        def end(side: str) -> DataFrame:
+            found = rows.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n", kind, *columns)))
+            return found.join(wanted, side)
 
-        both = side("a").join(side("b").select("a", "b", "n_b", "marks_b"), ["a", "b"])
-        bits = F.zip_with("marks_a", "marks_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-        apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-        return both.where(apart * (100 + self.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - self.percent)).select(*pairs.columns)
+        both = end("a").join(end("b"), ["a", "b"]).where(self._close(kind))
+        return both.select("a", "b", *(f"{c}_{side}" for side in "ab" for c in columns))
 
-    def verified(self, pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
-        """Those of the candidate ``pairs`` (``a, a_id, b, b_id``) that link.
+    def verified(self, pairs: DataFrame, texts: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
+        """Those of the candidate ``pairs`` (``a, b, marked``) that link; ``marked`` if their short marks were compared.
 
         Only the sets of candidates with similar marks are made, and each pair moves one set to the other.
         """
-        pairs = materialize(self.alike(materialize(pairs), sets))
+        pairs = materialize(pairs)
+        unlike_gone = self.alike(pairs.where("NOT marked").select("a", "b"), classes, "marks")
+        left = materialize(pairs.where("marked").select("a", "b").unionByName(unlike_gone))
+        pairs = materialize(self.alike(left, signed, "wide", ("digest", "id")))
 
         def side(wanted: DataFrame, key: str) -> DataFrame:
             if fits(wanted):
                 wanted = F.broadcast(wanted)
-            found = texts.join(wanted, F.col("_own").eqNullSafe(F.col(f"{key}_id"))).withColumn("_s", self.sets(F.col("_text")))
-            return found.where(F.col("_s.digest") == F.col(key)).withColumn(f"_{key}", F.col("_s.shingles"))
+            found = texts.join(wanted, F.col("_own").eqNullSafe(F.col(f"id_{key}"))).withColumn("_s", self.sets(F.col("_text")))
+            return found.where(F.col("_s.digest") == F.col(f"digest_{key}")).withColumn(f"_{key}", F.col("_s.shingles"))
 
-        both = side(pairs, "a").select("a", "b", "_a").join(side(pairs.select("b", "b_id").distinct(), "b").select("b", "_b"), "b")
+        one = side(pairs.select("a", "digest_a", "id_a", "b"), "a").select("a", "b", "_a")
+        both = one.join(side(pairs.select("b", "digest_b", "id_b").distinct(), "b").select("b", "_b"), "b")
         shared = F.size(F.array_intersect("_a", "_b"))
         enough = shared * (100 + self.percent) >= (F.size("_a") + F.size("_b")) * self.percent
         return materialize(both.where(enough).select("a", "b"))
 
-    def links(self, docs: DataFrame, signed: DataFrame, id_col: str, text: str) -> DataFrame:
-        """Links (``a, b``) between classes that connect all classes that any links connect."""
-        first = [F.first(c).alias(c) for c in ("n", "common", "g")]
-        classes = signed.where("n > 0").groupBy("digest").agg(F.min(id_col).alias("_id"), *first)
-        groups = classes.groupBy("g").agg(F.min(F.struct("digest", "_id")).alias("r"), F.count(F.lit(1)).alias("size"))
-        one = groups.select("size", F.col("r.digest").alias("_digest"), F.col("r._id").alias("_id"))
-        prefixes = signed.join(one, (F.col("digest") == F.col("_digest")) & F.col(id_col).eqNullSafe(F.col("_id")))
-        busy = self._with_partners(prefixes.select("g", F.col("n").cast("int").alias("n"), "size", F.posexplode("prefix").alias("pos", "token")))
-        held = materialize(busy.join(classes.select("digest", "_id", "common", "g"), "g"))
-
-        texts = docs.select(F.col(id_col).alias("_own"), F.col(text).alias("_text"))
-        sets = materialize(signed.where("n > 0").groupBy("digest").agg(*(F.first(c).alias(c) for c in ("n", "marks"))))
+    def links(self, classes: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+        """Links (``a, b``) between classes that connect all classes that any links connect.
+
+        A group is named by the smallest key of its classes, ``r``.
+        """
+        groups = classes.groupBy("g").agg(F.min("key").alias("r"), F.count(F.lit(1)).alias("size"))
+        first = signed.join(groups.select("r", "size"), F.col("key") == F.col("r"))
+        held = materialize(self._with_partners(first.select("r", "n", "size", "common", "rare", F.posexplode("prefix").alias("pos", "token"))))
+        members = classes.join(groups.where("size > 1"), "g").select("key", "r", F.col("key").alias("root"))
+        members = materialize(members)
         total = classes.count()
-        held = held.withColumn("root", F.col("digest"))
+        held = held.withColumn("root", F.when(F.col("size") == 1, F.col("r")))
         links, left = None, None
         for attempt in range(64):
-            # edited copies have rare shingles of their own, their original has not: it links to most of them
-            rank = F.xxhash64("digest", F.lit(attempt)) if attempt else F.col("common")
-            pivots = held.groupBy("token").agg(F.max(F.struct(rank.alias("rank"), "digest", "_id", "n", "root", "pos")).alias("p"))
-            possible = self.possible(*map(F.col, ("n", "pos", "p.n", "p.pos")))
-            stars = held.join(pivots, "token").where((F.col("root") != F.col("p.root")) & possible)
-            ends = [F.col(c).alias(n) for c, n in (("digest", "a"), ("_id", "a_id"), ("p.digest", "b"), ("p._id", "b_id"))]
-            new = self.verified(stars.select(*ends).distinct(), texts, sets)
+            new = self.verified(self._stars(held, members, attempt), texts, classes, signed)
             links = new if links is None else links.unionByName(new)
-            held = self._apart(held.drop("root"), links)
-            before, left = left, self._pairs(held)
+            held, members = self._apart(held, members, components(links))
+            before, left = left, self._pairs(held, "token", "size") + self._pairs(members, "r", F.lit(1))
             if left <= PAIRS_PER_CLASS * total or before is not None and left > 0.8 * before:
                 break
-        return links.unionByName(self.verified(self._expanded(held, sets), texts, sets))
+        return links.unionByName(self.verified(self._expanded(held, members, classes), texts, classes, signed))
 
     def _with_partners(self, tokens: DataFrame) -> DataFrame:
         """Prefix shingles of groups that share them with a class of similar size.
 
-        Sizes fall into bands so wide that similar sizes lie in the same or in neighbouring
-        bands.  A bit mask says in which bands a shingle occurs; if it has more holders than bands,
-        some band may have two.
+        If any holder of a shingle is of similar size, the next smaller or larger one is.  Very common shingles are
+        sure to have several holders; they stay without a look and are spread over all tasks.
         """
-        band = F.floor(F.log(F.col("n")) / math.log(100 / self.percent + 1e-9)).cast("int")
-        bit = lambda b: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(b, F.lit(64)).cast("int"))
-        found = tokens.groupBy("token").agg(F.bit_or(bit(band)).alias("bands"), F.sum("size").alias("holders"))
-        several = found.where("holders > 1")
-        beside = F.col("bands").bitwiseAND(bit(band - 1).bitwiseOR(bit(band + 1))) != 0
-        partner = (F.col("holders") > F.bit_count("bands")) | beside
-        return tokens.join(several, "token").where(partner).select("g", "n", "pos", "token")
-
-    def _apart(self, held: DataFrame, links: DataFrame) -> DataFrame:
-        """Holders of the shingles that still occur in more than one component, with their ``root``."""
-        roots = components(links)
-        rooted = held.join(roots, F.col("digest") == F.col("node"), "left").select(*held.columns, F.coalesce("root", "digest").alias("root"))
-        several = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        return materialize(rooted.join(several.select("token"), "token"))
-
-    def _pairs(self, held: DataFrame) -> int:
-        """How many pairs of holders share a shingle but no component."""
-        by_root = held.groupBy("token", "root").count()
-        n = F.col("count").cast("double")
-        sums = by_root.groupBy("token").agg(F.sum(n).alias("s"), F.sum(n * n).alias("q"))
+        spread = F.when(F.col("pos") >= F.col("rare"), F.col("r"))
+        by_size = Window.partitionBy("token", "spread").orderBy("n")
+        smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
+        similar = (smaller * 100 >= F.col("n") * self.percent) | (F.col("n") * 100 >= larger * self.percent)
+        partner = F.col("spread").isNotNull() | (F.col("size") > 1) | F.coalesce(similar, F.lit(False))
+        plain = [c for c in tokens.columns if c != "rare"]
+        return tokens.select(*plain, spread.alias("spread")).select("*", partner.alias("partner")).where("partner").select(*plain)
+
+    def _stars(self, held: DataFrame, members: DataFrame, attempt: int) -> DataFrame:
+        """One candidate for each group and shingle, the shingle's pivot, and one for each class of a larger group."""
+        # edited copies have rare shingles of their own, their original has not: it links to most of them
+        rank = F.xxhash64("r", F.lit(attempt)) if attempt else F.col("common")
+        pivots = held.groupBy("token").agg(F.max(F.struct(rank.alias("rank"), "r", "n", "root", "pos")).alias("p"))
+        apart = F.coalesce(F.col("root") != F.col("p.root"), F.lit(True)) & (F.col("r") != F.col("p.r"))
+        possible = self.possible(*map(F.col, ("n", "pos", "p.n", "p.pos")))
+        between = held.join(pivots, "token").where(apart & possible).select(F.col("r").alias("a"), F.col("p.r").alias("b"))
+        middle = members.groupBy("r").agg(F.max(F.struct(F.xxhash64("key", F.lit(attempt)), "key", "root")).alias("p"))
+        within = members.join(middle, "r").where(F.col("root") != F.col("p.root")).select(F.col("key").alias("a"), F.col("p.key").alias("b"))
+        return between.unionByName(within).distinct().withColumn("marked", F.lit(False))
+
+    def _apart(self, held: DataFrame, members: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Holders of the shingles that still occur in more than one component, and the classes of larger groups.
+
+        Both get their ``root``; that of a group is null if its classes lie in several components.
+        """
+        members = materialize(
+            members.drop("root").join(roots, F.col("key") == F.col("node"), "left").select("key", "r", F.coalesce("root", "key").alias("root"))
+        )
+        low, high = F.min("root"), F.max("root")
+        larger = members.groupBy(F.col("r").alias("node")).agg(F.when(low == high, low).alias("root"))
+        known = roots.join(larger, "node", "left_anti").unionByName(larger)
+        root = F.when(F.col("node").isNull(), F.col("r")).otherwise(F.col("_root")).alias("root")
+        plain = held.drop("root")
+        rooted = plain.join(known.withColumnRenamed("root", "_root"), F.col("r") == F.col("node"), "left").select(*plain.columns, root)
+        several = rooted.groupBy("token").agg(low.alias("low"), high.alias("high"), F.count("root").alias("settled"), F.count(F.lit(1)).alias("n_all"))
+        several = several.where("low != high OR settled < n_all")
+        return materialize(rooted.join(several.select("token"), "token")), members
+
+    def _pairs(self, rows: DataFrame, shared: str, size: str | Column) -> int:
+        """How many pairs of classes share a value of the column but no component."""
+        own = rows.groupBy(shared, F.coalesce("root", "r").alias("root")).agg(F.sum(size).cast("double").alias("n"))
+        sums = own.groupBy(shared).agg(F.sum("n").alias("s"), F.sum(F.col("n") * F.col("n")).alias("q"))
         return int(sums.agg(F.sum(F.col("s") * F.col("s") - F.col("q"))).first()[0] or 0) // 2
 
-    def _close(self) -> Column:
-        """Whether the marks of two sets (``marks_a``, ``marks_b``) leave open that they link; true where one is null."""
-        bits = [F.bit_count(F.get("marks_a", F.lit(k)).bitwiseXOR(F.get("marks_b", F.lit(k)))) for k in range(MARK_BITS // 64)]
-        apart = reduce(lambda a, b: a + b, bits)
-        return F.coalesce(apart * (100 + self.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - self.percent), F.lit(True))
-
-    def _expanded(self, held: DataFrame, sets: DataFrame) -> DataFrame:
-        """Pairs of holders from different components that could still link.
+    def _expanded(self, held: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
+        """Pairs of classes from different components that could still link.
 
-        Pairs are made of groups.  A group of one class has the marks and the component of that class; one of
-        several classes has none, and so is always expanded.
+        Pairs are made and filtered as pairs of groups.  Then the groups of several classes are expanded, which have
+        no marks of their own.
         """
-        members = materialize(held.select("g", "digest", "_id", "root").distinct())
-        marked = members.join(sets.select("digest", "marks"), "digest")
-        alone = F.count(F.lit(1)) == 1
-        groups = marked.groupBy("g").agg(*(F.when(alone, F.first(c)).alias(c) for c in ("marks", "root")))
-        tokens = materialize(held.select("token", "g", "n", "pos").distinct().join(groups, "g"))
-        a, b = (tokens.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("g", "n", "pos", "marks", "root"))) for s in "ab")
+        marks = classes.select(F.col("key").alias("r"), "marks")
+        known = held.join(marks, "r").withColumn("marks", F.when(F.col("size") == 1, F.col("marks")))
+        tokens = materialize(known.select("token", "r", "n", "pos", "root", "marks"))
+        a, b = (tokens.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("r", "n", "pos", "root", "marks"))) for s in "ab")
         apart = F.coalesce(F.col("root_a") != F.col("root_b"), F.lit(True))
-        order = (F.col("g_a") < F.col("g_b")) | (F.col("g_a") == F.col("g_b")) & F.col("root_a").isNull()
+        order = (F.col("r_a") < F.col("r_b")) | (F.col("r_a") == F.col("r_b")) & F.col("root_a").isNull()
         possible = self.possible(*map(F.col, ("n_a", "pos_a", "n_b", "pos_b")))
-        pairs = a.join(b, "token").where(order & apart & possible & self._close()).select("g_a", "g_b").distinct()
-        one, two = (
-            members.select(F.col("g").alias(f"g_{s}"), F.col("digest").alias(s), F.col("_id").alias(f"{s}_id"), F.col("root").alias(f"root_{s}")) for s in "ab"
-        )
-        both = pairs.join(one, "g_a").join(two, "g_b").where("root_a != root_b AND (g_a != g_b OR a < b)")
-        return both.select("a", "a_id", "b", "b_id")
+        pairs = a.join(b, "token").where(order & apart & possible & self._close("marks")).select("r_a", "root_a", "r_b", "root_b").distinct()
+        one, two = (members.select(F.col("r").alias(f"r_{s}"), F.col("key").alias(s), F.col("root").alias(f"own_{s}")) for s in "ab")
+        ends = [F.coalesce(s, f"r_{s}").alias(s) for s in "ab"]
+        roots = [F.coalesce(f"own_{s}", f"root_{s}").alias(f"root_{s}") for s in "ab"]
+        marked = (F.col("own_a").isNull() & F.col("own_b").isNull()).alias("marked")
+        both = pairs.join(one, "r_a", "left").join(two, "r_b", "left").select("r_a", "r_b", *ends, *roots, marked)
+        return both.where("root_a != root_b AND (r_a != r_b OR a < b)").select("a", "b", "marked")
 
     def components(self, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
         """``id, n_shingles, component_id`` of every row: the smallest id that links lead to.
 
         Texts without words link with nothing.
         """
-        signed = materialize(self.signed(docs.select(id_col, text), text).select(id_col, "_set.*"))
-        roots = components(self.links(docs, signed, id_col, text))
-        rooted = (
-            signed.select(id_col, "n", "digest").join(roots, F.col("digest") == F.col("node"), "left")
-            .select(id_col, "n", F.coalesce("root", "digest").alias("root"))
-        )
-        least = rooted.where("root IS NOT NULL").groupBy(F.col("root").alias("_root")).agg(F.min(id_col).alias("least"))
-        joined = rooted.join(least, F.col("root") == F.col("_root"), "left")
-        return joined.select(id_col, F.col("n").alias("n_shingles"), F.coalesce("least", id_col).alias("component_id"))
+        signed = materialize(self.signed(docs.select(id_col, text), text).select(F.col(id_col).alias("id"), "_set.*", F.monotonically_increasing_id().alias("key")))
+        same = [F.first(c).alias(c) for c in ("n", "g", "marks")]
+        classes = signed.where("n > 0").groupBy("digest").agg(F.min("key").alias("key"), F.min("id").alias("id"), *same)
+        classes = materialize(classes)
+        roots = components(self.links(classes, signed, docs.select(F.col(id_col).alias("_own"), F.col(text).alias("_text"))))
+        rooted = classes.join(roots, F.col("key") == F.col("node"), "left").select("digest", "id", F.coalesce("root", "key").alias("root"))
+        least = rooted.groupBy("root").agg(F.min("id").alias("least"))
+        named = rooted.join(least, "root").select(F.col("digest").alias("_digest"), "least")
+        joined = signed.select("id", "n", "digest").join(named, F.col("digest") == F.col("_digest"), "left")
+        return joined.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
 
     def one_of_each(self, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
         """The rows of ``docs`` without near copies: of each component, the row of the smallest id stays.
