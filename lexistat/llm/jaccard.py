@@ -306,4 +306,7 @@ class ShingleJoin:
         members = known.join(rows.select("_row", F.col("doc")[id_col].alias("_id")), F.col("_member") == F.col("_row"))
         first = members.groupBy("_component").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_member")).alias("f"))
         copies = known.select("_member").join(first.select(F.col("f._member").alias("_first")), F.col("_member") == F.col("_first"), "left_anti")
+        copies = materialize(copies)
+        if fits(copies):  # else the planner may move all texts to drop a few
+            copies = F.broadcast(copies)
         return rows.join(copies, F.col("_row") == F.col("_member"), "left_anti").select("doc.*")
