@@ -101,6 +101,14 @@ def test_groups_of_equal_prefix_are_expanded(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(texts, 1, 90)
 
 
+def test_wide_marks_and_very_common_shingles_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "WIDE_FROM", 3)
+    monkeypatch.setattr(jaccard, "COMMON_SLOT", 0)
+    texts = near_copies(4, 40)
+    found = ShingleJoin(3, 80).components(table(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(texts, 3, 80)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, i) for i in range(51, 70)] + [(5, 5)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
