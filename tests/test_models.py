@@ -134,3 +134,22 @@ def test_rare_training_words_decide_a_language(spark):
     labels = spark.createDataFrame([(1, "aa"), (2, "bb")], "file_id long, lang_code string")
     found = {r.file_id: r.lang_code for r in langid.predict(counts, *langid.train(counts, labels)).collect()}
     assert (found[6], found[7]) == ("aa", "bb")
+
+
+def test_files_with_common_words_are_not_compared(spark):
+    import random
+
+    from lexistat.operators.pairs import pairs_within
+    from lexistat.operators.similarity import _equal_parts
+
+    draw = random.Random(5)
+    sets = {i: set(draw.sample(range(200), 80)) for i in range(300)}
+    for i in range(0, 100, 10):  # a near copy: 72 words of 80 in common, Jaccard exactly 0.9
+        sets[1000 + i] = set(sorted(sets[i])[:72])
+    rows = spark.createDataFrame([(i, f"w{w}") for i, s in sets.items() for w in s], "file_id long, word string")
+    sizes = spark.createDataFrame([(i, len(s)) for i, s in sets.items()], "file_id long, _size long")
+    pairs = pairs_within(_equal_parts(rows, sizes, 0.9), "bucket", "file_id").select("a", "b").distinct()
+    met = {tuple(r) for r in pairs.collect()}
+    assert {(i, 1000 + i) for i in range(0, 100, 10)} <= met
+    assert len(met) < len(sets)
+    assert {(r.file_id_a, r.file_id_b) for r in near_duplicates(rows).collect()} == {(i, 1000 + i) for i in range(0, 100, 10)}
