@@ -153,3 +153,11 @@ def test_files_with_common_words_are_not_compared(spark):
     assert {(i, 1000 + i) for i in range(0, 100, 10)} <= met
     assert len(met) < len(sets)
     assert {(r.file_id_a, r.file_id_b) for r in near_duplicates(rows).collect()} == {(i, 1000 + i) for i in range(0, 100, 10)}
+
+
+def test_all_centres_are_compared_in_one_row_per_word(spark):
+    vectors = spark.createDataFrame([(1, "a", 0.6), (1, "b", 0.8), (2, "a", 1.0), (3, "c", 1.0)], "file_id long, word string, w double")
+    centres = spark.createDataFrame([(0, "a", 1.0), (1, "b", 1.0), (2, "a", 1.0)], "cluster int, word string, c double")
+    best = clusters._assign(vectors, centres, 3)
+    assert sorted(tuple(r) for r in best.collect()) == [(1, 1, 0.8), (2, 0, 1.0)]
+    assert "Window" not in best._jdf.queryExecution().executedPlan().toString()
