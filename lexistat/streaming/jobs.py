@@ -21,6 +21,7 @@ from lexistat.operators.counts import remove_stopwords
 from lexistat.operators.ranking import rank_documents, rare_words, top_words
 from lexistat.operators.reports import frequency_lines
 from lexistat.operators.stopwords import stopwords_by_language
+from lexistat.session import materialize
 from lexistat.sources.shelf import SHELF_LINES
 from lexistat.streaming.state import CorpusState
 
@@ -83,9 +84,9 @@ def daily_words(state: CorpusState) -> DataFrame:
     return view.select("lang", "day", F.col("n").alias("words"))
 
 
-def document_counts(state: CorpusState) -> DataFrame:
-    """``lang, doc_id, word, n`` of the current versions."""
-    view = state.view(DOC_COUNTS)
+def document_counts(state: CorpusState, only: DataFrame | None = None) -> DataFrame:
+    """``lang, doc_id, word, n`` of the current versions, or of the documents ``only`` (``lang, doc_id``)."""
+    view = state.view(DOC_COUNTS, only=only)
     return view if view is not None else _empty(state.spark, "lang string, doc_id string, word string, n long")
 
 
@@ -139,9 +140,8 @@ def report_documents(lines: DataFrame, state: CorpusState, out: str, checkpoint:
     def publish(batch_id: int) -> None:
         spark = state.spark
         delta = spark.read.parquet(f"{state.path}/deltas/{DOC_COUNTS}").where(F.col("batch") == batch_id)
-        touched = delta.select("lang", "doc_id").distinct()
-        counts = document_counts(state).join(touched, ["lang", "doc_id"], "left_semi")
-        ranked = rank_documents(counts, ["lang", "doc_id"]).withColumnRenamed("rank", "pos")
+        touched = materialize(delta.select("lang", "doc_id").distinct())
+        ranked = rank_documents(document_counts(state, touched), ["lang", "doc_id"]).withColumnRenamed("rank", "pos")
         rows = frequency_lines(ranked).select("lang", "doc_id", "word", "n", "pos", "value")
         writer = {"partitionOverwriteMode": "dynamic"}
         rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").options(**writer).partitionBy(

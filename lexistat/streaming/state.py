@@ -33,6 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexistat.operators.joins import fits
 from lexistat.operators.tokens import words
 from lexistat.session import materialize
 from lexistat.sources.lines import distinct_lines
@@ -117,7 +118,7 @@ class CorpusState:
         table = table.where(F.col("batch") <= upto)
         if files is not None:
             keys = files.select("file_id", (F.pmod(F.col("file_id"), F.lit(FILE_BUCKETS))).alias("bucket"))
-            table = table.join(keys, ["bucket", "file_id"], "left_semi")
+            table = table.join(F.broadcast(keys) if fits(keys) else keys, ["bucket", "file_id"], "left_semi")
         return table.groupBy("file_id", "word").agg(F.sum("n").cast("long").alias("n"))
 
     def _snapshot_batches(self, name: str) -> list[int]:
@@ -131,10 +132,11 @@ class CorpusState:
                     found.add(int(part[len("batch="):]))
         return sorted(found)
 
-    def view(self, name: str, upto: int | None = None) -> DataFrame | None:
+    def view(self, name: str, upto: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
         """A view's table after batch ``upto`` (default: the latest): the latest snapshot plus later deltas.
 
-        Keys whose total is zero are dropped.
+        Keys whose total is zero are dropped.  With ``only``, a table of some of the view's keys, other rows
+        are left out before anything is summed.
         """
         table = self._read(f"deltas/{name}")
         if table is None:
@@ -149,6 +151,8 @@ class CorpusState:
             parts = table.where(F.col("batch") > snaps[-1]).select(*keys, "dn").unionByName(
                 snapshot.select(*keys, F.col("n").alias("dn"))
             )
+        if only is not None:
+            parts = parts.join(F.broadcast(only) if fits(only) else only, only.columns, "left_semi")
         summed = parts.groupBy(*keys).agg(F.sum("dn").cast("long").alias("n"))
         return summed.where(F.col("n") != 0)
 
@@ -179,7 +183,7 @@ class CorpusState:
         ``"-"``, such as ``("-", "lang", "day")`` for totals without words).
         """
         spark = self.spark
-        new_lines = distinct_lines(lines)
+        new_lines = distinct_lines(lines).persist()  # read for words and twice for its files
         fw = words(new_lines, keep=["file_id"]).groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("n"))
         fw = fw.withColumn("bucket", F.pmod(F.col("file_id"), F.lit(FILE_BUCKETS))).withColumn("batch", F.lit(batch_id))
         self._write(fw.repartition("bucket"), "file_words", "batch", "bucket")
@@ -219,3 +223,4 @@ class CorpusState:
                 whole = self.view(name, batch_id)
                 if whole is not None:
                     self._write(whole.withColumn("batch", F.lit(batch_id)), f"snapshots/{name}", "batch")
+        new_lines.unpersist()
