@@ -7,13 +7,23 @@ read in name order give the lines in order.  The lines of a single-file report a
 in ranges and stored by many tasks; one task then copies the ranges in order.
 Reports are written in overwrite mode, so a rerun, also after a stop,
 replaces the earlier report.
+
+A corpus has as many grouped reports as documents.  On a local or mounted disk Hadoop starts a process for
+the permissions of every new file and folder, and moves all folders in one thread at the end, so there the tasks
+write the files of grouped reports themselves, straight to their place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import re
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexistat.functions.text import frequency_line, ranking_line
@@ -30,12 +40,63 @@ def ranking_lines(ranking: DataFrame) -> DataFrame:
     return ranking.withColumn("value", ranking_line("rank", "word", "n"))
 
 
+def _disk_folder(spark: SparkSession, path: str) -> str | None:
+    """``path`` as a folder of a local or mounted disk; None if it lies in another store."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def _partition_folder(column: str, value: str | None) -> str:
+    """The folder name that Spark gives to a partition, and reads back as its value."""
+    escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda found: f"%{ord(found[0]):02X}", value or "")
+    return f"{column}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str | None, ...], bytes]]:
+    """The groups of a sorted batch ``by, value``, each with its lines as one text."""
+    *keys, lines = batch.columns
+    ends = sorted({end for key in keys for end in pc.run_end_encode(key).run_ends.to_pylist()})
+    starts = [0, *ends[:-1]]
+    groups = zip(*(key.take(pa.array(starts[: len(ends)], pa.int64())).to_pylist() for key in keys))
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), lines), b"\n")
+    return zip(groups, texts.to_pylist())
+
+
+def _group_writer(folder: str, by: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that writes sorted rows ``by, value`` as one file per group, and returns no rows.
+
+    A file gets its name when it is whole, so a repeated attempt replaces it with the same lines.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        name = f"part-{task.partitionId():05d}.txt"
+        texts = (found for batch in batches for found in _texts(batch))
+        for group, parts in groupby(texts, key=lambda found: found[0]):
+            place = os.path.join(folder, *map(_partition_folder, by, group))
+            os.makedirs(place, exist_ok=True)
+            unfinished = f"{place}/.{name}.{task.taskAttemptId()}"
+            with open(unfinished, "wb") as file:
+                file.writelines(text + b"\n" for _, text in parts)
+            os.replace(unfinished, f"{place}/{name}")
+        yield from ()
+
+    return write
+
+
 def write_grouped_report(df: DataFrame, path: str, by: Sequence[str], order: str) -> None:
     """One report per ``by`` group below ``path``, lines in ``order`` order."""
     by = list(by)
-    ranged = df.select(*by, order, "value").repartitionByRange(*[F.col(c).asc_nulls_first() for c in [*by, order]])
-    ranged = ranged.sortWithinPartitions(*by, order)
-    ranged.select(*by, "value").write.mode("overwrite").partitionBy(*by).text(path)
+    keys = [F.nullif(F.col(c).cast("string"), F.lit("")).alias(c) for c in by]  # both have the same folder
+    ranged = df.select(*keys, order, "value").repartitionByRange(*[F.col(c).asc_nulls_first() for c in [*by, order]])
+    lines = ranged.sortWithinPartitions(*by, order).select(*by, "value")
+    folder = _disk_folder(df.sparkSession, path)
+    if folder is not None:
+        encoded = lines.withColumn("value", F.coalesce("value", F.lit("")).cast("binary"))
+        lines = encoded.mapInArrow(_group_writer(folder, by), ", ".join(f"`{c}` string" for c in [*by, "value"]))
+    # with the tasks' own files no rows are left here, but the earlier reports are still replaced
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).text(path)
 
 
 def write_single_report(df: DataFrame, path: str, order: str) -> None:

@@ -105,3 +105,24 @@ def test_single_report_joins_sorted_ranges_in_order(spark, tmp_path):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     (part,) = (tmp_path / "report").glob("part-*")
     assert part.read_text().splitlines() == [f"line {i}" for i in range(5000)]
+
+
+def test_a_grouped_report_is_one_file_in_the_folder_that_spark_names(spark, tmp_path):
+    from lexistat.operators.reports import write_grouped_report
+
+    names = ["a b.txt", "50% = half?.txt", "[x] {y} ^z'\".txt", "tab\there: #1*.txt", "Ї’ж+é.txt", "back\\slash/x", "", None]
+    rows = [("de", name, i, f"{name} line {i}") for name in names for i in range(3)]
+    lines = spark.createDataFrame(rows, "lang string, doc_id string, pos long, value string")
+    lines.select("lang", "doc_id", "value").write.partitionBy("lang", "doc_id").text(str(tmp_path / "spark"))
+    write_grouped_report(lines.where("pos < 1"), str(tmp_path / "own"), ["lang", "doc_id"], "pos")
+    write_grouped_report(lines.where("doc_id <> 'a b.txt' OR doc_id IS NULL"), str(tmp_path / "own"), ["lang", "doc_id"], "pos")
+    folders = {f.name for f in (tmp_path / "spark/lang=de").iterdir()} - {"doc_id=a b.txt"}
+    assert {f.name for f in (tmp_path / "own/lang=de").iterdir()} == folders
+    for folder in folders:
+        (part,) = (tmp_path / "own/lang=de" / folder).iterdir()
+        lines_there = part.read_text().splitlines()
+        assert [line[-1] for line in lines_there] == sorted(line[-1] for line in lines_there)
+        assert sorted(lines_there) == sorted(report_lines(glob.escape(str(tmp_path / "spark/lang=de" / folder))))
+    read = spark.read.text(str(tmp_path / "own"))
+    assert read.count() == 3 * (len(names) - 1)
+    assert {r["doc_id"] for r in read.collect()} == {n or None for n in names[1:]}
