@@ -19,6 +19,11 @@ from lexistat.session import materialize
 KEY = ["file_id", "line_no"]
 
 
+def line_copies(lines: DataFrame) -> DataFrame:
+    """``file_id, line_no, copies``: how often each line was delivered.  Only the keys move between tasks."""
+    return lines.groupBy(*KEY).agg(F.count(F.lit(1)).alias("copies"))
+
+
 @dataclass(frozen=True)
 class Repeated:
     """Lines delivered more than once: ``keys`` (``file_id, line_no, copies``) and the numbers of copies that occur.
@@ -33,7 +38,12 @@ class Repeated:
     @classmethod
     def of(cls, lines: DataFrame) -> "Repeated":
         """The repeated lines of ``lines``, stored, because they are counted first and then joined."""
-        keys = materialize(lines.groupBy(*KEY).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+        return cls.among(line_copies(lines))
+
+    @classmethod
+    def among(cls, counted: DataFrame) -> "Repeated":
+        """The same from a table of :func:`line_copies`."""
+        keys = materialize(counted.where("copies > 1").select(*KEY, "copies"))
         found = keys.groupBy("copies").count().collect()  # one row for each number of copies
         small = sum(r["count"] for r in found) <= BROADCAST_ROWS
         return cls(F.broadcast(keys) if small else keys, tuple(sorted(r["copies"] for r in found)), small)

@@ -1,9 +1,8 @@
 """Streaming jobs over arriving line rows.
 
 Each job reads line rows (``file_id, line_no, line``, a fixed schema) as a
-stream, drops rows already delivered with Structured Streaming's stateful
-``dropDuplicates`` (its state lives in the query's checkpoint), and hands each
-micro-batch to :class:`CorpusState`, whose writes are keyed by batch id.
+stream and hands each micro-batch to :class:`CorpusState`, which counts rows
+delivered again only once and whose writes are keyed by batch id.
 After a stop, the query restarts from its checkpoint: committed batches are
 not read again, and a batch that was cut short is replayed and overwrites
 its own partitions, so nothing is counted twice.
@@ -56,9 +55,8 @@ def start(
         if after_batch is not None:
             after_batch(batch_id)
 
-    deduped = lines.select("file_id", "line_no", "line").dropDuplicates(["file_id", "line_no"])
     return (
-        deduped.writeStream.foreachBatch(process)
+        lines.select("file_id", "line_no", "line").writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -11,9 +11,12 @@ State kept below one folder, every table partitioned by batch id so that a
 replayed batch (after a stop) overwrites its own partitions and never counts
 twice:
 
+* ``line_keys``: the keys of the lines that each batch brought, so that a line
+  delivered again, in the same or a later batch, is counted once;
+* ``line_files``: the file versions of those lines.  Only if a file got lines
+  in several batches are the keys of earlier batches read;
 * ``file_words``: occurrences of each word in the new lines of each file
-  version, per batch (also partitioned by a hash bucket of ``file_id``, so
-  reading the counts of a few files prunes the other buckets);
+  version, per batch;
 * ``horizon``: the latest arrival time seen up to each batch;
 * ``deltas/<view>``: signed count changes of a view (for example per
   ``(lang, word)``).  A file that stays current adds its new lines' counts, a
@@ -34,13 +37,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexistat.operators.joins import fits
-from lexistat.operators.tokens import words
 from lexistat.session import materialize
-from lexistat.sources.lines import distinct_lines
+from lexistat.sources.lines import KEY, Repeated, line_copies, line_word_counts
 from lexistat.sources.selection import classify_files
 
-# Buckets of file_id in the per-file word table.
-FILE_BUCKETS = 16
+LINE_KEYS = "file_id long, line_no long, copies long, batch int"
+LINE_FILES = "file_id long, batch int"
+FILE_WORDS = "file_id long, word string, n long, batch int"
+
 # Every this many batches a view's deltas are folded into a snapshot.
 SNAPSHOT_EVERY = 8
 
@@ -97,6 +101,10 @@ class CorpusState:
                 return None
             raise
 
+    def _written(self, name: str, schema: str) -> DataFrame:
+        """A table that this batch has written to, even if it had no rows to write."""
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+
     def horizon(self, upto: int) -> F.Column | None:
         """Latest arrival seen up to batch ``upto``, as a literal; None before the first batch."""
         if upto not in self._horizons:
@@ -110,17 +118,6 @@ class CorpusState:
             return None
         return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
-    def file_words(self, upto: int, files: DataFrame | None = None) -> DataFrame:
-        """``file_id, word, n`` over batches up to ``upto``, optionally for ``files`` only."""
-        table = self._read("file_words")
-        if table is None:
-            return self.spark.createDataFrame([], "file_id long, word string, n long")
-        table = table.where(F.col("batch") <= upto)
-        if files is not None:
-            keys = files.select("file_id", (F.pmod(F.col("file_id"), F.lit(FILE_BUCKETS))).alias("bucket"))
-            table = table.join(F.broadcast(keys) if fits(keys) else keys, ["bucket", "file_id"], "left_semi")
-        return table.groupBy("file_id", "word").agg(F.sum("n").cast("long").alias("n"))
-
     def _snapshot_batches(self, name: str) -> list[int]:
         table = self._read(f"snapshots/{name}")
         if table is None:
@@ -157,60 +154,67 @@ class CorpusState:
         return summed.where(F.col("n") != 0)
 
     # -- one micro-batch -------------------------------------------------------
-    def _touched_versions(self, new_lines: DataFrame, before: F.Column | None, now: F.Column | None) -> DataFrame:
-        """Eligible versions of the paths whose current version can change in this batch.
+    def _new_words(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """``file_id, word, n`` of the lines that no earlier batch brought, each counted once.
 
-        Those are the paths with a version arriving after ``before`` and by
-        ``now``, and the paths of files that got new lines; every other path
-        keeps its current version and its counts.
+        The text of the lines stays in the tasks that read it; only keys and counts move.
         """
+        self._write(line_copies(lines).withColumn("batch", F.lit(batch_id)), "line_keys", "batch")
+        keys = self._written("line_keys", LINE_KEYS)
+        came = keys.where(F.col("batch") == batch_id)
+        self._write(came.select("file_id").distinct().withColumn("batch", F.lit(batch_id)), "line_files", "batch")
+        files = self._written("line_files", LINE_FILES)
+        earlier = files.where(F.col("batch") < batch_id).select("file_id").distinct()
+        again = materialize(files.where(F.col("batch") == batch_id).select("file_id").join(earlier, "file_id", "left_semi"))
+        if not again.isEmpty():
+            some = F.broadcast(again) if fits(again) else again
+            seen = keys.where(F.col("batch") < batch_id).join(some, "file_id", "left_semi").select(*KEY)
+            known = materialize(seen.join(came.join(some, "file_id", "left_semi").select(*KEY), KEY, "left_semi").distinct())
+            lines = lines.join(F.broadcast(known) if fits(known) else known, KEY, "left_anti")
+        return line_word_counts(lines, ["file_id"], Repeated.among(came))
+
+    def _changed_files(self, batch_id: int) -> DataFrame:
+        """Files whose words change the views in this batch: ``file_id, lang, doc_id, modified_at, change``.
+
+        ``change`` is 1 for a file that becomes current, -1 for one that stops being current and 0 for one that
+        stays current.  Only paths with a version arriving since the last batch, or with new lines, are looked at;
+        every other path keeps its current version and its counts.
+        """
+        before, now = self.horizon(batch_id - 1), self.horizon(batch_id)
+        came = self._written("line_files", LINE_FILES).where(F.col("batch") == batch_id).select("file_id")
         window = self.eligible
         if now is not None:
             window = window.where(F.col("arrived_at") <= now)
         if before is not None:
             window = window.where(F.col("arrived_at") > before)
-        arriving = window.select("path")
-        with_lines = self.eligible.join(new_lines.select("file_id").distinct(), "file_id", "left_semi").select("path")
-        paths = arriving.unionByName(with_lines).distinct()
-        return self.eligible.join(paths, "path", "left_semi")
-
+        with_lines = self.eligible.join(came, "file_id", "left_semi").select("path")
+        touched = self.eligible.join(window.select("path").unionByName(with_lines).distinct(), "path", "left_semi")
+        was = current_at(touched, before) if before is not None else touched.limit(0)
+        is_now = current_at(touched, now) if now is not None else touched.limit(0)
+        both = is_now.withColumn("change", F.lit(1)).unionByName(was.withColumn("change", F.lit(-1)))
+        return both.groupBy("file_id", "lang", "doc_id", "modified_at").agg(F.sum("change").alias("change"))
 
     def add_batch(self, lines: DataFrame, batch_id: int, views: dict[str, Sequence[str]]) -> None:
-        """Fold new distinct line rows into the state and write each view's delta.
+        """Fold delivered line rows into the state and write each view's delta.
 
         ``views`` maps a view name to the file columns it groups by, besides
         ``word`` (``("lang",)``) or instead of it (a sequence starting with
         ``"-"``, such as ``("-", "lang", "day")`` for totals without words).
         """
-        spark = self.spark
-        new_lines = distinct_lines(lines).persist()  # read for words and twice for its files
-        fw = words(new_lines, keep=["file_id"]).groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("n"))
-        fw = fw.withColumn("bucket", F.pmod(F.col("file_id"), F.lit(FILE_BUCKETS))).withColumn("batch", F.lit(batch_id))
-        self._write(fw.repartition("bucket"), "file_words", "batch", "bucket")
+        self._write(self._new_words(lines, batch_id).withColumn("batch", F.lit(batch_id)), "file_words", "batch")
 
-        arrivals = new_lines.select("file_id").distinct().join(self.files.select("file_id", "arrived_at"), "file_id")
+        came = self._written("line_files", LINE_FILES).where(F.col("batch") == batch_id)
+        arrivals = came.select("file_id").join(self.files.select("file_id", "arrived_at"), "file_id")
         seen = arrivals.agg(F.max("arrived_at").alias("arrived_at")).withColumn("batch", F.lit(batch_id))
         self._write(seen, "horizon", "batch")
         self._horizons.pop(batch_id, None)
 
-        before = self.horizon(batch_id - 1)
-        now = self.horizon(batch_id)
-        touched = self._touched_versions(new_lines, before, now)
-        cur_before = current_at(touched, before) if before is not None else touched.limit(0)
-        cur_now = current_at(touched, now) if now is not None else touched.limit(0)
-        meta_cols = ["file_id", "lang", "doc_id", "modified_at"]
-        kept = cur_now.join(cur_before.select("file_id"), "file_id", "left_semi").select(*meta_cols)
-        gained = cur_now.join(cur_before.select("file_id"), "file_id", "left_anti").select(*meta_cols)
-        lost = cur_before.join(cur_now.select("file_id"), "file_id", "left_anti").select(*meta_cols)
-
-        batch_words = spark.read.parquet(f"{self.path}/file_words").where(F.col("batch") == batch_id)
-        batch_words = batch_words.select("file_id", "word", "n")
-        changes = (
-            batch_words.join(kept, "file_id").withColumn("dn", F.col("n"))
-            .unionByName(self.file_words(batch_id, gained).join(gained, "file_id").withColumn("dn", F.col("n")))
-            .unionByName(self.file_words(batch_id - 1, lost).join(lost, "file_id").withColumn("dn", -F.col("n")))
-            .withColumn("day", F.to_date("modified_at"))
-        )
+        files = materialize(self._changed_files(batch_id))
+        stored = self._written("file_words", FILE_WORDS).where(F.col("batch") <= batch_id).join(F.broadcast(files) if fits(files) else files, "file_id")
+        is_new = F.col("batch") == batch_id
+        counts = F.when(F.col("change") == 1, F.col("n")).when((F.col("change") == 0) & is_new, F.col("n"))
+        counts = counts.when((F.col("change") == -1) & ~is_new, -F.col("n"))
+        changes = stored.withColumn("dn", counts).where("dn IS NOT NULL").withColumn("day", F.to_date("modified_at"))
         for name, cols in views.items():
             cols = list(cols)
             if cols and cols[0] == "-":
@@ -223,4 +227,3 @@ class CorpusState:
                 whole = self.view(name, batch_id)
                 if whole is not None:
                     self._write(whole.withColumn("batch", F.lit(batch_id)), f"snapshots/{name}", "batch")
-        new_lines.unpersist()
