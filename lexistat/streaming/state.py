@@ -11,12 +11,12 @@ State kept below one folder, every table partitioned by batch id so that a
 replayed batch (after a stop) overwrites its own partitions and never counts
 twice:
 
-* ``line_keys``: the keys of the lines that each batch brought, so that a line
-  delivered again, in the same or a later batch, is counted once;
-* ``line_files``: the file versions of those lines.  Only if a file got lines
-  in several batches are the keys of earlier batches read;
-* ``file_words``: occurrences of each word in the new lines of each file
-  version, per batch;
+* ``lines``: the lines that each batch brought and no earlier batch had, each
+  once, so that a line delivered again is counted once.  They are stored as
+  they came: a batch counts its new lines straight by the keys of a view, and
+  only lines of files that start or stop being current are counted again;
+* ``line_files``: the file versions whose lines each batch brought.  Only if a
+  file got lines in several batches are the keys of earlier lines read;
 * ``horizon``: the latest arrival time seen up to each batch;
 * ``deltas/<view>``: signed count changes of a view (for example per
   ``(lang, word)``).  A file that stays current adds its new lines' counts, a
@@ -36,14 +36,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexistat.functions.text import word_runs
 from lexistat.operators.joins import fits
+from lexistat.operators.tokens import words
 from lexistat.session import materialize
-from lexistat.sources.lines import KEY, Repeated, line_copies, line_word_counts
+from lexistat.sources.lines import KEY, Repeated, distinct_lines
 from lexistat.sources.selection import classify_files
 
-LINE_KEYS = "file_id long, line_no long, copies long, batch int"
+LINES = "file_id long, line_no long, line string, batch int"
 LINE_FILES = "file_id long, batch int"
-FILE_WORDS = "file_id long, word string, n long, batch int"
 
 # Every this many batches a view's deltas are folded into a snapshot.
 SNAPSHOT_EVERY = 8
@@ -72,7 +73,7 @@ def current_at(eligible: DataFrame, horizon: F.Column | None) -> DataFrame:
 
 @dataclass
 class CorpusState:
-    """Per-file counts and view deltas of one streaming corpus, kept below ``path``."""
+    """Lines and view deltas of one streaming corpus, kept below ``path``."""
 
     spark: SparkSession
     path: str
@@ -83,14 +84,9 @@ class CorpusState:
         self.eligible = materialize(eligible_files(self.files, self.folders))
         self._horizons: dict[int, object] = {}
 
-    def _write(self, df: DataFrame, name: str, *partitions: str) -> None:
-        """Replace only the partitions that ``df`` writes (dynamic partition overwrite)."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions)
-            .parquet(f"{self.path}/{name}")
-        )
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Write or replace the rows of one batch."""
+        df.write.mode("overwrite").parquet(f"{self.path}/{name}/batch={batch_id}")
 
     # -- stored tables ---------------------------------------------------------
     def _read(self, name: str) -> DataFrame | None:
@@ -102,7 +98,7 @@ class CorpusState:
             raise
 
     def _written(self, name: str, schema: str) -> DataFrame:
-        """A table that this batch has written to, even if it had no rows to write."""
+        """A table that this batch has written to."""
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
     def horizon(self, upto: int) -> F.Column | None:
@@ -154,24 +150,22 @@ class CorpusState:
         return summed.where(F.col("n") != 0)
 
     # -- one micro-batch -------------------------------------------------------
-    def _new_words(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """``file_id, word, n`` of the lines that no earlier batch brought, each counted once.
+    def _store_lines(self, lines: DataFrame, batch_id: int) -> None:
+        """Store the lines that no earlier batch brought, each once, and the files they belong to.
 
-        The text of the lines stays in the tasks that read it; only keys and counts move.
+        The text of nearly all lines stays in the tasks that read it; only keys move.
         """
-        self._write(line_copies(lines).withColumn("batch", F.lit(batch_id)), "line_keys", "batch")
-        keys = self._written("line_keys", LINE_KEYS)
-        came = keys.where(F.col("batch") == batch_id)
-        self._write(came.select("file_id").distinct().withColumn("batch", F.lit(batch_id)), "line_files", "batch")
+        self._write(lines.select("file_id").distinct(), "line_files", batch_id)
+        repeated = Repeated.of(lines)
         files = self._written("line_files", LINE_FILES)
         earlier = files.where(F.col("batch") < batch_id).select("file_id").distinct()
         again = materialize(files.where(F.col("batch") == batch_id).select("file_id").join(earlier, "file_id", "left_semi"))
         if not again.isEmpty():
             some = F.broadcast(again) if fits(again) else again
-            seen = keys.where(F.col("batch") < batch_id).join(some, "file_id", "left_semi").select(*KEY)
-            known = materialize(seen.join(came.join(some, "file_id", "left_semi").select(*KEY), KEY, "left_semi").distinct())
+            seen = self._written("lines", LINES).where(F.col("batch") < batch_id).join(some, "file_id", "left_semi").select(*KEY)
+            known = materialize(seen.join(lines.join(some, "file_id", "left_semi").select(*KEY), KEY, "left_semi"))
             lines = lines.join(F.broadcast(known) if fits(known) else known, KEY, "left_anti")
-        return line_word_counts(lines, ["file_id"], Repeated.among(came))
+        self._write(distinct_lines(lines, repeated=repeated), "lines", batch_id)
 
     def _changed_files(self, batch_id: int) -> DataFrame:
         """Files whose words change the views in this batch: ``file_id, lang, doc_id, modified_at, change``.
@@ -194,6 +188,22 @@ class CorpusState:
         both = is_now.withColumn("change", F.lit(1)).unionByName(was.withColumn("change", F.lit(-1)))
         return both.groupBy("file_id", "lang", "doc_id", "modified_at").agg(F.sum("change").alias("change"))
 
+    def _changed_lines(self, files: DataFrame, columns: Sequence[str], batch_id: int) -> DataFrame:
+        """Lines that the views gain (``sign`` 1) or lose (-1) in this batch, with file ``columns``: ``line, sign``.
+
+        Earlier lines are looked at only for files that start or stop being current.
+        """
+        lines = self._written("lines", LINES).where(F.col("line").isNotNull())
+        came = self._written("line_files", LINE_FILES).where(F.col("batch") < batch_id).select("file_id")
+        gain = files.where("change >= 0").select("file_id", *columns, F.lit(1).alias("sign"))
+        turned = files.where("change <> 0").join(came, "file_id", "left_semi")
+        turned = turned.select("file_id", *columns, F.col("change").cast("int").alias("sign"))
+        if fits(files):
+            gain, turned = F.broadcast(gain), F.broadcast(turned)
+        new = lines.where(F.col("batch") == batch_id).join(gain, "file_id")
+        old = lines.where(F.col("batch") < batch_id).join(turned, "file_id")
+        return new.unionByName(old).select(*columns, "line", "sign")
+
     def add_batch(self, lines: DataFrame, batch_id: int, views: dict[str, Sequence[str]]) -> None:
         """Fold delivered line rows into the state and write each view's delta.
 
@@ -201,29 +211,26 @@ class CorpusState:
         ``word`` (``("lang",)``) or instead of it (a sequence starting with
         ``"-"``, such as ``("-", "lang", "day")`` for totals without words).
         """
-        self._write(self._new_words(lines, batch_id).withColumn("batch", F.lit(batch_id)), "file_words", "batch")
+        self._store_lines(lines, batch_id)
 
         came = self._written("line_files", LINE_FILES).where(F.col("batch") == batch_id)
         arrivals = came.select("file_id").join(self.files.select("file_id", "arrived_at"), "file_id")
-        seen = arrivals.agg(F.max("arrived_at").alias("arrived_at")).withColumn("batch", F.lit(batch_id))
-        self._write(seen, "horizon", "batch")
+        self._write(arrivals.agg(F.max("arrived_at").alias("arrived_at")), "horizon", batch_id)
         self._horizons.pop(batch_id, None)
 
-        files = materialize(self._changed_files(batch_id))
-        stored = self._written("file_words", FILE_WORDS).where(F.col("batch") <= batch_id).join(F.broadcast(files) if fits(files) else files, "file_id")
-        is_new = F.col("batch") == batch_id
-        counts = F.when(F.col("change") == 1, F.col("n")).when((F.col("change") == 0) & is_new, F.col("n"))
-        counts = counts.when((F.col("change") == -1) & ~is_new, -F.col("n"))
-        changes = stored.withColumn("dn", counts).where("dn IS NOT NULL").withColumn("day", F.to_date("modified_at"))
+        files = materialize(self._changed_files(batch_id).withColumn("day", F.to_date("modified_at")))
         for name, cols in views.items():
-            cols = list(cols)
-            if cols and cols[0] == "-":
-                keys = cols[1:]
+            totals = bool(cols) and cols[0] == "-"
+            keys = list(cols[1:] if totals else cols)
+            changes = self._changed_lines(files, keys, batch_id)
+            if totals:
+                changes = changes.withColumn("dn", F.size(word_runs("line")) * F.col("sign"))
             else:
-                keys = [*cols, "word"]
+                changes = words(changes, keep=[*keys, "sign"]).withColumnRenamed("sign", "dn")
+                keys.append("word")
             delta = changes.groupBy(*keys).agg(F.sum("dn").cast("long").alias("dn")).where(F.col("dn") != 0)
-            self._write(delta.withColumn("batch", F.lit(batch_id)), f"deltas/{name}", "batch")
+            self._write(delta, f"deltas/{name}", batch_id)
             if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
                 whole = self.view(name, batch_id)
                 if whole is not None:
-                    self._write(whole.withColumn("batch", F.lit(batch_id)), f"snapshots/{name}", "batch")
+                    self._write(whole, f"snapshots/{name}", batch_id)
