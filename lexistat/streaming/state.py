@@ -233,4 +233,6 @@ class CorpusState:
             if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
                 whole = self.view(name, batch_id)
                 if whole is not None:
-                    self._write(whole, f"snapshots/{name}", batch_id)
+                    # a repeated batch reads its own snapshot, which therefore stays until the new one is whole
+                    stored = whole.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch")
+                    stored.option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/snapshots/{name}")
