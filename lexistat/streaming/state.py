@@ -14,7 +14,9 @@ twice:
 * ``lines``: the lines that each batch brought and no earlier batch had, each
   once, so that a line delivered again is counted once.  They are stored as
   they came: a batch counts its new lines straight by the keys of a view, and
-  only lines of files that start or stop being current are counted again;
+  only lines of files that start or stop being current are counted again.  If
+  no view tells words apart, a line's number of words is stored instead of its
+  text, which then never leaves the task that reads it;
 * ``line_files``: the file versions whose lines each batch brought.  Only if a
   file got lines in several batches are the keys of earlier lines read;
 * ``horizon``: the latest arrival time seen up to each batch;
@@ -43,13 +45,18 @@ from lexistat.session import materialize
 from lexistat.sources.lines import KEY, Repeated, distinct_lines
 from lexistat.sources.selection import classify_files
 
-LINES = "file_id long, line_no long, line string, batch int"
+LINES = "file_id long, line_no long, line string, words int, batch int"
 LINE_FILES = "file_id long, batch int"
 
 # Every this many batches a view's deltas are folded into a snapshot.
 SNAPSHOT_EVERY = 8
 
 
+def _only_totals(columns: Sequence[str]) -> bool:
+    """Whether a view with these columns counts all words together."""
+    return bool(columns) and columns[0] == "-"
+
+
 def eligible_files(files: DataFrame, folders: DataFrame) -> DataFrame:
     """Versions that are corpus files whenever they are current.
 
@@ -150,13 +157,14 @@ class CorpusState:
         return summed.where(F.col("n") != 0)
 
     # -- one micro-batch -------------------------------------------------------
-    def _store_lines(self, lines: DataFrame, batch_id: int) -> None:
+    def _store_lines(self, lines: DataFrame, batch_id: int, text: bool) -> None:
         """Store the lines that no earlier batch brought, each once, and the files they belong to.
 
-        The text of nearly all lines stays in the tasks that read it; only keys move.
+        The text of nearly all lines stays in the tasks that read it; only keys move.  Without ``text``, lines
+        are stored as their numbers of words.
         """
         self._write(lines.select("file_id").distinct(), "line_files", batch_id)
-        repeated = Repeated.of(lines)
+        repeated = Repeated.of(lines) if text else None
         files = self._written("line_files", LINE_FILES)
         earlier = files.where(F.col("batch") < batch_id).select("file_id").distinct()
         again = materialize(files.where(F.col("batch") == batch_id).select("file_id").join(earlier, "file_id", "left_semi"))
@@ -165,7 +173,11 @@ class CorpusState:
             seen = self._written("lines", LINES).where(F.col("batch") < batch_id).join(some, "file_id", "left_semi").select(*KEY)
             known = materialize(seen.join(lines.join(some, "file_id", "left_semi").select(*KEY), KEY, "left_semi"))
             lines = lines.join(F.broadcast(known) if fits(known) else known, KEY, "left_anti")
-        self._write(distinct_lines(lines, repeated=repeated), "lines", batch_id)
+        if text:
+            stored = distinct_lines(lines, repeated=repeated)
+        else:
+            stored = lines.select(*KEY, F.array_size(word_runs("line")).alias("words")).distinct()
+        self._write(stored, "lines", batch_id)
 
     def _changed_files(self, batch_id: int) -> DataFrame:
         """Files whose words change the views in this batch: ``file_id, lang, doc_id, modified_at, change``.
@@ -189,11 +201,11 @@ class CorpusState:
         return both.groupBy("file_id", "lang", "doc_id", "modified_at").agg(F.sum("change").alias("change"))
 
     def _changed_lines(self, files: DataFrame, columns: Sequence[str], batch_id: int) -> DataFrame:
-        """Lines that the views gain (``sign`` 1) or lose (-1) in this batch, with file ``columns``: ``line, sign``.
+        """Lines that the views gain (``sign`` 1) or lose (-1) in this batch, with file ``columns``: ``line, words, sign``.
 
         Earlier lines are looked at only for files that start or stop being current.
         """
-        lines = self._written("lines", LINES).where(F.col("line").isNotNull())
+        lines = self._written("lines", LINES).where(F.col("line").isNotNull() | F.col("words").isNotNull())
         came = self._written("line_files", LINE_FILES).where(F.col("batch") < batch_id).select("file_id")
         gain = files.where("change >= 0").select("file_id", *columns, F.lit(1).alias("sign"))
         turned = files.where("change <> 0").join(came, "file_id", "left_semi")
@@ -202,7 +214,7 @@ class CorpusState:
             gain, turned = F.broadcast(gain), F.broadcast(turned)
         new = lines.where(F.col("batch") == batch_id).join(gain, "file_id")
         old = lines.where(F.col("batch") < batch_id).join(turned, "file_id")
-        return new.unionByName(old).select(*columns, "line", "sign")
+        return new.unionByName(old).select(*columns, "line", "words", "sign")
 
     def add_batch(self, lines: DataFrame, batch_id: int, views: dict[str, Sequence[str]]) -> None:
         """Fold delivered line rows into the state and write each view's delta.
@@ -211,7 +223,7 @@ class CorpusState:
         ``word`` (``("lang",)``) or instead of it (a sequence starting with
         ``"-"``, such as ``("-", "lang", "day")`` for totals without words).
         """
-        self._store_lines(lines, batch_id)
+        self._store_lines(lines, batch_id, text=not all(map(_only_totals, views.values())))
 
         came = self._written("line_files", LINE_FILES).where(F.col("batch") == batch_id)
         arrivals = came.select("file_id").join(self.files.select("file_id", "arrived_at"), "file_id")
@@ -220,11 +232,11 @@ class CorpusState:
 
         files = materialize(self._changed_files(batch_id).withColumn("day", F.to_date("modified_at")))
         for name, cols in views.items():
-            totals = bool(cols) and cols[0] == "-"
+            totals = _only_totals(cols)
             keys = list(cols[1:] if totals else cols)
             changes = self._changed_lines(files, keys, batch_id)
             if totals:
-                changes = changes.withColumn("dn", F.size(word_runs("line")) * F.col("sign"))
+                changes = changes.withColumn("dn", F.coalesce("words", F.array_size(word_runs("line"))) * F.col("sign"))
             else:
                 changes = words(changes, keep=[*keys, "sign"]).withColumnRenamed("sign", "dn")
                 keys.append("word")
