@@ -42,10 +42,10 @@ def top_words(
     return numbered.select(*by, (F.col("_rn") - 1).cast("long").alias("rank"), "word", value)
 
 
-def rank_documents(counts: DataFrame, by: Sequence[str], value: str = "n") -> DataFrame:
-    """Every row with its rank in its group, for groups of the size of a document: ``by, rank, word, value``."""
+def rank_documents(counts: DataFrame, by: Sequence[str], value: str = "n", keep: Sequence[str] = ()) -> DataFrame:
+    """Every row with its rank in its group, for groups of the size of a document: ``by, keep, rank, word, value``."""
     order = Window.partitionBy(*by).orderBy(F.desc(value), F.asc("word"))
-    return counts.select(*by, (F.row_number().over(order) - 1).cast("long").alias("rank"), "word", value)
+    return counts.select(*by, *keep, (F.row_number().over(order) - 1).cast("long").alias("rank"), "word", value)
 
 
 def rank_words(counts: DataFrame, by: Sequence[str] = (), value: str = "n") -> DataFrame:

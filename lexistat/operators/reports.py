@@ -1,9 +1,9 @@
 """Text reports: frequency lines ``word : n`` and ranking lines ``#rank: word (n)``.
 
 A grouped report is one folder per group (``lang=…/doc_id=…``) holding ordered
-part files: the rows are range-partitioned on the group keys and the line
-position, so a very large group is written by several tasks, and part files
-read in name order give the lines in order.  The lines of a single-file report are sorted
+part files, which read in name order give the lines in order.  The rows are range-partitioned on the group
+keys and the line position, so a very large group is written by several tasks.  Rows of a stored table that
+already has them in order are written by the tasks that read them.  The lines of a single-file report are sorted
 in ranges and stored by many tasks; one task then copies the ranges in order.
 Reports are written in overwrite mode, so a rerun, also after a stop,
 replaces the earlier report.
@@ -53,46 +53,57 @@ def _partition_folder(column: str, value: str | None) -> str:
     return f"{column}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str | None, ...], bytes]]:
-    """The groups of a sorted batch ``by, value``, each with its lines as one text."""
-    *keys, lines = batch.columns
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str | None, ...], int, bytes]]:
+    """The groups of a sorted batch ``by, order, value``, each with its first position and its lines as one text."""
+    *keys, order, lines = batch.columns
     ends = sorted({end for key in keys for end in pc.run_end_encode(key).run_ends.to_pylist()})
     starts = [0, *ends[:-1]]
-    groups = zip(*(key.take(pa.array(starts[: len(ends)], pa.int64())).to_pylist() for key in keys))
+    first = pa.array(starts[: len(ends)], pa.int64())
+    groups = zip(*(key.take(first).to_pylist() for key in keys))
     texts = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), lines), b"\n")
-    return zip(groups, texts.to_pylist())
+    return zip(groups, order.take(first).to_pylist(), texts.to_pylist())
 
 
 def _group_writer(folder: str, by: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that writes sorted rows ``by, value`` as one file per group, and returns no rows.
+    """A task that writes sorted rows ``by, order, value`` as one file per group, and returns no rows.
 
-    A file gets its name when it is whole, so a repeated attempt replaces it with the same lines.
+    Files are named after the position of their first line.  A file gets its name when it is whole, so a
+    repeated attempt replaces it with the same lines.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        name = f"part-{task.partitionId():05d}.txt"
         texts = (found for batch in batches for found in _texts(batch))
         for group, parts in groupby(texts, key=lambda found: found[0]):
             place = os.path.join(folder, *map(_partition_folder, by, group))
             os.makedirs(place, exist_ok=True)
+            _, position, text = next(parts)
+            name = f"part-{position:012d}-{task.partitionId():05d}.txt"
             unfinished = f"{place}/.{name}.{task.taskAttemptId()}"
             with open(unfinished, "wb") as file:
-                file.writelines(text + b"\n" for _, text in parts)
+                file.write(text + b"\n")
+                file.writelines(text + b"\n" for _, _, text in parts)
             os.replace(unfinished, f"{place}/{name}")
         yield from ()
 
     return write
 
 
-def write_grouped_report(df: DataFrame, path: str, by: Sequence[str], order: str) -> None:
-    """One report per ``by`` group below ``path``, lines in ``order`` order."""
+def write_grouped_report(df: DataFrame, path: str, by: Sequence[str], order: str, in_order: bool = False) -> None:
+    """One report per ``by`` group below ``path``, lines in the order of the number ``order``.
+
+    ``in_order``: ``df`` is a stored table whose files hold the lines of each group together and in order.
+    """
     by = list(by)
     keys = [F.nullif(F.col(c).cast("string"), F.lit("")).alias(c) for c in by]  # both have the same folder
-    ranged = df.select(*keys, order, "value").repartitionByRange(*[F.col(c).asc_nulls_first() for c in [*by, order]])
-    lines = ranged.sortWithinPartitions(*by, order).select(*by, "value")
+    lines = df.select(*keys, F.col(order).cast("long").alias(order), "value")
     folder = _disk_folder(df.sparkSession, path)
-    if folder is not None:
+    if folder is None or not in_order:
+        ranged = lines.repartitionByRange(*[F.col(c).asc_nulls_first() for c in [*by, order]])
+        lines = ranged.sortWithinPartitions(*by, order)
+    if folder is None:
+        lines = lines.select(*by, "value")
+    else:
         encoded = lines.withColumn("value", F.coalesce("value", F.lit("")).cast("binary"))
         lines = encoded.mapInArrow(_group_writer(folder, by), ", ".join(f"`{c}` string" for c in [*by, "value"]))
     # with the tasks' own files no rows are left here, but the earlier reports are still replaced

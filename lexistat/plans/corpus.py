@@ -1,6 +1,6 @@
 """The corpus as the jobs see it: selected files, their distinct lines, words and counts.
 
-The text of a line is never moved to be counted.  A file list of up to ``BROADCAST_ROWS`` rows is
+The text of a line is not moved to be counted, except for work on whole documents.  A file list of up to ``BROADCAST_ROWS`` rows is
 sent to the lines, so the text of other files is dropped at once.  With a longer list, the words
 of every file are counted first, and the counts are joined to the list.
 """
@@ -14,11 +14,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexistat.operators.counts import merge_counts
+from lexistat.operators.counts import merge_counts, word_counts
 from lexistat.operators.joins import BROADCAST_ROWS
 from lexistat.operators.stopwords import stopwords_by_language, stopwords_pooled
-from lexistat.operators.tokens import tokenize
-from lexistat.sources.lines import Repeated, distinct_lines, line_word_counts
+from lexistat.operators.tokens import tokenize, words
+from lexistat.sources.lines import KEY, Repeated, distinct_lines, line_word_counts
 from lexistat.sources.selection import corpus_files, pooled_files
 from lexistat.sources.shelf import Shelf, open_shelf
 
@@ -90,6 +90,23 @@ class Corpus:
         """``lang, doc_id, word, n``: occurrences of each word in each corpus document."""
         return self.attach(self.file_counts()).select("lang", "doc_id", "word", "n")
 
+    def whole_doc_counts(self) -> DataFrame:
+        """``file_id, lang, doc_id, word, n`` like :meth:`doc_counts`, with all rows of a document in one task.
+
+        For work on whole documents.  A document has fewer and shorter lines than counted words, so its lines
+        are brought together, once, and everything after that stays in the task.
+        """
+        lines = self.shelf.lines.select(*KEY, "line")
+        files = self._meta(None, ["lang", "doc_id"])
+        if self.few_files:
+            files = F.broadcast(files)
+            lines = lines.join(files, "file_id", "left_semi")
+        else:
+            files = files.hint("shuffle_hash")
+        together = lines.repartition("file_id").distinct()
+        counts = word_counts(words(together, keep=["file_id"]), ["file_id"])
+        return counts.join(files, "file_id").select("file_id", "lang", "doc_id", "word", "n")
+
     def grouped_counts(self, columns: Sequence[str], files: DataFrame | None = None) -> DataFrame:
         """Occurrences of each word per value of the file ``columns`` (such as ``lang``)."""
         columns = list(columns)

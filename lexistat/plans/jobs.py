@@ -41,16 +41,23 @@ def document_reports(corpus: Corpus, out: str) -> DataFrame:
     (``lang=…/doc_id=…`` report folders).  Documents without words have no rows,
     so no report.
     """
-    return document_reports_from_counts(corpus.doc_counts(), out)
+    return document_reports_from_counts(corpus.whole_doc_counts(), out)
 
 
 def document_reports_from_counts(doc_counts: DataFrame, out: str) -> DataFrame:
-    """:func:`document_reports` for any ``lang, doc_id, word, n`` table."""
-    ranked = rank_documents(doc_counts, ["lang", "doc_id"]).withColumnRenamed("rank", "pos")
-    rows = frequency_lines(ranked).select("lang", "doc_id", "word", "n", "pos", "value")
+    """:func:`document_reports` for any ``lang, doc_id, word, n`` table, also with a ``file_id`` for each document."""
+    names = ["lang", "doc_id"]
+    counts = doc_counts.withColumn("lang", F.coalesce("lang", F.lit("")))  # both have the same folder
+    if "file_id" in counts.columns:
+        document, ranked = ["file_id"], rank_documents(counts, ["file_id"], keep=names)
+    else:
+        document, ranked = ["doc_id"], rank_documents(counts, names)
+    # the reports are written straight from the stored rows, which therefore lie in their order
+    ordered = ranked.withColumnRenamed("rank", "pos").sortWithinPartitions("lang", *document, "pos")
+    rows = frequency_lines(ordered).select("lang", "doc_id", "word", "n", "pos", "value")
     rows.write.mode("overwrite").partitionBy("lang").parquet(f"{out}/rows")
     table = _spark(rows).read.parquet(f"{out}/rows").select("lang", "doc_id", "word", "n", "pos", "value")
-    write_grouped_report(table, f"{out}/frequency", ["lang", "doc_id"], "pos")
+    write_grouped_report(table, f"{out}/frequency", ["lang", "doc_id"], "pos", in_order=True)
     return table
 
 

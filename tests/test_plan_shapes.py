@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from lexistat.operators.ranking import rank_documents
 from lexistat.plans import catalog, corpus
 from lexistat.sources import lines
 from tests.conftest import data_dir
@@ -47,6 +48,18 @@ def test_shuffle_plan_pooled_report(spark, large_listing, out_dir):
     check(spark, "odd", query, columns, expected(model("odd")))
 
 
+def test_shuffle_plan_document_reports(spark, large_listing, out_dir):
+    query, columns, expected = JOB_CASES["document_frequency_reports"]
+    check(spark, "odd", query, columns, expected(model("odd")))
+
+
+def test_a_document_is_brought_together_once(spark):
+    counts = corpus.Corpus.open(spark, f"{data_dir()}/sf0.001").whole_doc_counts()
+    plan = rank_documents(counts, ["file_id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(file_id") == 1
+    assert "Exchange hashpartitioning(file_id" in plan and "word" not in plan[plan.index("Exchange hashpartitioning(file_id"):]
+
+
 def test_files_are_selected_before_lines_are_split(spark):
     plan = catalog.word_counts_selected_languages(spark, f"{data_dir()}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("regexp_extract_all") < plan.index("Join Inner")

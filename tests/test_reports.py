@@ -126,3 +126,24 @@ def test_a_grouped_report_is_one_file_in_the_folder_that_spark_names(spark, tmp_
     read = spark.read.text(str(tmp_path / "own"))
     assert read.count() == 3 * (len(names) - 1)
     assert {r["doc_id"] for r in read.collect()} == {n or None for n in names[1:]}
+
+
+def test_a_report_written_where_its_rows_are_stored_is_in_order(spark, tmp_path):
+    from lexistat.operators.reports import write_grouped_report
+
+    lines = spark.range(300).selectExpr("'de' AS lang", "'long.txt' AS doc_id", "id AS pos", "concat('line ', id) AS value")
+    for start in (200, 0, 100):
+        lines.where(f"pos >= {start} AND pos < {start + 100}").coalesce(1).write.mode("append").parquet(str(tmp_path / "rows"))
+    write_grouped_report(spark.read.parquet(str(tmp_path / "rows")), str(tmp_path / "own"), ["lang", "doc_id"], "pos", in_order=True)
+    assert report_lines(str(tmp_path / "own/lang=de/doc_id=long.txt")) == [f"line {i}" for i in range(300)]
+
+
+def test_document_rows_are_stored_in_the_order_of_their_reports(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    jobs.document_reports(Corpus.open(spark, f"{data_dir()}/sf0.001"), str(tmp_path))
+    for part in glob.glob(f"{tmp_path}/rows/lang=*/part-*"):
+        stored = pq.ParquetFile(part).read(["doc_id", "pos"]).to_pylist()
+        starts = [row["doc_id"] for row in stored if row["pos"] == 0]
+        assert len(starts) == len(set(starts))
+        assert all(b["pos"] == 0 or (b["doc_id"], b["pos"]) == (a["doc_id"], a["pos"] + 1) for a, b in zip(stored, stored[1:]))
