@@ -33,7 +33,7 @@ def is_one_word(text: Column | str) -> Column:
 
 def frequency_line(word: Column | str = "word", n: Column | str = "n") -> Column:
     """A frequency report line: ``<word> : <n>``."""
-    return F.format_string("%s : %d", _col(word), _col(n))
+    return F.concat(_col(word), F.lit(" : "), _col(n).cast("string"))
 
 
 def ranking_line(rank: Column | str = "rank", word: Column | str = "word", n: Column | str = "n") -> Column:
